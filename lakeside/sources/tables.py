@@ -22,3 +22,26 @@ ORDER_LINE_COLUMNS = [
     "order_id", "line_no", "site_id", "order_date", "ship_mode", "sku", "quantity",
     "unit_price", "src_bucket", "src_key", "loaded_at", "note",
 ]
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table as a file stream with the schema of its current files.
+
+    A table stored as a folder is streamed as that folder (new files become new
+    micro-batches); a table stored as one file is picked out of its parent folder with a
+    file-name filter."""
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
