@@ -64,7 +64,7 @@ def bulk_insert(spark: SparkSession, rows: DataFrame, table: str, root: str,
     path = f"{root}/load-{uuid.uuid4().hex[:12]}"
     data_cols = [c for c in rows.columns if c not in partition_by]
     ordered = rows.select(*data_cols, *partition_by)
-    ordered.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    ordered.write.partitionBy(*partition_by).parquet(path)
     sync_catalog(spark, table, path, ordered.schema, partition_by)
     return spark.table(table)
 
@@ -94,7 +94,7 @@ def _rewrite_partitions(spark: SparkSession, table: str, root: str, partition_by
     schema = spark.table(table).schema
     data_cols = [c for c in schema.names if c not in partition_by]
     path = f"{root}/commit-{uuid.uuid4().hex[:12]}"
-    new_rows.select(*data_cols, *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    new_rows.select(*data_cols, *partition_by).write.partitionBy(*partition_by).parquet(path)
     written = _written_partitions(spark, path, partition_by)
     existing = {tuple(r[c] for c in partition_by) for r in _partitions(spark, table, partition_by)}
     touched_text = {tuple(str(r[c]) for c in partition_by) for r in touched}

@@ -17,9 +17,11 @@ SERIES = ["cluster_id", "metric"]
 
 def dedup_points(metrics: DataFrame) -> DataFrame:
     """One row per (cluster, metric, ts): the earliest-received row with a value, else
-    the earliest row (value null)."""
+    the earliest row (value null).  Copies received at the same instant are ordered by
+    value, so the choice is deterministic."""
     best = metrics.groupBy("cluster_id", "metric", "ts").agg(
-        F.min_by(F.struct("value", "received_at"), F.struct(F.col("value").isNull(), "received_at")).alias("_p"))
+        F.min_by(F.struct("value", "received_at"),
+                 F.struct(F.col("value").isNull(), "received_at", "value")).alias("_p"))
     return best.select("cluster_id", "metric", "ts", F.col("_p.value").alias("value"),
                        F.col("_p.received_at").alias("received_at"))
 
@@ -68,11 +70,19 @@ SCALING_RULES = [
 
 def window_averages(metrics: DataFrame, seconds: int = 300) -> DataFrame:
     """Mean value per series and tumbling window (aligned to the epoch), each slot
-    counted once with its earliest-received non-null value.
-
-    The window's distinct (ts, received_at, value) points are kept in the aggregation
-    and reduced afterwards, so the same plan runs as a batch job and as one stateful
-    streaming aggregation.  Windows without a value give no row."""
+    counted once with its earliest-received non-null value (batch).  Windows without a
+    value give no row.  Slots are de-duplicated by their own key first, then averaged
+    per window with partial aggregation."""
+    pts = dedup_points(metrics.where(F.col("value").isNotNull()))
+    agg = pts.groupBy(*SERIES, F.window("ts", f"{seconds} seconds").alias("w")).agg(F.avg("value").alias("avg_value"))
+    return agg.select(*SERIES, F.col("w.start").alias("window_start"), "avg_value")
+
+
+def window_averages_stream(metrics: DataFrame, seconds: int = 300) -> DataFrame:
+    """The same averages as one streaming aggregation: each window keeps its distinct
+    (ts, received_at, value) points in state and reduces them to one value per slot,
+    so no second stateful operator is needed (a five-minute window holds one slot per
+    series, plus any repeats)."""
     pts = metrics.where(F.col("value").isNotNull())
     agg = pts.groupBy(*SERIES, F.window("ts", f"{seconds} seconds").alias("w")).agg(
         F.collect_set(F.struct("ts", "received_at", "value")).alias("_pts"))

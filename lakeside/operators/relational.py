@@ -13,6 +13,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def distinct_rows(df: DataFrame, keep: Sequence[str], wide: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct row of ``df`` (exact repeats collapse), with the ``keep``
+    columns.
+
+    Every column takes part in the row's identity, but each ``wide`` column (long free
+    text) takes part through its SHA-256 digest and length, so the shuffle carries a
+    few dozen bytes instead of the text.  ``keep`` must not name a wide column."""
+    wide = [c for c in wide if c in df.columns]
+    if set(wide) & set(keep):
+        raise ValueError("wide columns are not carried through the de-duplication")
+    ident = [F.col(c) for c in df.columns if c not in wide]
+    for c in wide:
+        ident += [F.sha2(F.col(c), 256).alias(f"_{c}_sha"), F.length(F.col(c)).alias(f"_{c}_len")]
+    return df.select(*ident).distinct().select(*keep)
+
+
 def group_counts(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per key combination (null keys form their own group)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

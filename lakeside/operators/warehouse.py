@@ -53,14 +53,16 @@ def refresh_summary(spark: SparkSession, table: str, path: str, summary: DataFra
     return spark.table(table)
 
 
-def export_csv(df: DataFrame, path: str, files: int | None = None, header: bool = False) -> None:
-    """Write ``df`` as delimited text, replacing ``path``.
+def export_csv(df: DataFrame, path: str, files: int | None = None, header: bool = False,
+               mode: str = "errorifexists") -> None:
+    """Write ``df`` as delimited text at ``path`` (a new folder unless ``mode`` says
+    otherwise).
 
     ``files`` fixes the number of output files; use it only for small results, since one
     file means one writing task.  Quotes are doubled (RFC 4180) and timestamps are ISO
     text in UTC, so the files read the same in any session time zone."""
     out = df.repartition(files) if files else df
-    (out.write.mode("overwrite")
+    (out.write.mode(mode)
      .option("header", header).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", NULL_TEXT).option("timeZone", "UTC")
@@ -112,21 +114,22 @@ def create_table_at(spark: SparkSession, table: str, path: str, schema: StructTy
 
 
 def save_external_table(spark: SparkSession, df: DataFrame, table: str, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and register ``table`` over it with the same
-    column types, replacing any table of that name.  Every type Parquet can hold is
-    accepted.  Returns the rows read back through the table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at the new folder ``path`` and register ``table`` over it
+    with the same column types, replacing any catalog entry of that name.  Every type
+    Parquet can hold is accepted.  Returns the rows read back through the table."""
+    df.write.parquet(path)
     create_table_at(spark, table, path, df.schema)
     return spark.table(table)
 
 
 def import_jdbc(spark: SparkSession, url: str, table: str, target: str, split_by: str,
                 lower: int, upper: int, ranges: int, properties: dict | None = None) -> DataFrame:
-    """Copy a database table into delimited files at ``target``, replacing the folder.
+    """Copy a database table into delimited files at ``target``, replacing the folder
+    (the import's own target; a rerun replaces the earlier copy).
 
     The read is split into ``ranges`` parallel queries on ``split_by`` between ``lower``
     and ``upper`` (rows outside the bounds go to the first and last range)."""
     df = spark.read.jdbc(url, table, column=split_by, lowerBound=lower, upperBound=upper,
                          numPartitions=ranges, properties=properties or {})
-    export_csv(df, target)
+    export_csv(df, target, mode="overwrite")
     return df

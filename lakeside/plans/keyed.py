@@ -162,7 +162,7 @@ def sync_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = apply_change_log(spark, tables_dir, name="keyed_sync")
     folder = f"{run.root}/snapshot"
     rows = run.rows()
-    rows.write.mode("overwrite").partitionBy(*PARTITION_BY).parquet(folder)
+    rows.write.partitionBy(*PARTITION_BY).parquet(folder)
     table = unique_name("keyed_synced")
     kt.sync_catalog(spark, table, folder, rows.schema, PARTITION_BY)
     return spark.table(table).groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))

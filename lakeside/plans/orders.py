@@ -22,6 +22,8 @@ from lakeside.session import run_dir
 from lakeside.sources.tables import ORDER_LINE_COLUMNS, load_table
 
 HOT_SITE_ID = 1000500000005
+# Free-text columns that take part in row identity only through a digest.
+WIDE = ("note",)
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``percentile_approx`` with accuracy 10,000 keeps a bounded summary per group and
     task (rank error at most 0.01% of the rows)."""
-    ol = order_lines(spark, tables_dir).distinct()
+    ol = rel.distinct_rows(order_lines(spark, tables_dir), ["ship_mode", "quantity", "unit_price"], WIDE)
     valued = (ol.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
               .select(norm_label("ship_mode").alias("ship_mode"),
                       (F.col("quantity").cast("double") * F.col("unit_price")).alias("value")))
@@ -198,7 +200,7 @@ def late_order_files(spark: SparkSession, tables_dir: str, days: int = 7) -> Dat
 
     Dates parse from 'YYYY-MM-DD' or 'DD/MM/YYYY'; other text is ignored.  The comparison
     is done in epoch seconds, so it does not depend on the session time zone."""
-    ol = order_lines(spark, tables_dir).distinct()
+    ol = rel.distinct_rows(order_lines(spark, tables_dir), ["src_bucket", "src_key", "order_date", "loaded_at"], WIDE)
     per_file = ol.groupBy("src_bucket", "src_key").agg(
         F.max(parse_order_date("order_date")).alias("latest_order_date"),
         F.min("loaded_at").alias("first_loaded"),
@@ -241,7 +243,7 @@ def write_checked_order_lines(ol: DataFrame, path: str) -> None:
         F.col("order_day"),
         norm_label("ship_mode").alias("ship_mode_norm"),
         "failed_rule")
-    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    out.write.partitionBy("outcome").parquet(path)
 
 
 def order_lines_typed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,3 +256,23 @@ def order_lines_typed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = spark.read.parquet(path).where(F.col("outcome") == "valid")
     return valid.select("order_id", "line_no", "site_id", F.col("order_day").alias("order_date"),
                         F.col("ship_mode_norm").alias("ship_mode"), "sku", "quantity", "unit_price", "src_key")
+
+
+ORDER_LINES_QUARANTINE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM order_lines)
+SELECT *, CASE WHEN {_DUCK_ORDER_DATE} IS NULL THEN 'order_date'
+               WHEN quantity IS NULL THEN 'quantity'
+               WHEN unit_price IS NULL THEN 'unit_price'
+               WHEN site_id IS NULL THEN 'site_id' END AS failed_rule
+FROM d
+WHERE {_DUCK_ORDER_DATE} IS NULL OR quantity IS NULL OR unit_price IS NULL OR site_id IS NULL
+"""
+
+
+def order_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct order lines that break a validation rule, as written to quarantine, with
+    the first rule each one failed (order_date, quantity, unit_price or site_id)."""
+    path = run_dir(spark, "order_lines_checked")
+    write_checked_order_lines(order_lines(spark, tables_dir), path)
+    held = spark.read.parquet(path).where(F.col("outcome") == "quarantine")
+    return held.select(*ORDER_LINE_COLUMNS, "failed_rule")

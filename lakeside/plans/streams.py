@@ -72,8 +72,8 @@ def resume_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     resume time); all records of shards with nothing saved.  Repeats collapse."""
     ledger = offsets_by_day(spark, tables_dir).where(F.col("batch_id") <= RESUME_UPTO_BATCH)
     positions = sh.saved_positions(ledger, int(RESUME_AS_OF.timestamp()))
-    recs = load_table(spark, tables_dir, "shard_records").dropDuplicates(sh.KEY)
-    return sh.after_positions(recs, positions).select(*RECORD_COLUMNS)
+    recs = sh.after_positions(load_table(spark, tables_dir, "shard_records"), positions)
+    return recs.dropDuplicates(sh.KEY).select(*RECORD_COLUMNS)
 
 
 def shard_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@ crosstab, and format round trips (CSV with and without header, external tables).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from lakeside.operators import warehouse as wh
 from lakeside.session import run_dir, unique_name
 from lakeside.sources.tables import ORDER_LINE_COLUMNS, load_table
 
+# Free-text columns that take part in row identity only through a digest.
+WIDE = ("note",)
 COUNTRY_CODES = ["US", "CA", "MX", "BR", "DE", "FR", "JP", "IN", "ZA", "AU"]
 
 
@@ -29,7 +33,7 @@ GROUP BY 1, 2
 def buyer_sites_orders_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct order lines joined to sites and buyers, counted per normalised segment
     and ship mode, with the number of distinct orders."""
-    lines = (load_table(spark, tables_dir, "order_lines").distinct()
+    lines = (rel.distinct_rows(load_table(spark, tables_dir, "order_lines"), ["site_id", "order_id", "ship_mode"], WIDE)
              .select("site_id", "order_id", norm_label("ship_mode").alias("ship_mode")))
     grouped = wh.sales_by_segment(load_table(spark, tables_dir, "buyer_sites"),
                                   load_table(spark, tables_dir, "buyers"), lines, ("ship_mode",))
@@ -53,7 +57,8 @@ FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1
 
 def ship_mode_counts(lines: DataFrame) -> DataFrame:
     """Distinct order lines per trimmed, upper-cased ship mode (null or empty as null)."""
-    return rel.group_counts(lines.distinct().select(norm_label("ship_mode", empty_as_null=True).alias("ship_mode")),
+    modes = rel.distinct_rows(lines, ["ship_mode"], WIDE)
+    return rel.group_counts(modes.select(norm_label("ship_mode", empty_as_null=True).alias("ship_mode")),
                             ["ship_mode"], "line_count")
 
 
@@ -82,15 +87,17 @@ def order_segment_etl(spark: SparkSession, tables_dir: str, workdir: str | None
                                                 f"segment_counts_{tag}")
 
     raw = load_table(spark, tables_dir, "order_lines")
-    wh.save_external_table(spark, raw, lines_table, f"{workdir}/sales_order")
+    if not spark.catalog.tableExists(lines_table):
+        wh.create_table_at(spark, lines_table, f"{workdir}/sales_order", raw.schema)
+    raw.write.insertInto(lines_table, overwrite=True)
     lines = spark.table(lines_table)
 
     wh.refresh_summary(spark, summary_table, f"{workdir}/ship_mode_summary", ship_mode_counts(lines))
 
     counts = wh.sales_by_segment(load_table(spark, tables_dir, "buyer_sites"),
                                  load_table(spark, tables_dir, "buyers"),
-                                 lines.distinct().select("site_id")).agg(F.count(F.lit(1)).alias("line_count"))
-    export = f"{workdir}/segment_counts_csv"
+                                 rel.distinct_rows(lines, ["site_id"], WIDE)).agg(F.count(F.lit(1)).alias("line_count"))
+    export = f"{workdir}/exports/{uuid.uuid4().hex[:12]}"
     wh.export_csv(counts, export, files=1)
 
     if not spark.catalog.tableExists(result_table):

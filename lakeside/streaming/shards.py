@@ -107,11 +107,9 @@ class ShardIngest:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch: new records' lines, then their per-shard positions."""
-        recs = batch.dropDuplicates(KEY)
         pos = self._positions()
-        if pos is not None:
-            recs = after_positions(recs, pos)
-        recs = recs.persist()
+        recs = after_positions(batch, pos) if pos is not None else batch
+        recs = recs.dropDuplicates(KEY).persist()
         try:
             summary = recs.agg(F.count(F.lit(1)).alias("n"),
                                F.sum(F.xxhash64(*KEY) % F.lit(1 << 40)).alias("h")).first()

@@ -52,6 +52,8 @@ def test_xml_matches_python_model(spark, sf):
             expected += rows
     got = rows_of(N.xml_records_to_parquet(spark, sf))
     assert sorted(got, key=str) == sorted(expected, key=str)
+    failed = {d.doc_id for d in docs if _model(d.doc_id, d.body) is None}
+    assert {r.doc_id for r in N.xml_records_quarantine(spark, sf).collect()} == failed
     nil = rows_of(N.xml_nil_records_flatten(spark, sf))
     assert sorted(nil, key=str) == sorted([(r[0], r[2], r[4], r[5], r[6]) for r in expected], key=str)
 
