@@ -109,6 +109,18 @@ def project_columns(df: DataFrame, columns: dict[str, Column | str]) -> DataFram
     return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()])
 
 
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` (null never matches); pushed to the scan."""
+    return df.where(F.col(column) == F.lit(value))
+
+
+def repartition_by_rows(df: DataFrame, rows_per_task: int) -> DataFrame:
+    """Spread ``df`` over ``max(1, ceil(rows / rows_per_task))`` partitions (round robin).
+    The row count is one number brought to the driver."""
+    n = df.count()
+    return df.repartition(max(1, -(-n // rows_per_task)))
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -139,7 +139,7 @@ SELECT * FROM order_lines WHERE site_id = {HOT_SITE_ID}
 
 def hot_site_orders(spark: SparkSession, tables_dir: str, site_id: int = HOT_SITE_ID) -> DataFrame:
     """Every order line of one site; the equality filter is pushed into the Parquet scan."""
-    return order_lines(spark, tables_dir).where(F.col("site_id") == F.lit(site_id))
+    return rel.filter_equals(order_lines(spark, tables_dir), "site_id", site_id)
 
 
 def sort_within_partitions(spark: SparkSession, tables_dir: str, buckets: int = 20) -> DataFrame:
