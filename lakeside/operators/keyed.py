@@ -118,19 +118,15 @@ def quote_part(value: str) -> str:
 
 
 def _written_partitions(spark: SparkSession, path: str, partition_by: Sequence[str]) -> set:
-    """Partition values present under a freshly written folder, from its file listing."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:
-        return set()
+    """Partition values present under a freshly written folder, from a listing of its
+    partition folders (metadata only, no file is read)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(path + "/" + "/".join(f"{c}=*" for c in partition_by))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = set()
-    for f in files:
-        kv = {}
-        for seg in f.split("/"):
-            if "=" in seg:
-                k, v = seg.split("=", 1)
-                kv[k] = unquote(v)
-        found.add(tuple(kv[c] for c in partition_by))
+    for status in fs.globStatus(pattern) or []:
+        parts = status.getPath().toString().rstrip("/").split("/")[-len(partition_by):]
+        found.add(tuple(unquote(seg.split("=", 1)[1]) for seg in parts))
     return found
 
 
