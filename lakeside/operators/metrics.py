@@ -78,11 +78,15 @@ def window_averages(metrics: DataFrame, seconds: int = 300) -> DataFrame:
     return agg.select(*SERIES, F.col("w.start").alias("window_start"), "avg_value")
 
 
-def window_averages_stream(metrics: DataFrame, seconds: int = 300) -> DataFrame:
+def window_averages_stream(metrics: DataFrame, seconds: int = 300, late: str | None = "1 day") -> DataFrame:
     """The same averages as one streaming aggregation: each window keeps its distinct
     (ts, received_at, value) points in state and reduces them to one value per slot,
     so no second stateful operator is needed (a five-minute window holds one slot per
-    series, plus any repeats)."""
+    series, plus any repeats).  With ``late`` set, windows older than the watermark
+    (newest slot time minus ``late``) leave the state store; points later than that are
+    dropped."""
+    if late:
+        metrics = metrics.withWatermark("ts", late)
     pts = metrics.where(F.col("value").isNotNull())
     agg = pts.groupBy(*SERIES, F.window("ts", f"{seconds} seconds").alias("w")).agg(
         F.collect_set(F.struct("ts", "received_at", "value")).alias("_pts"))

@@ -58,3 +58,21 @@ def test_window_average_counts_repeated_slot_once(spark):
     df = spark.createDataFrame(rows, "cluster_id string, metric string, ts timestamp, value double, received_at timestamp")
     got = rows_of(mx.threshold_breaches(mx.window_averages(df), mx._rules_frame(spark, mx.SCALING_RULES)))
     assert [(r[0], r[2], r[3], r[4], r[5]) for r in got] == [("c", "HDFSUtilization", 90.0, "storage_high", 1)]
+
+
+def test_interruptions_stream_over_several_batches(spark, sf, scratch):
+    from lakeside.operators import events as ev
+    from lakeside.streaming import sinks
+    from tests.test_streams import _land_in_arrival_order
+
+    schema = _land_in_arrival_order(spark, sf, f"{scratch}/src")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src/*")
+    instances = spark.read.parquet(f"{sf}/instances.parquet")
+    owned = ev.enrich_by_tag(ev.spot_warnings(ev.stream_lines(stream)), instances)
+    sinks.run_until_done(ev.interruption_counts_stream(owned), sinks.write_batch(f"{scratch}/out"),
+                         f"{scratch}/ckpt", output_mode="update")
+    log = sinks.read_batches(spark, f"{scratch}/out", "cluster_id string")
+    assert log.select("batch").distinct().count() > 1
+    got = sorted(rows_of(sinks.latest_per_key(log, ["cluster_id", "window_start"])
+                         .select("cluster_id", "window_start", "interruptions")), key=str)
+    assert got == sorted(rows_of(M.spot_interruptions_per_cluster_batch(spark, sf)), key=str)
