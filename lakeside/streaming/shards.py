@@ -86,8 +86,13 @@ def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
 
 class ShardIngest:
     """Ingest a stream of shard records as text lines into Parquet with a position
-    ledger (see module docstring).  ``out`` holds ``chunk=<batch>-<hash>`` folders of
-    lines; ``ledger`` holds the positions written after each chunk."""
+    ledger (see module docstring).
+
+    ``out`` holds ``chunk=<batch>-<hash>`` folders of lines; ``ledger`` holds the
+    per-shard positions written after each chunk (an audit trail, never re-read), and
+    ``ledger/positions/v=<n>`` holds numbered snapshots of the latest position of every
+    shard.  A batch reads only the newest snapshot (one row per shard), so the cost per
+    batch does not grow with the number of batches already ingested."""
 
     def __init__(self, spark: SparkSession, out: str, ledger: str, checkpoint: str):
         self.spark = spark
@@ -95,19 +100,23 @@ class ShardIngest:
         self.ledger = ledger.rstrip("/")
         self.checkpoint = checkpoint
 
-    def _positions(self) -> DataFrame | None:
-        try:
-            led = self.spark.read.parquet(self.ledger)
-        except Exception:
-            return None
-        best = led.groupBy("lease_key").agg(
-            F.max(F.struct(F.lpad("checkpoint", SEQ_WIDTH, "0").alias("s"), F.col("checkpoint_sub_seq").alias("u")))
-            .alias("_pos"))
-        return best.select(F.col("lease_key").alias("shard_id"), "_pos")
+    def _snapshots(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.ledger}/positions/v=*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in (fs.globStatus(pattern) or []))
+
+    def _latest(self) -> tuple[int, DataFrame | None]:
+        versions = self._snapshots()
+        if not versions:
+            return 0, None
+        v = versions[-1]
+        return v, self.spark.read.parquet(f"{self.ledger}/positions/v={v:012d}")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch: new records' lines, then their per-shard positions."""
-        pos = self._positions()
+        version, snap = self._latest()
+        pos = None if snap is None else snap.select("shard_id", F.struct("s", "u").alias("_pos"))
         recs = after_positions(batch, pos) if pos is not None else batch
         recs = recs.dropDuplicates(KEY).persist()
         try:
@@ -117,20 +126,32 @@ class ShardIngest:
                 return
             chunk = f"{batch_id}-{(summary.h or 0) & 0xFFFFFFFFFF:010x}"
             self.write_lines(recs, chunk)
-            self.write_positions(recs, chunk, batch_id)
+            offs = self.write_positions(recs, chunk, batch_id)
+            self.write_snapshot(version, snap, offs)
         finally:
             recs.unpersist()
 
     def write_lines(self, recs: DataFrame, chunk: str) -> None:
         split_lines(recs, "payload", tuple(KEY)).write.mode("overwrite").parquet(f"{self.out}/chunk={chunk}")
 
-    def write_positions(self, recs: DataFrame, chunk: str, batch_id: int) -> None:
+    def write_positions(self, recs: DataFrame, chunk: str, batch_id: int) -> DataFrame:
         offs = recs.groupBy("shard_id").agg(F.max_by(F.col("seq_no"), position()).alias("checkpoint"),
                                             F.max(position()).alias("_p"))
-        (offs.select(F.col("shard_id").alias("lease_key"), F.lit(batch_id).cast("long").alias("batch_id"),
-                     "checkpoint", F.col("_p.u").cast("long").alias("checkpoint_sub_seq"),
-                     (F.unix_seconds(F.current_timestamp()) + F.lit(EXPIRY_SECONDS)).alias("expiry"))
-         .write.mode("overwrite").parquet(f"{self.ledger}/chunk={chunk}"))
+        rows = offs.select(F.col("shard_id").alias("lease_key"), F.lit(batch_id).cast("long").alias("batch_id"),
+                           "checkpoint", F.col("_p.u").cast("long").alias("checkpoint_sub_seq"),
+                           (F.unix_seconds(F.current_timestamp()) + F.lit(EXPIRY_SECONDS)).alias("expiry"))
+        rows.write.mode("overwrite").parquet(f"{self.ledger}/chunk={chunk}")
+        return self.spark.read.parquet(f"{self.ledger}/chunk={chunk}")
+
+    def write_snapshot(self, version: int, snap: DataFrame | None, offs: DataFrame) -> None:
+        """Newest position per shard: the previous snapshot merged with this batch."""
+        new = offs.select(F.col("lease_key").alias("shard_id"), F.lpad("checkpoint", SEQ_WIDTH, "0").alias("s"),
+                          F.col("checkpoint_sub_seq").alias("u"), "checkpoint")
+        merged = new if snap is None else snap.select("shard_id", "s", "u", "checkpoint").unionByName(new)
+        latest = merged.groupBy("shard_id").agg(F.max_by(F.struct("s", "u", "checkpoint"), F.struct("s", "u")).alias("m"))
+        # the next version; a retry of this batch before it lands writes the same version again
+        (latest.select("shard_id", "m.s", "m.u", "m.checkpoint").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.ledger}/positions/v={version + 1:012d}"))
 
     def run(self, records: DataFrame) -> None:
         """Consume everything available in the ``records`` stream, then stop."""

@@ -57,7 +57,7 @@ class _CrashAt(sh.ShardIngest):
         if batch_id == self.crash_batch and not getattr(self, "_crashed", False):
             self._crashed = True
             raise RuntimeError("stopped for the test")
-        super().write_positions(recs, chunk, batch_id)
+        return super().write_positions(recs, chunk, batch_id)
 
 
 def test_ingest_stop_and_restart(spark, sf, scratch):
