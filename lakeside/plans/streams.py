@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeside.session import run_dir
-from lakeside.sources.tables import load_table, stream_table
+from lakeside.sources.tables import load_table, partition_folders, stream_table, table_path
 from lakeside.streaming import shards as sh
 from lakeside.streaming.notices import NoticeRegister
 from lakeside.streaming.sinks import read_batches, run_until_done, write_batch
@@ -25,13 +25,25 @@ RECORD_COLUMNS = ["shard_id", "seq_no", "sub_seq", "arrival_ts", "partition_key"
 UNION_SHARDS_SQL = "SELECT * FROM shard_records"
 
 
+def shard_streams(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    """One stream per shard.  A table stored as ``shard_id=<id>`` folders gives each
+    stream its own folder, so every stream reads only its shard's files; otherwise
+    each stream filters the shared table on its shard id (pushed to the scan)."""
+    path = table_path(tables_dir, "shard_records")
+    folders = partition_folders(spark, path, "shard_id")
+    if folders:
+        schema = spark.read.parquet(path).drop("shard_id").schema
+        return [spark.readStream.schema(schema).parquet(folder).withColumn("shard_id", F.lit(sid))
+                for sid, folder in sorted(folders.items())]
+    shard_ids = sorted(r[0] for r in load_table(spark, tables_dir, "shard_records").select("shard_id").distinct().collect())
+    return [stream_table(spark, tables_dir, "shard_records").where(F.col("shard_id") == s) for s in shard_ids]
+
+
 def union_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One stream per shard, unioned into one stream and written out; every record with
-    repeats kept.  The shard list is the handful of distinct shard ids."""
-    shard_ids = [r[0] for r in load_table(spark, tables_dir, "shard_records").select("shard_id").distinct().collect()]
-    streams = [stream_table(spark, tables_dir, "shard_records").where(F.col("shard_id") == s) for s in shard_ids]
+    """The per-shard streams unioned into one stream and written out; every record with
+    repeats kept."""
     root = run_dir(spark, "union_shards")
-    run_until_done(sh.union_shards(streams), write_batch(f"{root}/out"), f"{root}/checkpoint")
+    run_until_done(sh.union_shards(shard_streams(spark, tables_dir)), write_batch(f"{root}/out"), f"{root}/checkpoint")
     return read_batches(spark, f"{root}/out", "shard_id string").select(*RECORD_COLUMNS)
 
 

@@ -45,3 +45,18 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """``{value: folder}`` of the ``column=value`` sub-folders of ``path`` (a listing;
+    no file is read).  Empty when the table is not partitioned that way."""
+    from urllib.parse import unquote
+
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{column}=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = {}
+    for st in fs.globStatus(pattern) or []:
+        if st.isDirectory():
+            out[unquote(st.getPath().getName().split("=", 1)[1])] = st.getPath().toString()
+    return out

@@ -91,3 +91,12 @@ def test_notice_register_restart_adds_nothing(spark, sf, scratch):
     NoticeRegister(spark, f"{scratch}/ledger", f"{scratch}/ckpt-new").run(src())
     assert sorted(rows_of(job.entries())) == first
     assert len(first) == len(set(first))
+
+
+def test_union_of_per_shard_folders(spark, sf, scratch):
+    recs = spark.read.parquet(f"{sf}/shard_records.parquet")
+    recs.write.partitionBy("shard_id").parquet(f"{scratch}/shard_records.parquet")
+    streams = ST.shard_streams(spark, scratch)
+    assert len(streams) == recs.select("shard_id").distinct().count()
+    got = ST.union_shards(spark, scratch)
+    assert sorted(rows_of(got), key=str) == sorted(rows_of(recs.select(*ST.RECORD_COLUMNS)), key=str)
