@@ -49,13 +49,10 @@ def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def spatial_join(points: DataFrame, parts: DataFrame, region_cols: tuple[str, ...], x: str = "longitude",
-                 y: str = "latitude", cell_size: float = 1.0, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Pairs of points and polygon parts that contain them (planar, boundary outside).
-
-    ``parts`` comes from :func:`parse_geojson` and carries ``region_cols``.  Points with a
-    null coordinate never match.  Output: the point's columns, ``region_cols`` and
-    ``part``."""
+def grid_candidates(points: DataFrame, parts: DataFrame, region_cols: tuple[str, ...], x: str = "longitude",
+                    y: str = "latitude", cell_size: float = 1.0, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Candidate (point, part) pairs that share a grid cell, with the part's ``rings``
+    and bounding box ``bbox``; the exact test is left to the caller."""
     cs = float(cell_size)
     pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
            .withColumn("cx", F.floor(F.col(x) / cs)).withColumn("cy", F.floor(F.col(y) / cs)))
@@ -64,7 +61,17 @@ def spatial_join(points: DataFrame, parts: DataFrame, region_cols: tuple[str, ..
     shapes = _maybe_broadcast(parts.select(*ids, "part", "rings",
                                            ring_bounds(F.element_at("rings", 1)).alias("bbox")), max_broadcast_rows)
     cand = pts.join(cells, ["cx", "cy"]).drop("cx", "cy")
-    cand = cand.join(shapes, list(ids) + ["part"])
+    return cand.join(shapes, list(ids) + ["part"])
+
+
+def spatial_join(points: DataFrame, parts: DataFrame, region_cols: tuple[str, ...], x: str = "longitude",
+                 y: str = "latitude", cell_size: float = 1.0, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Pairs of points and polygon parts that contain them (planar, boundary outside).
+
+    ``parts`` comes from :func:`parse_geojson` and carries ``region_cols``.  Points with a
+    null coordinate never match.  Output: the point's columns, ``region_cols`` and
+    ``part``."""
+    cand = grid_candidates(points, parts, region_cols, x, y, cell_size, max_broadcast_rows)
     px, py = F.col(x), F.col(y)
     in_box = ((px > F.col("bbox.min_x")) & (px < F.col("bbox.max_x"))
               & (py > F.col("bbox.min_y")) & (py < F.col("bbox.max_y")))

@@ -34,3 +34,20 @@ def quake_counts_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every region name with its quake count, 0 where none falls inside."""
     counts = quakes_per_region_name(spark, tables_dir)
     return sp.region_metrics(load_table(spark, tables_dir, "boundaries"), counts, "region_name", "quake_count")
+
+
+def spatial_join_candidates(spark: SparkSession, tables_dir: str, cell_size: float = 1.0) -> DataFrame:
+    """How much work the grid saves: the (point, polygon part) pairs a cross join would
+    test, the pairs the grid equi-join produces, and the pairs that pass the exact test.
+    The cross count is arithmetic (points x parts); no cross join is run."""
+    from pyspark.sql import functions as F
+
+    quakes = (load_table(spark, tables_dir, "quakes").select("quake_id", "longitude", "latitude")
+              .where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()))
+    parts = boundaries_geojson_scan(spark, tables_dir)
+    n_points, n_parts = quakes.count(), parts.count()
+    cand = sp.grid_candidates(quakes, parts, REGION_COLS, cell_size=cell_size)
+    matched = sp.spatial_join(quakes, parts, REGION_COLS, cell_size=cell_size)
+    return spark.createDataFrame(
+        [("cross", n_points * n_parts), ("grid", cand.count()), ("contained", matched.count())],
+        "method string, pairs bigint")

@@ -79,3 +79,11 @@ def test_files_per_site_partition(spark, sf):
     assert {(s, c) for s, _, c in got} == set(exp)
     keys = [(-f, s if s is not None else -1) for s, f, _ in got]
     assert [k[0] for k in keys] == sorted(k[0] for k in keys)
+
+
+def test_write_skew_report(spark, sf):
+    rep = {r.layout: r for r in Y.write_skew_report(spark, sf).collect()}
+    _, hot = duck("SELECT max(c) FROM (SELECT count(*) c FROM order_lines GROUP BY site_id)", sf)
+    assert rep["plain"].max_file_rows == hot[0][0]
+    assert rep["salted"].max_file_rows <= 100
+    assert rep["salted"].max_task_rows < rep["plain"].max_task_rows

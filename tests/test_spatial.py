@@ -94,3 +94,10 @@ def test_edges_holes_and_concave(spark):
     got = {(r.quake_id, r.region_id) for r in sp.spatial_join(pts, parts, ("region_id", "region_name"),
                                                                 cell_size=1.0).collect()}
     assert got == {(1, 1), (6, 2), (8, 2)}
+
+
+def test_grid_prunes_candidates(spark, sf, brute_pairs):
+    expected, _ = brute_pairs
+    got = {r.method: r.pairs for r in S.spatial_join_candidates(spark, sf).collect()}
+    assert got["contained"] >= len(expected)
+    assert got["contained"] <= got["grid"] < got["cross"]
