@@ -43,13 +43,18 @@ def _model(doc_id, body):
     return out
 
 
-def test_xml_matches_python_model(spark, sf):
-    docs = spark.read.parquet(f"{sf}/landed_docs.parquet").where("kind = 'record_xml'").collect()
+def expected_xml_rows(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/landed_docs.parquet").where("kind = 'record_xml'").collect()
     expected = []
     for d in docs:
         rows = _model(d.doc_id, d.body)
         if rows is not None:
             expected += rows
+    return docs, expected
+
+
+def test_xml_matches_python_model(spark, sf):
+    docs, expected = expected_xml_rows(spark, sf)
     got = rows_of(N.xml_records_to_parquet(spark, sf))
     assert sorted(got, key=str) == sorted(expected, key=str)
     failed = {d.doc_id for d in docs if _model(d.doc_id, d.body) is None}

@@ -28,3 +28,39 @@ def odd(data_dir):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_odd_spatial_pairs(spark, odd):
+    from lakeside.plans import spatial
+    from tests.compare import rows_of
+    from tests.test_spatial import brute_force_pairs
+
+    expected, _ = brute_force_pairs(spark, odd)
+    assert set(rows_of(spatial.quake_region_pairs(spark, odd))) == expected
+
+
+def test_odd_xml(spark, odd):
+    from lakeside.plans import nested
+    from tests.compare import rows_of
+    from tests.test_nested import expected_xml_rows
+
+    _, expected = expected_xml_rows(spark, odd)
+    assert sorted(rows_of(nested.xml_records_to_parquet(spark, odd)), key=str) == sorted(expected, key=str)
+
+
+def test_odd_payload_lines_and_ingest(spark, odd):
+    from lakeside.plans import metrics, streams
+    from tests.compare import rows_of
+
+    src = spark.read.parquet(f"{odd}/shard_records.parquet")
+    exp, seen = [], set()
+    for r in src.collect():
+        t = bytes(r.payload).decode("utf-8", "replace").rstrip("\n")
+        if t:
+            lines = [(r.shard_id, r.seq_no, r.sub_seq, i + 1, line) for i, line in enumerate(t.split("\n"))]
+            exp += lines
+            if (r.shard_id, r.seq_no, r.sub_seq) not in seen:
+                seen.add((r.shard_id, r.seq_no, r.sub_seq))
+    assert sorted(rows_of(metrics.split_payload_lines(spark, odd))) == sorted(exp)
+    once = sorted(set(exp))
+    assert sorted(rows_of(streams.shard_stream_ingest(spark, odd))) == once

@@ -39,8 +39,13 @@ def _polygons(geometry):
 
 @pytest.fixture(scope="module")
 def brute_pairs(spark, sf):
-    regions = spark.read.parquet(f"{sf}/boundaries.parquet").collect()
-    quakes = {r.quake_id: r for r in spark.read.parquet(f"{sf}/quakes.parquet").collect()}
+    return brute_force_pairs(spark, sf)
+
+
+def brute_force_pairs(spark, tables_dir):
+    """Every (quake, region) containment by testing every quake against every region."""
+    regions = spark.read.parquet(f"{tables_dir}/boundaries.parquet").collect()
+    quakes = {r.quake_id: r for r in spark.read.parquet(f"{tables_dir}/quakes.parquet").collect()}
     out = set()
     for q in quakes.values():
         if q.longitude is None or q.latitude is None:
