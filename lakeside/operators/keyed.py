@@ -4,7 +4,10 @@ A keyed table is a catalog table partitioned by its partition columns.  Every ch
 rewrites only the partitions it touches, into a new folder, and then repoints those
 partitions in the catalog (``SET LOCATION``, ``ADD PARTITION``, ``DROP PARTITION``).
 Readers never see a half-written partition: until the catalog switch they read the old
-folder.  Untouched partitions are neither read nor rewritten.
+folder.  Untouched partitions are neither read nor rewritten.  Once a partition is
+repointed or dropped, its previous folder is deleted if this process wrote it, so the
+table's storage holds exactly its current partitions; this assumes one writer and no
+reader planning against the old folder at that moment.
 
 Row rule for a change: per key, the row with the highest ordering value wins; on equal
 ordering an incoming change beats the stored row, and among one commit's own changes the
@@ -23,6 +26,27 @@ from pyspark.sql.types import StructType
 
 _INCOMING = "_incoming"
 
+# Folders this process wrote for keyed tables, and the folder each partition of a table
+# currently points to.  Only folders this process wrote are ever removed from storage:
+# a partition's superseded version once it is repointed, an emptied partition once it
+# is dropped.  Tables written by other processes keep their old folders.
+_MADE_HERE: set[str] = set()
+_LOCATIONS: dict[str, dict[tuple, str]] = {}
+
+
+def _made_here(location: str) -> bool:
+    loc = location.rstrip("/")
+    return any(loc == root or loc.startswith(root + "/") for root in _MADE_HERE)
+
+
+def _remove_folder(spark: SparkSession, location: str | None) -> None:
+    """Delete a superseded or emptied partition folder if this process wrote it."""
+    if not location or not _made_here(location):
+        return
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(location)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
 
 def partition_path(*columns: str) -> F.Column:
     """Partition folder text such as ``year=2019/month=7`` for the given columns."""
@@ -65,6 +89,10 @@ def bulk_insert(spark: SparkSession, rows: DataFrame, table: str, root: str,
     data_cols = [c for c in rows.columns if c not in partition_by]
     ordered = rows.select(*data_cols, *partition_by)
     ordered.write.partitionBy(*partition_by).parquet(path)
+    root = _qualified(spark, path)
+    _MADE_HERE.add(root)
+    _LOCATIONS[table] = {part: _part_folder(root, partition_by, part)
+                         for part in _written_partitions(spark, path, partition_by)}
     sync_catalog(spark, table, path, ordered.schema, partition_by)
     return spark.table(table)
 
@@ -95,23 +123,42 @@ def _rewrite_partitions(spark: SparkSession, table: str, root: str, partition_by
     data_cols = [c for c in schema.names if c not in partition_by]
     path = f"{root}/commit-{uuid.uuid4().hex[:12]}"
     new_rows.select(*data_cols, *partition_by).write.partitionBy(*partition_by).parquet(path)
+    root = _qualified(spark, path)
+    _MADE_HERE.add(root)
+    known = _LOCATIONS.setdefault(table, {})
     written = _written_partitions(spark, path, partition_by)
     existing = {tuple(r[c] for c in partition_by) for r in _partitions(spark, table, partition_by)}
     touched_text = {tuple(str(r[c]) for c in partition_by) for r in touched}
     for part in sorted(touched_text | written):
         row = dict(zip(partition_by, part))
         spec = _spec_sql(row, partition_by, schema)
-        loc = path + "/" + "/".join(f"{c}={quote_part(row[c])}" for c in partition_by)
+        loc = _part_folder(root, partition_by, part)
+        old = known.get(part)
         if part in written and part in existing:
             spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{loc}'")
+            known[part] = loc
+            _remove_folder(spark, old)
         elif part in written:
             spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{loc}'")
+            known[part] = loc
         elif part in existing:
             spark.sql(f"ALTER TABLE {table} DROP PARTITION ({spec})")
+            known.pop(part, None)
+            _remove_folder(spark, old)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
+def _part_folder(root: str, partition_by: Sequence[str], part: tuple) -> str:
+    return root.rstrip("/") + "/" + "/".join(f"{c}={quote_part(v)}" for c, v in zip(partition_by, part))
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def quote_part(value: str) -> str:
     """Escape a partition value the way partitioned writes name their folders."""
     return "".join(ch if ch.isalnum() or ch in "-_.~ " else f"%{ord(ch):02X}" for ch in value)
@@ -187,7 +234,7 @@ def hard_delete(spark: SparkSession, table: str, root: str, partition_by: Sequen
     """Remove rows: those of ``keys`` when given, otherwise those flagged deleted.
 
     Partitions holding removed rows are rewritten without them; a partition left empty
-    is dropped from the catalog, so it no longer exists in the table."""
+    is dropped from the catalog and from storage (see the module's folder rule)."""
     current = spark.table(table)
     schema = current.schema
     if keys is None:

@@ -30,6 +30,12 @@ def test_hard_delete_drops_emptied_partition(spark, sf):
     parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {run.table}").collect()}
     assert "year=2019/month=1" not in parts
     assert parts
+    import glob
+    root = run.root.replace("file:", "")
+    assert not glob.glob(f"{root}/*/year=2019/month=1")
+    # storage holds exactly the partitions the catalog lists, one folder each
+    folders = {"/".join(p.split("/")[-2:]) for p in glob.glob(f"{root}/*/year=*/month=*")}
+    assert len(glob.glob(f"{root}/*/year=*/month=*")) == len(parts) and folders == parts
 
 
 def test_upsert_twice_is_idempotent(spark, sf):
