@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 def ring_test(ring: Column, px: Column, py: Column) -> Column:
     """``struct(crossings int, on_edge boolean)`` of a horizontal ray from (px, py)."""
     def step(acc, i):
-        a = F.element_at(ring, i)
-        b = F.element_at(ring, i + 1)
+        a = F.try_element_at(ring, i.cast("int"))
+        b = F.try_element_at(ring, (i + 1).cast("int"))
         xi, yi, xj, yj = a["x"], a["y"], b["x"], b["y"]
         d = yj - yi
         lhs = (px - xi) * d
@@ -43,7 +43,7 @@ def _inside_or_on(t: Column) -> Column:
 
 def polygon_contains(rings: Column, px: Column, py: Column) -> Column:
     """True when (px, py) is strictly inside the outer ring and outside every hole."""
-    outer = ring_test(F.element_at(rings, 1), px, py)
+    outer = ring_test(F.try_element_at(rings, F.lit(1)), px, py)
     holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0)))
     return _strictly_inside(outer) & F.forall(holes, lambda h: ~_inside_or_on(ring_test(h, px, py)))
 

@@ -91,7 +91,7 @@ def window_averages_stream(metrics: DataFrame, seconds: int = 300, late: str | N
     agg = pts.groupBy(*SERIES, F.window("ts", f"{seconds} seconds").alias("w")).agg(
         F.collect_set(F.struct("ts", "received_at", "value")).alias("_pts"))
     ordered = F.array_sort("_pts")
-    firsts = F.filter(ordered, lambda x, i: (i == 0) | (ordered[i - 1]["ts"] != x["ts"]))
+    firsts = F.filter(ordered, lambda x, i: F.when(i == 0, F.lit(True)).otherwise(ordered[i - 1]["ts"] != x["ts"]))
     total = F.aggregate(firsts, F.lit(0.0), lambda acc, x: acc + x["value"])
     return agg.select(*SERIES, F.col("w.start").alias("window_start"),
                       (total / F.size(firsts)).alias("avg_value"))

@@ -37,7 +37,7 @@ def parse_geojson(regions: DataFrame, geometry: str = "geometry", keep: tuple[st
 
 def polygon_cells(parts: DataFrame, ids: tuple[str, ...], cell_size: float) -> DataFrame:
     """Grid cells covered by each part's bounding box: ``ids``, ``part``, ``cx``, ``cy``."""
-    b = parts.select(*ids, "part", ring_bounds(F.element_at("rings", 1)).alias("b"))
+    b = parts.select(*ids, "part", ring_bounds(F.try_element_at("rings", F.lit(1))).alias("b"))
     cs = F.lit(float(cell_size))
     xs = F.sequence(F.floor(F.col("b.min_x") / cs), F.floor(F.col("b.max_x") / cs))
     ys = F.sequence(F.floor(F.col("b.min_y") / cs), F.floor(F.col("b.max_y") / cs))
@@ -59,7 +59,7 @@ def grid_candidates(points: DataFrame, parts: DataFrame, region_cols: tuple[str,
     ids = tuple(region_cols)
     cells = _maybe_broadcast(polygon_cells(parts, ids, cs), max_broadcast_rows)
     shapes = _maybe_broadcast(parts.select(*ids, "part", "rings",
-                                           ring_bounds(F.element_at("rings", 1)).alias("bbox")), max_broadcast_rows)
+                                           ring_bounds(F.try_element_at("rings", F.lit(1))).alias("bbox")), max_broadcast_rows)
     cand = pts.join(cells, ["cx", "cy"]).drop("cx", "cy")
     return cand.join(shapes, list(ids) + ["part"])
 

@@ -57,7 +57,7 @@ def score_words(words: DataFrame, counts: DataFrame, word: str = "word") -> Data
         return words.select(word, F.lit(0.0).alias("score"))
     table = F.create_map(*[x for r in rows for x in (F.lit(r.letter), F.lit(r.letter_count))])
     summed = F.aggregate(letters(word), F.lit(0).cast("long"),
-                         lambda acc, ch: acc + F.coalesce(F.element_at(table, ch), F.lit(0).cast("long")))
+                         lambda acc, ch: acc + F.coalesce(F.try_element_at(table, ch), F.lit(0).cast("long")))
     return words.select(word, (summed / F.lit(float(total))).alias("score"))
 
 

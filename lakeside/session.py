@@ -35,14 +35,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: register the shared folder if no checkpoint
-    directory is active yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
-
-
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of the job ``name``."""
     return f"{shared_root(spark)}/lakeside/{name}-{uuid.uuid4().hex[:12]}"

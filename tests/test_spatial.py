@@ -106,3 +106,16 @@ def test_grid_prunes_candidates(spark, sf, brute_pairs):
     got = {r.method: r.pairs for r in S.spatial_join_candidates(spark, sf).collect()}
     assert got["contained"] >= len(expected)
     assert got["contained"] <= got["grid"] < got["cross"]
+
+
+def test_degenerate_geometries_do_not_fail(spark):
+    regions = spark.createDataFrame([
+        (1, "empty", json.dumps({"type": "Polygon", "coordinates": []})),
+        (2, "point ring", json.dumps({"type": "Polygon", "coordinates": [[[1, 1]]]})),
+        (3, "line", json.dumps({"type": "LineString", "coordinates": [[0, 0], [1, 1]]})),
+        (4, "ok", json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [3, 0], [3, 3], [0, 0]]]}))],
+        "region_id long, region_name string, geometry string")
+    parts = sp.parse_geojson(regions, "geometry", ("region_id",))
+    pts = spark.createDataFrame([(1, 2.0, 1.0), (2, 1.0, 1.0)], "id long, longitude double, latitude double")
+    got = {(r.id, r.region_id) for r in sp.spatial_join(pts, parts, ("region_id",)).collect()}
+    assert got == {(1, 4)}

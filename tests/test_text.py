@@ -56,3 +56,10 @@ def test_labels_every_row_and_matches_by_index(spark):
 def test_review_sentiment_covers_all_docs(spark, sf):
     out = T.review_sentiment_batches(spark, sf)
     assert out.count() == spark.read.parquet(f"{sf}/documents.parquet").count()
+
+
+def test_letters_without_probability_score_zero(spark):
+    counts = spark.createDataFrame([("a", 3), ("b", 1)], "letter string, letter_count long")
+    w = spark.createDataFrame([("ab",), ("aé",), ("zz",)], "word string")
+    got = {r.word: r.score for r in words.score_words(w, counts).collect()}
+    assert got == {"ab": 1.0, "aé": 0.75, "zz": 0.0}
