@@ -64,7 +64,11 @@ def _spec_sql(row, partition_by: Sequence[str], schema: StructType) -> str:
         t = schema[c].dataType.simpleString()
         if v is None:
             raise ValueError(f"null partition value in {c}")
-        items.append(f"{c}='{v}'" if t == "string" else f"{c}={v}")
+        if t == "string":
+            text = str(v).replace("\\", "\\\\").replace("'", "\\'")
+            items.append(f"{c}='{text}'")
+        else:
+            items.append(f"{c}={v}")
     return ", ".join(items)
 
 
