@@ -60,3 +60,14 @@ def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str,
         if st.isDirectory():
             out[unquote(st.getPath().getName().split("=", 1)[1])] = st.getPath().toString()
     return out
+
+
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(files, bytes) under a folder, from the file system's content summary."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return 0, 0
+    s = fs.getContentSummary(p)
+    return int(s.getFileCount()), int(s.getLength())

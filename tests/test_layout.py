@@ -87,3 +87,11 @@ def test_write_skew_report(spark, sf):
     assert rep["plain"].max_file_rows == hot[0][0]
     assert rep["salted"].max_file_rows <= 100
     assert rep["salted"].max_task_rows < rep["plain"].max_task_rows
+
+
+def test_lookup_pruning_report(spark, sf):
+    rep = {r.method: r for r in Y.lookup_pruning_report(spark, sf).collect()}
+    pruned, plain = rep["bucket_pruned"], rep["plain_filter"]
+    assert pruned.rows_found == plain.rows_found
+    assert pruned.buckets_read == len({crc_bucket_of(i, 20) for i in Y.LOOKUP_IDS}) and plain.buckets_read == 20
+    assert pruned.files_read < plain.files_read and pruned.bytes_read < plain.bytes_read
