@@ -63,11 +63,18 @@ def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str,
 
 
 def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(files, bytes) under a folder, from the file system's content summary."""
+    """(data files, bytes) under a folder, from a recursive listing; hidden files such
+    as checksums and commit markers (names starting with '.' or '_') are not counted."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return 0, 0
-    s = fs.getContentSummary(p)
-    return int(s.getFileCount()), int(s.getLength())
+    files = size = 0
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        if not st.getPath().getName().startswith((".", "_")):
+            files += 1
+            size += int(st.getLen())
+    return files, size
