@@ -42,12 +42,17 @@ def group_distinct_counts(df: DataFrame, key: str, column: str, name: str) -> Da
     return df.groupBy(key).agg(F.count_distinct(F.col(column)).alias(name))
 
 
-def approx_distinct_counts(df: DataFrame, key: str, column: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count per key with relative standard deviation ``rsd``.
-
-    Each task keeps one fixed-size sketch per key, so memory does not grow with the
-    number of distinct values."""
-    return df.groupBy(key).agg(F.approx_count_distinct(F.col(column), rsd).cast("long").alias(name))
+def approx_distinct_counts(df: DataFrame, key: str, column: str, name: str, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct count of non-null ``column`` per key with a HyperLogLog
+    sketch of ``2**lg_config_k`` buckets (relative standard error about
+    ``1.04 / sqrt(2**lg_config_k)``, 1.6% at the default).
+
+    The sketch keeps exact hashed coupons while a group is small and switches to a
+    fixed-size register array only as it grows, so the many small keys are counted
+    practically exactly and cheaply, and no key's memory grows with its distinct
+    values.  Sketches are partially aggregated per task and merged after the shuffle."""
+    sketch = F.hll_sketch_agg(F.col(column), lg_config_k)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("long").alias(name))
 
 
 def key_shares(df: DataFrame, key: str, min_share: float) -> DataFrame:

@@ -53,11 +53,10 @@ def distinct_skus_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_skus_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct SKUs per site (1% relative standard deviation).
-
-    A fixed-size sketch per site and task replaces the exact job's shuffle of every
-    distinct (site, sku) pair."""
-    return rel.approx_distinct_counts(order_lines(spark, tables_dir), "site_id", "sku", "approx_skus", rsd=0.01)
+    """HyperLogLog estimate of distinct SKUs per site (about 1.6% relative standard
+    error, near-exact for small sites).  A bounded sketch per site and task replaces
+    the exact job's shuffle of every distinct (site, sku) pair."""
+    return rel.approx_distinct_counts(order_lines(spark, tables_dir), "site_id", "sku", "approx_skus", 12)
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
