@@ -1,9 +1,13 @@
 """Registering storage notifications continuously into the file ledger.
 
 Each micro-batch parses its notices, keeps the entries not yet in the ledger and writes
-them as PENDING into a folder named by batch id and a hash of its entries.  A replayed
-batch finds its entries already registered (or rewrites the same folder), and a restart
-without Spark's checkpoint finds every old entry registered, so no entry is added twice.
+them as PENDING into a folder named by batch id and a hash of its entries, partitioned
+by the event day (the first ten characters of the event time).  A repeated notice has
+the same event time, so a batch only reads the ledger's folders for the days present in
+the batch: the check for repeats costs in proportion to the batch, not to the ledger's
+whole history.  A replayed batch finds its entries already registered (or rewrites the
+same folder), and a restart without Spark's checkpoint finds every old entry
+registered, so no entry is added twice.
 """
 
 from __future__ import annotations
@@ -14,6 +18,12 @@ from pyspark.sql import functions as F
 from lakeside.operators import ledger as lg
 from lakeside.streaming.sinks import run_until_done
 
+DAY = "event_day"
+
+
+def event_day(col: str = "event_time"):
+    return F.substring(F.col(col), 1, 10)
+
 
 class NoticeRegister:
     def __init__(self, spark: SparkSession, ledger: str, checkpoint: str):
@@ -21,23 +31,41 @@ class NoticeRegister:
         self.ledger = ledger.rstrip("/")
         self.checkpoint = checkpoint
 
-    def entries(self) -> DataFrame:
+    def _stored(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.ledger).select(*lg.LEDGER_COLUMNS)
+            return self.spark.read.parquet(self.ledger)
         except Exception:
+            return None
+
+    def entries(self) -> DataFrame:
+        stored = self._stored()
+        if stored is None:
             return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in lg.LEDGER_COLUMNS))
+        return stored.select(*lg.LEDGER_COLUMNS)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = lg.register_files(self.entries(), lg.ledger_entries(batch)).persist()
+        fresh = lg.ledger_entries(batch).withColumn(DAY, event_day()).persist()
         try:
+            days = [r[0] for r in fresh.select(DAY).distinct().collect()]
+            stored = self._stored()
+            if stored is not None and days:
+                wanted = F.col(DAY).isin([d for d in days if d is not None])
+                if None in days:
+                    wanted = wanted | F.col(DAY).isNull()
+                known = stored.where(wanted).select(*lg.LEDGER_KEY)
+                cond = [fresh[c].eqNullSafe(known[c]) for c in lg.LEDGER_KEY]
+                new = fresh.join(known, cond, "left_anti")
+            else:
+                new = fresh
             s = new.agg(F.count(F.lit(1)).alias("n"),
                         F.sum(F.xxhash64(*lg.LEDGER_KEY) % F.lit(1 << 40)).alias("h")).first()
             if not s.n:
                 return
             chunk = f"{batch_id}-{(s.h or 0) & 0xFFFFFFFFFF:010x}"
-            new.write.mode("overwrite").parquet(f"{self.ledger}/chunk={chunk}")
+            new.select(*lg.LEDGER_COLUMNS, DAY).write.mode("overwrite").partitionBy(DAY).parquet(
+                f"{self.ledger}/chunk={chunk}")
         finally:
-            new.unpersist()
+            fresh.unpersist()
 
     def run(self, notices: DataFrame) -> None:
         """Consume the available notices of the ``notices`` stream, then stop."""

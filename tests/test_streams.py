@@ -100,3 +100,20 @@ def test_union_of_per_shard_folders(spark, sf, scratch):
     assert len(streams) == recs.select("shard_id").distinct().count()
     got = ST.union_shards(spark, scratch)
     assert sorted(rows_of(got), key=str) == sorted(rows_of(recs.select(*ST.RECORD_COLUMNS)), key=str)
+
+
+def test_notice_register_reads_only_batch_days_and_handles_missing_times(spark, scratch):
+    # made-up notices: one without an event time, repeated in a later batch
+    rows = [(1, '{"Records": [{"eventTime": "2025-01-02T00:00:00Z", "s3": {"bucket": {"name": "b"}, "object": {"key": "k1"}}}]}'),
+            (2, '{"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": "k2"}}}]}')]
+    schema = "notice_id long, body string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/src/part0")
+    time.sleep(0.05)
+    spark.createDataFrame(rows + [(3, rows[0][1])], schema).coalesce(1).write.parquet(f"{scratch}/src/part1")
+    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src/*")
+    job = NoticeRegister(spark, f"{scratch}/ledger", f"{scratch}/ckpt")
+    job.run(src)
+    got = sorted(rows_of(job.entries()), key=str)
+    assert got == sorted([("b", "k1", "2025-01-02T00:00:00Z", "PENDING"), ("b", "k2", None, "PENDING")], key=str)
+    known = job._stored().where(F.col("event_day").isin(["2025-01-02"]))
+    assert "PartitionFilters: [isnotnull(event_day" in known._jdf.queryExecution().executedPlan().toString()
