@@ -21,8 +21,9 @@ def quake_region_pairs(spark: SparkSession, tables_dir: str, cell_size: float =
     quakes = load_table(spark, tables_dir, "quakes").select("quake_id", "longitude", "latitude")
     pairs = sp.spatial_join(quakes, boundaries_geojson_scan(spark, tables_dir), REGION_COLS,
                             cell_size=cell_size)
-    return (pairs.dropDuplicates(["quake_id", "region_id"])
-            .select("quake_id", "region_id", "region_name", "longitude", "latitude"))
+    # rows with the same quake_id are copies, so de-duplicating whole pairs keeps one per
+    # (quake, region) and runs as a hash aggregate
+    return pairs.select("quake_id", "region_id", "region_name", "longitude", "latitude").distinct()
 
 
 def quakes_per_region_name(spark: SparkSession, tables_dir: str) -> DataFrame:
