@@ -92,7 +92,7 @@ def bulk_insert(spark: SparkSession, rows: DataFrame, table: str, root: str,
     path = f"{root}/load-{uuid.uuid4().hex[:12]}"
     data_cols = [c for c in rows.columns if c not in partition_by]
     ordered = rows.select(*data_cols, *partition_by)
-    ordered.write.partitionBy(*partition_by).parquet(path)
+    ordered.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
     root = _qualified(spark, path)
     _MADE_HERE.add(root)
     _LOCATIONS[table] = {part: _part_folder(root, partition_by, part)
@@ -126,7 +126,9 @@ def _rewrite_partitions(spark: SparkSession, table: str, root: str, partition_by
     schema = spark.table(table).schema
     data_cols = [c for c in schema.names if c not in partition_by]
     path = f"{root}/commit-{uuid.uuid4().hex[:12]}"
-    new_rows.select(*data_cols, *partition_by).write.partitionBy(*partition_by).parquet(path)
+    # rebalance on the partition columns: few files per partition, a hot partition still split
+    (new_rows.select(*data_cols, *partition_by).hint("rebalance", *partition_by)
+     .write.partitionBy(*partition_by).parquet(path))
     root = _qualified(spark, path)
     _MADE_HERE.add(root)
     known = _LOCATIONS.setdefault(table, {})
