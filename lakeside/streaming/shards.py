@@ -132,7 +132,8 @@ class ShardIngest:
             recs.unpersist()
 
     def write_lines(self, recs: DataFrame, chunk: str) -> None:
-        split_lines(recs, "payload", tuple(KEY)).write.mode("overwrite").parquet(f"{self.out}/chunk={chunk}")
+        lines = split_lines(recs, "payload", tuple(KEY)).hint("rebalance")
+        lines.write.mode("overwrite").parquet(f"{self.out}/chunk={chunk}")
 
     def write_positions(self, recs: DataFrame, chunk: str, batch_id: int) -> DataFrame:
         offs = recs.groupBy("shard_id").agg(F.max_by(F.col("seq_no"), position()).alias("checkpoint"),
