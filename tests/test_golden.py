@@ -4,7 +4,6 @@ All rows are made up for the tests."""
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
 
 from lakeside.operators import events as ev
 from lakeside.operators import metrics as mx

@@ -1,7 +1,6 @@
 """Order-line jobs checked against plain SQL over the same tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeside.plans import orders as o
 from lakeside.plans import warehouse as w

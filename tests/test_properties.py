@@ -5,7 +5,6 @@ import zlib
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from lakeside.functions.hashing import crc_bucket
 from lakeside.functions.payload import split_lines
