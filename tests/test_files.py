@@ -98,3 +98,19 @@ def test_repartition_by_rows_operator(spark):
     df = spark.range(0, 1001)
     assert rel.repartition_by_rows(df, 100).rdd.getNumPartitions() == 11
     assert rel.repartition_by_rows(df.limit(0), 100).rdd.getNumPartitions() == 1
+
+
+def test_scan_manifest_reads_exactly_the_named_files(spark, scratch):
+    from lakeside.operators import ledger as lg
+
+    for i in range(3):
+        spark.createDataFrame([(i, f"r{i}")], "k long, v string").coalesce(1).write.parquet(f"{scratch}/data/f{i}")
+    files = sorted(f for f in spark.read.parquet(f"{scratch}/data/*").inputFiles())
+    manifest = spark.createDataFrame([(files[0],), (files[2],), (files[2],)], "path string")
+    by_name = lg.scan_manifest(spark, manifest, "path", "parquet", "k long, v string")
+    assert sorted(rows_of(by_name)) == [(0, "r0"), (2, "r2")]
+    by_join = lg.scan_manifest(spark, manifest, "path", "parquet", "k long, v string",
+                               dataset=f"{scratch}/data/*", max_listed=1)
+    assert sorted(rows_of(by_join)) == [(0, "r0"), (2, "r2")]
+    empty = lg.scan_manifest(spark, manifest.limit(0), "path", "parquet", "k long, v string")
+    assert empty.count() == 0
