@@ -76,3 +76,44 @@ def test_interruptions_stream_over_several_batches(spark, sf, scratch):
     got = sorted(rows_of(sinks.latest_per_key(log, ["cluster_id", "window_start"])
                          .select("cluster_id", "window_start", "interruptions")), key=str)
     assert got == sorted(rows_of(M.spot_interruptions_per_cluster_batch(spark, sf)), key=str)
+
+
+def _events(spark, sf):
+    import datetime as dt
+    import json as js
+    out = {}
+    for r in spark.read.parquet(f"{sf}/shard_records.parquet").collect():
+        text = bytes(r.payload).decode("utf-8", "replace").rstrip("\n")
+        for line in text.split("\n") if text else []:
+            try:
+                e = js.loads(line)
+            except ValueError:
+                continue
+            if isinstance(e, dict) and e.get("id") is not None:
+                t = dt.datetime.fromisoformat(e["time"].replace("Z", "+00:00")).astimezone(dt.timezone.utc)
+                out[e["id"]] = (e.get("detail-type"), t.replace(tzinfo=None), e.get("detail") or {})
+    return out
+
+
+def test_cluster_state_matches_python(spark, sf):
+    best = {}
+    for eid, (kind, t, d) in _events(spark, sf).items():
+        if kind == "Cluster State Change":
+            cur = best.get(d["cluster-id"])
+            if cur is None or (t, eid) > (cur[1], cur[2]):
+                best[d["cluster-id"]] = (d["state"], t, eid)
+    got = {r.cluster_id: (r.state, r.event_time) for r in M.cluster_state_from_stream(spark, sf).collect()}
+    assert got == {c: (s, t) for c, (s, t, _) in best.items()} and got
+
+
+def test_spot_owner_matches_python(spark, sf):
+    owners = {}
+    for r in spark.read.parquet(f"{sf}/instances.parquet").collect():
+        vals = [t["value"] for t in r.tags if t["key"] == "lake:cluster-id"]
+        if len(vals) == 1:
+            owners[r.instance_id] = vals[0]
+    exp = {eid: (t, d["instance-id"], owners[d["instance-id"]])
+           for eid, (kind, t, d) in _events(spark, sf).items()
+           if kind == "Spot Interruption Warning" and d.get("instance-id") in owners}
+    got = {r.event_id: (r.event_time, r.instance_id, r.cluster_id) for r in M.spot_event_owner(spark, sf).collect()}
+    assert got == exp and got
