@@ -64,3 +64,15 @@ def test_odd_payload_lines_and_ingest(spark, odd):
     assert sorted(rows_of(metrics.split_payload_lines(spark, odd))) == sorted(exp)
     once = sorted(set(exp))
     assert sorted(rows_of(streams.shard_stream_ingest(spark, odd))) == once
+
+
+@pytest.mark.parametrize("pair", ["autoscale", "interruptions"])
+def test_odd_stream_equals_batch(spark, odd, pair):
+    from lakeside.plans import metrics
+    from tests.compare import rows_of
+
+    stream_job, batch_job = {
+        "autoscale": (metrics.autoscale_rule_breaches, metrics.autoscale_rule_breaches_batch),
+        "interruptions": (metrics.spot_interruptions_per_cluster, metrics.spot_interruptions_per_cluster_batch),
+    }[pair]
+    assert sorted(rows_of(stream_job(spark, odd)), key=str) == sorted(rows_of(batch_job(spark, odd)), key=str)
