@@ -1,10 +1,10 @@
 """Packing tokenized documents into fixed-length training sequences with little padding.
 
 Documents longer than a sequence are cut; all other pieces stay whole.  Pieces are first placed
-by best fit, longest first.  A local search then works on the sequences that aren't full: it
-moves pieces out of the emptiest one, or exchanges one piece for one, one for two or two for
-one, whenever that fills the fuller sequence further, which raises the sum of squared fills.
-It goes on until that sequence is empty or no exchange is left.
+by best fit, longest first.  A local search then works on the sequences that aren't full: between
+a fuller and an emptier one it moves a piece or two, or exchanges one for one, one for two or two
+for one, whenever that fills the fuller one further.  This raises the sum of squared fills and
+gathers the free room in few sequences, until those are empty.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from lakeside.llm.common import saved
 from lakeside.llm.tokens import BatchEncoder
 
-#: The local search ends when so many sequences in a row can't be emptied.
-PATIENCE = 8
+#: The emptiest sequences that each other one is filled up from.
+PARTNERS = 48
 #: Pieces that one task packs.  Each task leaves less than one sequence more than needed, as a rule.
 GROUP_PIECES = 100_000
 
@@ -68,35 +68,33 @@ def _exchange(out: list[int], into: list[int], free: int, size: list[int]) -> tu
 
 
 def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """``bins`` with as many of them emptied as exchanges between two sequences can."""
+    """``bins`` with as many of them emptied as exchanges between two sequences can.
+
+    Each sequence that isn't full, the fullest first, is filled up from the emptiest ones.  Free
+    room so gathers in the emptiest until they have nothing left.  Rounds go on until nothing can be
+    exchanged or no fewer sequences are possible; each raises the sum of squared fills."""
     size = lengths.tolist()
-    fill = [sum(size[p] for p in b) for b in bins]
-    fewest = -(-sum(fill) // capacity)
-    full = [b for b, f in zip(bins, fill) if f == capacity]
-    rest = sorted(((f, b) for b, f in zip(bins, fill) if f < capacity), key=lambda x: -x[0])
-    done: list[list[int]] = []
-    stuck = 0
-    while rest and stuck < PATIENCE and len(full) + len(done) + len(rest) > fewest:
-        have, out = rest.pop()
-        moved = True
-        while out and moved:
-            moved = False
-            for at, (f, into) in enumerate(rest):
-                if f < capacity and (swap := _exchange(out, into, capacity - f, size)):
+    count, fewest = len(bins), -(-sum(size) // capacity)
+    free = {i: capacity - sum(size[p] for p in b) for i, b in enumerate(bins)}
+    bins, moved = list(bins), True
+    while moved and count > fewest:
+        moved = False
+        order = sorted((i for i, room in free.items() if 0 < room < capacity), key=free.get)
+        for place, into in enumerate(order):
+            for out in order[: max(place, len(order) - 1 - PARTNERS) : -1]:
+                if not free[into] or not bins[into]:
+                    break
+                if free[out] < free[into] or not bins[out]:
+                    continue
+                if swap := _exchange(bins[out], bins[into], free[into], size):
                     given, taken = swap
                     gain = sum(size[p] for p in given) - sum(size[p] for p in taken)
-                    out = [p for p in out if p not in given] + taken
-                    rest[at] = (f + gain, [p for p in into if p not in taken] + given)
-                    have -= gain
+                    bins[out] = [p for p in bins[out] if p not in given] + taken
+                    bins[into] = [p for p in bins[into] if p not in taken] + given
+                    free[into], free[out] = free[into] - gain, free[out] + gain
                     moved = True
-                    if not out:
-                        break
-        stuck = stuck + 1 if out else 0
-        if out:
-            done.append(out)
-        full += [b for f, b in rest if f == capacity]
-        rest = sorted((x for x in rest if x[0] < capacity), key=lambda x: -x[0])
-    return full + done + [b for _, b in rest]
+                    count -= not bins[out]
+    return [b for b in bins if b]
 
 
 def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
