@@ -14,16 +14,13 @@ from lakeside.sources import files
 from lakeside.sources.nested import RECORD_XML_SCHEMA
 from tests.compare import rows_of
 
-# Made-up records in the shape of landed XML: one with a two-entry list and ns, others without.
-RECORDS_XML = """<?xml version="1.0"?>
-<records>
-<record attribute1="one"><field1>1</field1><field2>a</field2>
-  <nls><ns2><nf11>p</nf11><nf12>q</nf12></ns2><ns2><nf13>r</nf13></ns2></nls>
-  <ns><nf1>s</nf1><nf2>t</nf2><nf3>u</nf3></ns></record>
-<record attribute1="two"><field1>2</field1><field2>b</field2></record>
-<record><field1>3</field1><nls><ns2><nf11 xsi:nil="true"/><nf12>v</nf12></ns2></nls></record>
-<record attribute1=""><field1/><field2>&amp;</field2></record>
-</records>
+# Records made up for the test, one feature each: missing parts, escapes, empty list entries, nil.
+RECORDS_XML = """<batch>
+<record attribute1="north"><ns><nf2>rail</nf2></ns></record>
+<record attribute1="south"><field2>7 &lt; 9</field2><nls/><field1>41</field1></record>
+<record attribute1=""><nls><ns2><nf13>c</nf13></ns2><ns2><nf12>e</nf12><nf11>d</nf11></ns2><ns2><nf11/></ns2></nls></record>
+<record><nls><ns2><nf11 xsi:nil="true"/><nf13>f</nf13></ns2></nls><field1>-5</field1></record>
+</batch>
 """
 
 
@@ -32,12 +29,12 @@ def test_scan_xml_file_and_flatten(spark, scratch):
         f.write(RECORDS_XML)
     df = files.scan_xml(spark, os.path.join(scratch, "r.xml"), "record", RECORD_XML_SCHEMA)
     flat = nz.flatten(df.drop("_corrupt_record"))
-    got = sorted(rows_of(flat.select("_attribute1", "field1", "field2", "nls_ns2_nf11", "nls_ns2_nf12",
-                                     "nls_ns2_nf13", "ns_nf1")), key=str)
-    assert got == sorted([
-        ("one", 1, "a", "p", "q", None, "s"), ("one", 1, "a", None, None, "r", "s"),
-        ("two", 2, "b", None, None, None, None), (None, 3, None, None, "v", None, None),
-        ("", None, "&", None, None, None, None)], key=str)
+    got = rows_of(flat.select("_attribute1", "field1", "field2", "nls_ns2_nf11", "nls_ns2_nf12", "nls_ns2_nf13", "ns_nf2"))
+    assert sorted(got, key=str) == sorted([
+        ("north", None, None, None, None, None, "rail"),
+        ("south", 41, "7 < 9", None, None, None, None),
+        ("", None, None, None, None, "c", None), ("", None, None, "d", "e", None, None), ("", None, None, "", None, None, None),
+        (None, -5, None, None, None, "f", None)], key=str)
 
 
 def test_scan_json_keeps_malformed_aside(spark, scratch):
@@ -103,14 +100,12 @@ def test_repartition_by_rows_operator(spark):
 def test_scan_manifest_reads_exactly_the_named_files(spark, scratch):
     from lakeside.operators import ledger as lg
 
-    for i in range(3):
-        spark.createDataFrame([(i, f"r{i}")], "k long, v string").coalesce(1).write.parquet(f"{scratch}/data/f{i}")
-    files = sorted(f for f in spark.read.parquet(f"{scratch}/data/*").inputFiles())
-    manifest = spark.createDataFrame([(files[0],), (files[2],), (files[2],)], "path string")
-    by_name = lg.scan_manifest(spark, manifest, "path", "parquet", "k long, v string")
-    assert sorted(rows_of(by_name)) == [(0, "r0"), (2, "r2")]
-    by_join = lg.scan_manifest(spark, manifest, "path", "parquet", "k long, v string",
-                               dataset=f"{scratch}/data/*", max_listed=1)
-    assert sorted(rows_of(by_join)) == [(0, "r0"), (2, "r2")]
-    empty = lg.scan_manifest(spark, manifest.limit(0), "path", "parquet", "k long, v string")
-    assert empty.count() == 0
+    # keys made up for the test, with signs that are special in paths
+    keys = ["a b.csv", "x*.csv", "x1.csv", "50%=y,ü&.csv"]
+    rows = spark.createDataFrame([(i, "b", k) for i, k in enumerate(keys)], "n long, bucket string, object_key string")
+    rows.write.partitionBy("bucket", "object_key").parquet(f"{scratch}/data")
+    entries = spark.createDataFrame([("b", "a b.csv"), ("b", "x*.csv"), ("b", "x*.csv"), ("b", keys[3]), ("b", "none")],
+                                    "bucket string, object_key string")
+    got = lg.scan_manifest(spark, f"{scratch}/data", entries, ("bucket", "object_key"), rows.schema)
+    assert sorted(r.n for r in got.collect()) == [0, 1, 3]
+    assert lg.scan_manifest(spark, f"{scratch}/data", entries.limit(0), ("bucket", "object_key"), rows.schema).count() == 0

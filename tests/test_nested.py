@@ -68,7 +68,7 @@ def test_flatten_small_cases(spark):
         [(1, {"a": 1, "b": {"c": "x"}}, [1, 2], [10, 20]), (2, None, [], None)],
         "id int, s struct<a: int, b: struct<c: string>>, l1 array<int>, l2 array<int>")
     flat = nz.flatten(df)
-    assert flat.columns == ["id", "l1", "l2", "s_a", "s_b_c"]
+    assert flat.columns == ["id", "s_a", "s_b_c", "l1", "l2"]
     got = sorted(rows_of(flat), key=str)
     assert len([r for r in got if r[0] == 1]) == 4
     assert (2, None, None, None, None) in got
