@@ -95,8 +95,7 @@ def bulk_insert(spark: SparkSession, rows: DataFrame, table: str, root: str,
     ordered.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
     root = _qualified(spark, path)
     _MADE_HERE.add(root)
-    _LOCATIONS[table] = {part: _part_folder(root, partition_by, part)
-                         for part in _written_partitions(spark, path, partition_by)}
+    _LOCATIONS[table] = _written_partitions(spark, path, partition_by)
     sync_catalog(spark, table, path, ordered.schema, partition_by)
     return spark.table(table)
 
@@ -135,51 +134,46 @@ def _rewrite_partitions(spark: SparkSession, table: str, root: str, partition_by
     written = _written_partitions(spark, path, partition_by)
     existing = {tuple(r[c] for c in partition_by) for r in _partitions(spark, table, partition_by)}
     touched_text = {tuple(str(r[c]) for c in partition_by) for r in touched}
-    for part in sorted(touched_text | written):
+    replaced = []
+    for part in sorted(touched_text | set(written)):
         row = dict(zip(partition_by, part))
         spec = _spec_sql(row, partition_by, schema)
-        loc = _part_folder(root, partition_by, part)
+        loc = written.get(part, "").replace("'", "\\'")
         old = known.get(part)
         if part in written and part in existing:
             spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{loc}'")
-            known[part] = loc
-            _remove_folder(spark, old)
+            known[part] = written[part]
+            replaced.append(old)
         elif part in written:
             spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{loc}'")
-            known[part] = loc
+            known[part] = written[part]
         elif part in existing:
             spark.sql(f"ALTER TABLE {table} DROP PARTITION ({spec})")
             known.pop(part, None)
-            _remove_folder(spark, old)
+            replaced.append(old)
+    # only now, so that a stop halfway leaves every folder that the catalog may still name
+    for old in replaced:
+        _remove_folder(spark, old)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
-def _part_folder(root: str, partition_by: Sequence[str], part: tuple) -> str:
-    return root.rstrip("/") + "/" + "/".join(f"{c}={quote_part(v)}" for c, v in zip(partition_by, part))
-
-
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
 
 
-def quote_part(value: str) -> str:
-    """Escape a partition value the way partitioned writes name their folders."""
-    return "".join(ch if ch.isalnum() or ch in "-_.~ " else f"%{ord(ch):02X}" for ch in value)
-
-
-def _written_partitions(spark: SparkSession, path: str, partition_by: Sequence[str]) -> set:
-    """Partition values present under a freshly written folder, from a listing of its
-    partition folders (metadata only, no file is read)."""
+def _written_partitions(spark: SparkSession, path: str, partition_by: Sequence[str]) -> dict[tuple, str]:
+    """Partition values present under a freshly written folder and the folder of each, from a
+    listing (metadata only, no file is read)."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(path + "/" + "/".join(f"{c}=*" for c in partition_by))
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = set()
+    found = {}
     for status in fs.globStatus(pattern) or []:
-        parts = status.getPath().toString().rstrip("/").split("/")[-len(partition_by):]
-        found.add(tuple(unquote(seg.split("=", 1)[1]) for seg in parts))
+        folder = status.getPath().toString().rstrip("/")
+        found[tuple(unquote(seg.split("=", 1)[1]) for seg in folder.split("/")[-len(partition_by):])] = folder
     return found
 
 
@@ -258,6 +252,24 @@ def hard_delete(spark: SparkSession, table: str, root: str, partition_by: Sequen
     return _rewrite_partitions(spark, table, root, partition_by, touched, kept)
 
 
+def current_rows(log: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that a table holds once every change in ``log`` has been applied: per key, the
+    change that is last by ``order``."""
+    values = [c for c in log.columns if c not in key]
+    last = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_w"))
+    return last.select(*key, *[F.col("_w")[c].alias(c) for c in values])
+
+
+def version_diff(old: DataFrame, new: DataFrame, key: str, values: Sequence[str], flag: str = "deleted") -> DataFrame:
+    """What turns the visible rows of ``old`` into those of ``new``: ``key``, ``change`` (insert,
+    update or delete) and the new values, or the old ones of a deleted row."""
+    sides = [df.where(~F.col(flag)).select(key, F.struct(*values).alias(name)) for df, name in ((old, "_old"), (new, "_new"))]
+    both = sides[0].join(sides[1], key, "full")
+    change = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").otherwise("update")
+    return (both.where(~F.col("_old").eqNullSafe(F.col("_new"))).withColumn("_row", F.coalesce("_new", "_old"))
+            .select(key, change.alias("change"), *[F.col("_row")[c].alias(c) for c in values]))
+
+
 def commit_audit(table_rows: DataFrame, stamp: str = "commit_time", flag: str = "deleted") -> DataFrame:
     """Current rows per commit stamp and delete flag."""
     return table_rows.groupBy(stamp, flag).agg(F.count(F.lit(1)).alias("row_count"))

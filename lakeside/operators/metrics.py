@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 SERIES = ["cluster_id", "metric"]
 
@@ -60,6 +61,27 @@ def idle_entities(entities: DataFrame, metrics: DataFrame, as_of: dt.datetime, i
         "cluster_id", "cluster_name", "created_at", "termination_protected")
 
 
+def first_idle(entities: DataFrame, metrics: DataFrame, as_of: dt.datetime, metric: str = "AppsRunning",
+               slots: int = 3, step_seconds: int = 300, max_age_days: int = 31) -> DataFrame:
+    """``idle_at`` and ``saved_seconds`` of each unprotected cluster that was once idle for ``slots``
+    slots in a row, at most ``max_age_days`` after its creation.
+
+    A slot is idle if it has values and all are zero.  A cluster without an end runs until ``as_of``."""
+    end = F.coalesce("ended_at", F.timestamp_seconds(F.lit(int(as_of.timestamp()))))
+    running = entities.where(~F.coalesce("termination_protected", F.lit(False))).select("cluster_id", "created_at", end.alias("end"))
+    points = metrics.where(F.col("metric") == metric).groupBy("cluster_id", "ts").agg(F.max(F.abs("value")).alias("most"))
+    age = F.unix_micros("ts") - F.unix_micros("created_at")
+    idle = points.where("most = 0").join(running, "cluster_id").where(
+        (age > 0) & (age <= max_age_days * 86_400_000_000) & (F.col("ts") <= F.col("end")))
+    before = F.lag("ts", slots - 1).over(Window.partitionBy("cluster_id").orderBy("ts"))
+    apart = F.unix_micros("ts") - F.unix_micros(before)
+    # slots lie on whole steps, so this many in so short a time have no gap
+    whole = idle.withColumn("apart", apart).where(F.col("apart") == (slots - 1) * step_seconds * 1_000_000)
+    first = whole.groupBy("cluster_id", "end").agg(F.min("ts").alias("idle_at"))
+    saved = F.floor((F.unix_micros("end") - F.unix_micros("idle_at")) / 1_000_000).cast("long")
+    return first.select("cluster_id", "idle_at", saved.alias("saved_seconds"))
+
+
 # Scaling rules: metric, comparison, limit, rule name, adjustment in instances.
 SCALING_RULES = [
     ("HDFSUtilization", ">", 80.0, "storage_high", 1),
@@ -78,25 +100,6 @@ def window_averages(metrics: DataFrame, seconds: int = 300) -> DataFrame:
     return agg.select(*SERIES, F.col("w.start").alias("window_start"), "avg_value")
 
 
-def window_averages_stream(metrics: DataFrame, seconds: int = 300, late: str | None = "1 day") -> DataFrame:
-    """The same averages as one streaming aggregation: each window keeps its distinct
-    (ts, received_at, value) points in state and reduces them to one value per slot,
-    so no second stateful operator is needed (a five-minute window holds one slot per
-    series, plus any repeats).  With ``late`` set, windows older than the watermark
-    (newest slot time minus ``late``) leave the state store; points later than that are
-    dropped."""
-    if late:
-        metrics = metrics.withWatermark("ts", late)
-    pts = metrics.where(F.col("value").isNotNull())
-    agg = pts.groupBy(*SERIES, F.window("ts", f"{seconds} seconds").alias("w")).agg(
-        F.collect_set(F.struct("ts", "received_at", "value")).alias("_pts"))
-    ordered = F.array_sort("_pts")
-    firsts = F.filter(ordered, lambda x, i: F.when(i == 0, F.lit(True)).otherwise(ordered[i - 1]["ts"] != x["ts"]))
-    total = F.aggregate(firsts, F.lit(0.0), lambda acc, x: acc + x["value"])
-    return agg.select(*SERIES, F.col("w.start").alias("window_start"),
-                      (total / F.size(firsts)).alias("avg_value"))
-
-
 def _rules_frame(spark: SparkSession, rules) -> DataFrame:
     return spark.createDataFrame(rules, "metric string, comparison string, threshold double, rule string, adjustment int")
 

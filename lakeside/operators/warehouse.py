@@ -16,6 +16,8 @@ from lakeside.functions.clean import norm_label
 # Text that stands for SQL NULL in delimited files, so that an empty string survives a
 # round trip as '' (the same marker many database bulk loaders use).
 NULL_TEXT = "\\N"
+# Timestamps in delimited files, to the microsecond.
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def query_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def export_csv(df: DataFrame, path: str, files: int | None = None, header: bool
     (out.write.mode(mode)
      .option("header", header).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", NULL_TEXT).option("timeZone", "UTC")
+     .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS)
      .csv(path))
 
 
@@ -88,18 +90,19 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("header", True).option("inferSchema", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", NULL_TEXT).option("timeZone", "UTC")
+            .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS)
             .csv(path))
 
 
-def load_delimited(spark: SparkSession, table: str, path: str, sep: str = ",") -> None:
+def load_delimited(spark: SparkSession, table: str, path: str, sep: str = ",", replace: bool = False) -> None:
     """Append headerless delimited files to an existing typed table, matching columns by
-    position.  A value that does not fit its column's type fails the load."""
+    position; with ``replace`` they take the place of its rows.  A value that does not fit its
+    column's type fails the load."""
     schema = spark.table(table).schema
     df = (spark.read.schema(schema).option("mode", "FAILFAST").option("sep", sep)
           .option("quote", '"').option("escape", '"').option("multiLine", True)
-          .option("nullValue", NULL_TEXT).option("timeZone", "UTC").csv(path))
-    df.write.insertInto(table)
+          .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS).csv(path))
+    df.write.insertInto(table, overwrite=replace)
 
 
 def create_table_at(spark: SparkSession, table: str, path: str, schema: StructType,

@@ -192,3 +192,23 @@ def drop_metadata_columns(rows: DataFrame, prefix: str = "_meta_") -> DataFrame:
     """Drop every column whose name starts with ``prefix`` (metadata a table format adds
     to each row) before the rows are re-applied as changes."""
     return drop_prefixed(rows, prefix)
+
+
+KEYED_TABLE_VERSION_DIFF_SQL = f"""
+WITH v AS (SELECT n, id, unnest(w) FROM (
+  SELECT n, id, arg_max({{'sk': sk, 'txt': txt, 'year': year, 'month': month, 'deleted': {_DUCK_DELETED}}}, (sk, commit_no, change_id)) AS w
+  FROM record_changes, (VALUES (1), (3)) t(n) WHERE commit_no <= n GROUP BY n, id)),
+o AS (SELECT * FROM v WHERE n = 1 AND NOT deleted), w AS (SELECT * FROM v WHERE n = 3 AND NOT deleted)
+SELECT coalesce(w.id, o.id) AS id, CASE WHEN o.id IS NULL THEN 'insert' WHEN w.id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       CASE WHEN w.id IS NULL THEN o.sk ELSE w.sk END AS sk, CASE WHEN w.id IS NULL THEN o.txt ELSE w.txt END AS txt,
+       CASE WHEN w.id IS NULL THEN o.year ELSE w.year END AS year, CASE WHEN w.id IS NULL THEN o.month ELSE w.month END AS month
+FROM o FULL JOIN w USING (id)
+WHERE o.id IS NULL OR w.id IS NULL OR (o.sk, o.txt, o.year, o.month) IS DISTINCT FROM (w.sk, w.txt, w.year, w.month)
+"""
+
+
+def keyed_table_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net changes between the keyed table after commit 1 and after commit 3."""
+    log = changes(spark, tables_dir)
+    old, new = (kt.current_rows(log.where(F.col("commit_no") <= n), KEY, [ORDER_BY, "commit_no", TIEBREAK]) for n in (1, 3))
+    return kt.version_diff(old, new, "id", ["sk", "txt", "year", "month"])

@@ -198,14 +198,14 @@ def late_order_files(spark: SparkSession, tables_dir: str, days: int = 7) -> Dat
     """Files whose first load came more than ``days`` after the newest order date they hold.
 
     Dates parse from 'YYYY-MM-DD' or 'DD/MM/YYYY'; other text is ignored.  The comparison
-    is done in epoch seconds, so it does not depend on the session time zone."""
+    is done in epoch microseconds, so it does not depend on the session time zone."""
     ol = rel.distinct_rows(order_lines(spark, tables_dir), ["src_bucket", "src_key", "order_date", "loaded_at"], WIDE)
     per_file = ol.groupBy("src_bucket", "src_key").agg(
         F.max(parse_order_date("order_date")).alias("latest_order_date"),
         F.min("loaded_at").alias("first_loaded"),
         F.count(F.lit(1)).alias("line_count"))
-    limit = (F.unix_date("latest_order_date").cast("long") + F.lit(days)) * F.lit(86400)
-    return (per_file.where(F.unix_seconds("first_loaded") > limit)
+    limit = (F.unix_date("latest_order_date").cast("long") + F.lit(days)) * F.lit(86_400_000_000)
+    return (per_file.where(F.unix_micros("first_loaded") > limit)
             .select("src_bucket", "src_key", "latest_order_date", "first_loaded", "line_count"))
 
 

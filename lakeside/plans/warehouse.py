@@ -3,6 +3,7 @@ crosstab, and format round trips (CSV with and without header, external tables).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,8 @@ def order_segment_etl(spark: SparkSession, tables_dir: str, workdir: str | None
     Returns the result table's rows.  ``workdir`` holds every table; running the job
     again on the same folder gives the same tables."""
     workdir = workdir or run_dir(spark, "order_segment_etl")
-    tag = workdir.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    # the tables of a work folder are named by its whole path
+    tag = hashlib.sha256(workdir.rstrip("/").encode()).hexdigest()[:16]
     lines_table, summary_table, result_table = (f"sales_order_{tag}", f"ship_mode_summary_{tag}",
                                                 f"segment_counts_{tag}")
 
@@ -103,9 +105,7 @@ def order_segment_etl(spark: SparkSession, tables_dir: str, workdir: str | None
     if not spark.catalog.tableExists(result_table):
         spark.sql(f"CREATE TABLE {result_table} (segment string, line_count bigint) USING parquet "
                   f"LOCATION '{workdir}/segment_counts'")
-    staged = (spark.read.schema("segment string, line_count bigint").option("mode", "FAILFAST")
-              .option("quote", '"').option("escape", '"').option("nullValue", wh.NULL_TEXT).csv(export))
-    staged.write.mode("overwrite").insertInto(result_table, overwrite=True)
+    wh.load_delimited(spark, result_table, export, replace=True)
     return spark.table(result_table)
 
 

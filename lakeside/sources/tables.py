@@ -24,6 +24,12 @@ ORDER_LINE_COLUMNS = [
 ]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at ``path``; a storage error is raised, not hidden."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -31,7 +37,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Read a table as a file stream with the schema of its current files.
 
     A table stored as a folder is streamed as that folder (new files become new

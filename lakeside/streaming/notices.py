@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeside.operators import ledger as lg
+from lakeside.sources.tables import path_exists
 from lakeside.streaming.sinks import run_until_done
 
 DAY = "event_day"
@@ -32,10 +33,11 @@ class NoticeRegister:
         self.checkpoint = checkpoint
 
     def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.ledger)
-        except Exception:
+        if not path_exists(self.spark, self.ledger):
             return None
+        # event days stay text: a notice may carry any text as its time
+        columns = ", ".join(f"{c} string" for c in [*lg.LEDGER_COLUMNS, "chunk", DAY])
+        return self.spark.read.schema(columns).parquet(self.ledger)
 
     def entries(self) -> DataFrame:
         stored = self._stored()

@@ -2,16 +2,15 @@
 
 A record is identified by (shard, sequence number, sub-sequence).  Sequence numbers are
 decimal text up to 47 digits - wider than any integer type - so they are compared as
-zero-padded text, which orders them numerically.  Within a shard, records arrive in
-sequence order, so a shard's position is the greatest (sequence, sub-sequence) written.
-
-The ingest job writes each micro-batch's lines, then the batch's per-shard positions,
-into folders named by batch id and a hash of the batch's record keys:
-
-* a replay of an unfinished batch (same records) overwrites its own folders;
-* a batch whose positions were already saved filters to nothing and is skipped;
-* a restart without Spark's checkpoint re-reads the source, but every record at or
-  below a saved position is dropped, so nothing is written twice.
+zero-padded text, which orders them numerically.  A shard's position is the greatest
+(sequence, sub-sequence) seen.
+
+The ingest job writes each micro-batch's lines, then the keys of its records, then the
+shards' positions.  Records may arrive in any order, so a record is known by its key, not by
+its position: a batch leaves out every record whose key was written before.  Lines count
+once the keys of their batch are written, so a batch that was stopped halfway leaves
+nothing behind that readers see, whether it is replayed or its records come again in another
+batch.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from lakeside.functions.payload import split_lines
 from lakeside.streaming.sinks import run_until_done
 
 KEY = ["shard_id", "seq_no", "sub_seq"]
+KEY_SCHEMA = "shard_id string, seq_no string, sub_seq bigint"
 SEQ_WIDTH = 64
 EXPIRY_SECONDS = 630000
 OFFSET_SCHEMA = "lease_key string, batch_id bigint, checkpoint string, checkpoint_sub_seq bigint, expiry bigint"
@@ -77,22 +77,20 @@ def saved_positions(ledger: DataFrame, as_of_epoch: int | None = None, by: str =
 
 def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records strictly after their shard's saved position; all records of a shard with
-    no saved position.  The positions table has one row per shard and is broadcast."""
-    j = records.join(F.broadcast(positions), "shard_id", "left")
+    no saved position.  Spark broadcasts the positions, one row per shard, if they are small."""
+    j = records.join(positions, "shard_id", "left")
     return j.where(F.col("_pos").isNull() | (position() > F.col("_pos"))).drop("_pos")
 
 
 # ---------------------------------------------------------------- recoverable ingest
 
 class ShardIngest:
-    """Ingest a stream of shard records as text lines into Parquet with a position
-    ledger (see module docstring).
+    """Ingest a stream of shard records as text lines into Parquet (see module docstring).
 
-    ``out`` holds ``chunk=<batch>-<hash>`` folders of lines; ``ledger`` holds the
-    per-shard positions written after each chunk (an audit trail, never re-read), and
-    ``ledger/positions/v=<n>`` holds numbered snapshots of the latest position of every
-    shard.  A batch reads only the newest snapshot (one row per shard), so the cost per
-    batch does not grow with the number of batches already ingested."""
+    ``out`` holds ``chunk=<batch>-<hash>`` folders of lines.  ``ledger`` holds the keys of the
+    ingested records by UTC day of arrival, so that a batch reads only the days that it has
+    records of; every copy of a record carries the same arrival time.  It also holds the
+    positions after each batch, and in ``positions/v=<n>`` those of all shards so far."""
 
     def __init__(self, spark: SparkSession, out: str, ledger: str, checkpoint: str):
         self.spark = spark
@@ -113,20 +111,37 @@ class ShardIngest:
         v = versions[-1]
         return v, self.spark.read.parquet(f"{self.ledger}/positions/v={v:012d}")
 
+    def _complete(self) -> list[str]:
+        """The chunks whose keys are written in full."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.ledger}/records/chunk=*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [st.getPath().getParent().getName().split("=", 1)[1] for st in (fs.globStatus(pattern) or [])]
+
+    def _ingested(self, days: list[str]) -> DataFrame:
+        """Keys of the ingested records that arrived on ``days``."""
+        schema, chunks = f"{KEY_SCHEMA}, chunk string, day string", self._complete()
+        if not chunks:
+            return self.spark.createDataFrame([], schema)
+        keys = self.spark.read.schema(schema).parquet(f"{self.ledger}/records")
+        return keys.where(F.col("chunk").isin(chunks) & F.col("day").isin(days))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch: new records' lines, then their per-shard positions."""
-        version, snap = self._latest()
-        pos = None if snap is None else snap.select("shard_id", F.struct("s", "u").alias("_pos"))
-        recs = after_positions(batch, pos) if pos is not None else batch
-        recs = recs.dropDuplicates(KEY).persist()
+        """Write one micro-batch: new records' lines, then their keys and positions."""
+        day = F.date_format(F.timestamp_seconds(F.floor(F.unix_seconds("arrival_ts") / 86400) * 86400 + 43200), "yyyy-MM-dd")
+        recs = batch.withColumn("day", day).persist()
         try:
-            summary = recs.agg(F.count(F.lit(1)).alias("n"),
-                               F.sum(F.xxhash64(*KEY) % F.lit(1 << 40)).alias("h")).first()
+            days = [r[0] for r in recs.select("day").distinct().collect()]
+            known = self._ingested(days).select(*KEY)
+            new = recs.join(known, KEY, "left_anti").dropDuplicates(KEY)
+            summary = new.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*KEY) % F.lit(1 << 40)).alias("h")).first()
             if not summary.n:
                 return
             chunk = f"{batch_id}-{(summary.h or 0) & 0xFFFFFFFFFF:010x}"
-            self.write_lines(recs, chunk)
+            self.write_lines(new, chunk)
+            version, snap = self._latest()
             offs = self.write_positions(recs, chunk, batch_id)
+            self.write_keys(new, chunk)
             self.write_snapshot(version, snap, offs)
         finally:
             recs.unpersist()
@@ -135,6 +150,11 @@ class ShardIngest:
         lines = split_lines(recs, "payload", tuple(KEY)).hint("rebalance")
         lines.write.mode("overwrite").parquet(f"{self.out}/chunk={chunk}")
 
+    def write_keys(self, recs: DataFrame, chunk: str) -> None:
+        """Record what was ingested; from here on the chunk's lines count."""
+        rows = recs.select(*KEY, "day").hint("rebalance", "day")
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{self.ledger}/records/chunk={chunk}")
+
     def write_positions(self, recs: DataFrame, chunk: str, batch_id: int) -> DataFrame:
         offs = recs.groupBy("shard_id").agg(F.max_by(F.col("seq_no"), position()).alias("checkpoint"),
                                             F.max(position()).alias("_p"))
@@ -159,8 +179,8 @@ class ShardIngest:
         run_until_done(records, self.process_batch, self.checkpoint, output_mode="append")
 
     def lines(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.out).drop("chunk")
-        except Exception:
-            return self.spark.createDataFrame([], "shard_id string, seq_no string, sub_seq bigint, line_no int, "
-                                                  "line string")
+        """The lines of all ingested records."""
+        schema, chunks = f"{KEY_SCHEMA}, line_no int, line string, chunk string", self._complete()
+        if not chunks:
+            return self.spark.createDataFrame([], schema).drop("chunk")
+        return self.spark.read.schema(schema).parquet(self.out).where(F.col("chunk").isin(chunks)).drop("chunk")

@@ -15,6 +15,7 @@ CASES = [
     (k.hard_delete_keys, k.HARD_DELETE_KEYS_SQL),
     (k.commit_audit, k.COMMIT_AUDIT_SQL),
     (k.sync_catalog_table, k.SYNC_CATALOG_TABLE_SQL),
+    (k.keyed_table_version_diff, k.KEYED_TABLE_VERSION_DIFF_SQL),
     (k.partition_path_text, k.PARTITION_PATH_TEXT_SQL),
 ]
 
@@ -72,3 +73,13 @@ def test_rules_on_small_rows(spark):
                    3: ("c", "t0", "2019", 2), 4: ("d-moved", "t1", "2021", 3), 5: ("e-new", "t1", "2019", 1)}
     parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {run.table}").collect()}
     assert "year=2020/month=1" not in parts and "year=2021/month=3" in parts
+
+
+def test_partition_values_with_special_signs_survive_an_upsert(spark):
+    run = k.KeyedTableRun(spark, "keyed_signs")
+    cols = "id long, sk long, txt string, deleted boolean, commit_no int, commit_time string, year string, month long"
+    values = ["R&D", "a,b", "with space", "größe", "50%", "it's"]
+    run.bulk_insert(spark.createDataFrame([(i, 1, "old", False, 0, "t0", v, 1) for i, v in enumerate(values)], cols))
+    changes = [(i, 2, "new", False, 1, "t1", v, 1, i) for i, v in enumerate(values)]
+    run.upsert(spark.createDataFrame(changes, cols + ", change_id long"))
+    assert sorted((r.id, r.txt, r.year) for r in run.rows().collect()) == [(i, "new", v) for i, v in enumerate(values)]

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from lakeside.functions.payload import split_lines
+from lakeside.operators import events as ev
 from lakeside.operators import metrics as mx
 from lakeside.plans import metrics as M
 from tests.compare import assert_same, rows_of
@@ -13,6 +14,7 @@ CASES = [
     (M.metric_points_deduplicated, M.METRIC_POINTS_DEDUPLICATED_SQL),
     (M.metric_gap_report, M.METRIC_GAP_REPORT_SQL),
     (M.idle_cluster_report, M.IDLE_CLUSTER_REPORT_SQL),
+    (M.idle_shutdown_backtest, M.IDLE_SHUTDOWN_BACKTEST_SQL),
     (M.autoscale_rule_breaches, M.AUTOSCALE_RULE_BREACHES_SQL),
 ]
 
@@ -60,22 +62,26 @@ def test_window_average_counts_repeated_slot_once(spark):
     assert [(r[0], r[2], r[3], r[4], r[5]) for r in got] == [("c", "HDFSUtilization", 90.0, "storage_high", 1)]
 
 
-def test_interruptions_stream_over_several_batches(spark, sf, scratch):
-    from lakeside.operators import events as ev
+def test_late_events_count_in_every_batch_order(spark, scratch):
+    import time
+
+    # events made up for the test: the second batch is three days older, the third repeats the first
+    event = '{{"id": "{0}", "detail-type": "Spot Interruption Warning", "time": "2025-01-{1}T00:01:00Z", "detail": {{"instance-id": "i"}}}}'
+    at = dt.datetime(2025, 1, 9)
+    schema = "shard_id string, seq_no string, sub_seq long, arrival_ts timestamp, partition_key string, payload binary"
+    for n, (name, day) in enumerate([("a", "08"), ("b", "05"), ("a", "08")]):
+        row = ("s", str(n), 0, at, "p", bytearray(event.format(name, day).encode()))
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{scratch}/src/part{n}")
+        time.sleep(0.05)
+    tags = "array<struct<key string, value string>>"
+    owners = spark.createDataFrame([("i", [("lake:cluster-id", "c")])], f"instance_id string, tags {tags}")
     from lakeside.streaming import sinks
-    from tests.test_streams import _land_in_arrival_order
 
-    schema = _land_in_arrival_order(spark, sf, f"{scratch}/src")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src/*")
-    instances = spark.read.parquet(f"{sf}/instances.parquet")
-    owned = ev.enrich_by_tag(ev.spot_warnings(ev.stream_lines(stream)), instances)
-    sinks.run_until_done(ev.interruption_counts_stream(owned), sinks.write_batch(f"{scratch}/out"),
-                         f"{scratch}/ckpt", output_mode="update")
-    log = sinks.read_batches(spark, f"{scratch}/out", "cluster_id string")
-    assert log.select("batch").distinct().count() > 1
-    got = sorted(rows_of(sinks.latest_per_key(log, ["cluster_id", "window_start"])
-                         .select("cluster_id", "window_start", "interruptions")), key=str)
-    assert got == sorted(rows_of(M.spot_interruptions_per_cluster_batch(spark, sf)), key=str)
+    sinks.run_until_done(ev.enrich_by_tag(ev.spot_warnings(ev.stream_lines(stream)), owners), sinks.write_batch(f"{scratch}/out"), f"{scratch}/ckpt")
+    stored = sinks.read_batches(spark, f"{scratch}/out", "event_id string")
+    got = sorted((r.window_start.day, r.interruptions) for r in ev.interruption_counts(stored).collect())
+    assert got == [(5, 1), (8, 1)]
 
 
 def _events(spark, sf):

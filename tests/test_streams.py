@@ -117,3 +117,31 @@ def test_notice_register_reads_only_batch_days_and_handles_missing_times(spark,
     assert got == sorted([("b", "k1", "2025-01-02T00:00:00Z", "PENDING"), ("b", "k2", None, "PENDING")], key=str)
     known = job._stored().where(F.col("event_day").isin(["2025-01-02"]))
     assert "PartitionFilters: [isnotnull(event_day" in known._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ingest_keeps_records_that_arrive_out_of_sequence(spark, scratch):
+    import datetime as dt
+
+    # records made up for the test: sequence 5 lands before 3, and 5 comes again
+    schema = "shard_id string, seq_no string, sub_seq long, arrival_ts timestamp, partition_key string, payload binary"
+    for n, seq in enumerate(["5", "3", "5"]):
+        row = ("s", seq, 0, dt.datetime(2025, 1, 9), "p", bytearray(f"line {seq}".encode()))
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{scratch}/src/part{n}")
+        time.sleep(0.05)
+    job = sh.ShardIngest(spark, f"{scratch}/lines", f"{scratch}/ledger", f"{scratch}/ckpt")
+    job.run(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src/*"))
+    assert sorted(r.line for r in job.lines().collect()) == ["line 3", "line 5"]
+    assert [r.checkpoint for r in job._latest()[1].collect()] == ["5"]
+
+
+def test_damaged_files_are_an_error_and_missing_ones_are_not(spark, scratch):
+    import os
+
+    from lakeside.streaming.sinks import read_batches
+
+    assert read_batches(spark, f"{scratch}/none", "a long").count() == 0
+    os.makedirs(f"{scratch}/bad/batch=0")
+    with open(f"{scratch}/bad/batch=0/part-0.parquet", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        read_batches(spark, f"{scratch}/bad", "a long").count()
