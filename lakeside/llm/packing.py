@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeside.llm.common import saved
+from lakeside.llm.shingles import slices
 from lakeside.llm.tokens import BatchEncoder
 
 #: The emptiest sequences that each other one is filled up from.
@@ -113,18 +114,16 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BatchEncoder(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             owner, out = [], []
-            for at in range(0, batch.num_rows, 1000):
-                texts = [t or "" for t in batch.column("text").slice(at, 1000).to_pylist()]
-                for i, ids in enumerate(encoder.encode(texts), at):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
-                    start = 0
-                    for piece, end in enumerate(ends):
-                        owner.append(i)
-                        out.append((piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
-                        start = end
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for i, ids in enumerate(encoder.encode(texts)):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                start = 0
+                for piece, end in enumerate(range(len(ids) % capacity or capacity, len(ids) + 1, capacity)):
+                    owner.append(i)
+                    out.append((piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+                    start = end
             columns = list(zip(*out)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row").take(pa.array(owner, pa.int64())), pa.array(columns[0], pa.int32()),

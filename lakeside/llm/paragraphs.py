@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeside.llm.common import saved, side
 from lakeside.llm.components import connected_components
 from lakeside.llm.linking import SHORT_LIST, long_list_links, short_list_pairs, verified
-from lakeside.llm.shingles import mix, nested, set_key, shingle_sets
+from lakeside.llm.shingles import mix, nested, set_key, shingle_sets, slices
 
 MIN_WORDS = 50
 BAND_ROWS = 4
@@ -60,7 +60,7 @@ def _paragraphs(docs: DataFrame, text: str, min_words: int, bands: int | None) -
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             lines = [(i, *line) for i, t in enumerate(batch.column("text")) for line in long_lines(t.as_py(), min_words)]
             sets = shingle_sets(pa.array([x[3] for x in lines], pa.string()))
             yield pa.RecordBatch.from_arrays([

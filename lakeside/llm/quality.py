@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeside.llm.shingles import word_hashes
+from lakeside.llm.shingles import slices, word_hashes
 
 #: Documents of each kind that the classifier is fitted on at most.
 SAMPLE = 10_000
@@ -117,7 +117,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int
 
 def _measured(docs: DataFrame, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = measures(batch.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float32()))], ["m"])
 
@@ -153,6 +153,7 @@ def quality_score(network: Network | None, text: Column) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         if network is None:
             return pa.array(np.full(len(texts), 0.5))
-        return pa.array(network.scores(measures(texts)).astype(float))
+        parts = [network.scores(measures(texts.slice(at, 1000))) for at in range(0, len(texts), 1000)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(text)

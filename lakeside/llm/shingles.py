@@ -120,6 +120,13 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
     return out
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, to bound what a worker holds for each."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def set_key(shingles: np.ndarray) -> int:
     """A signed 64-bit hash that names a set of shingles."""
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
@@ -139,7 +146,7 @@ def with_shingles(docs: DataFrame, text: str, width: int = 5, first: int | None
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), width)
             yield pa.RecordBatch.from_arrays([
                 batch.column("row"), pa.array([len(s) for s in sets], pa.int64()),
