@@ -161,7 +161,7 @@ def buyers_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 ORDERS_CSV_POSITIONAL_SQL = """
 SELECT CAST(order_id AS VARCHAR) AS order_id, CAST(line_no AS VARCHAR) AS line_no, CAST(site_id AS VARCHAR) AS site_id,
        order_date, ship_mode, sku, CAST(quantity AS VARCHAR) AS quantity, CAST(unit_price AS VARCHAR) AS unit_price,
-       src_bucket, src_key, strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS loaded_at, note
+       src_bucket, src_key, strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') AS loaded_at, note
 FROM order_lines
 """
 
