@@ -2,10 +2,9 @@
 
 Each polygon part is expanded to the grid cells its bounding box covers; each point
 falls in exactly one cell.  The join is an equi-join on the cell, followed by a
-bounding-box filter and the exact containment test, so no point is paired with every
-polygon.  The polygon side (cells, then geometry) is broadcast only after its row count
-is checked against a bound; beyond the bound Spark shuffles both sides on the cell and
-adaptive execution splits hot cells.
+bounding-box filter; only what passes meets the shapes and the exact containment test, so no
+point is paired with every polygon.  Cells and shapes are stored first, so that Spark broadcasts
+them by their true size; larger ones are shuffled, and adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeside.functions.geometry import polygon_contains, ring_bounds
+from lakeside.sources.files import stored
 
 RING_TYPE = "array<array<struct<x: double, y: double>>>"
 
@@ -36,46 +36,40 @@ def parse_geojson(regions: DataFrame, geometry: str = "geometry", keep: tuple[st
 
 
 def polygon_cells(parts: DataFrame, ids: tuple[str, ...], cell_size: float) -> DataFrame:
-    """Grid cells covered by each part's bounding box: ``ids``, ``part``, ``cx``, ``cy``."""
-    b = parts.select(*ids, "part", ring_bounds(F.try_element_at("rings", F.lit(1))).alias("b"))
+    """Grid cells covered by each part's bounding box: ``ids``, ``part``, ``bbox``, ``cx``, ``cy``."""
+    b = parts.select(*ids, "part", ring_bounds(F.try_element_at("rings", F.lit(1))).alias("bbox"))
     cs = F.lit(float(cell_size))
-    xs = F.sequence(F.floor(F.col("b.min_x") / cs), F.floor(F.col("b.max_x") / cs))
-    ys = F.sequence(F.floor(F.col("b.min_y") / cs), F.floor(F.col("b.max_y") / cs))
-    return (b.select(*ids, "part", F.explode(xs).alias("cx"), "b")
-            .select(*ids, "part", "cx", F.explode(ys).alias("cy")))
-
-
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
+    xs = F.sequence(F.floor(F.col("bbox.min_x") / cs), F.floor(F.col("bbox.max_x") / cs))
+    ys = F.sequence(F.floor(F.col("bbox.min_y") / cs), F.floor(F.col("bbox.max_y") / cs))
+    return (b.select(*ids, "part", "bbox", F.explode(xs).alias("cx"))
+            .select(*ids, "part", "bbox", "cx", F.explode(ys).alias("cy")))
 
 
 def grid_candidates(points: DataFrame, parts: DataFrame, region_cols: tuple[str, ...], x: str = "longitude",
-                    y: str = "latitude", cell_size: float = 1.0, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Candidate (point, part) pairs that share a grid cell, with the part's ``rings``
-    and bounding box ``bbox``; the exact test is left to the caller."""
+                    y: str = "latitude", cell_size: float = 1.0) -> DataFrame:
+    """Candidate (point, part) pairs that share a grid cell, with the part's bounding box
+    ``bbox``; further tests are left to the caller."""
     cs = float(cell_size)
     pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
            .withColumn("cx", F.floor(F.col(x) / cs)).withColumn("cy", F.floor(F.col(y) / cs)))
-    ids = tuple(region_cols)
-    cells = _maybe_broadcast(polygon_cells(parts, ids, cs), max_broadcast_rows)
-    shapes = _maybe_broadcast(parts.select(*ids, "part", "rings",
-                                           ring_bounds(F.try_element_at("rings", F.lit(1))).alias("bbox")), max_broadcast_rows)
-    cand = pts.join(cells, ["cx", "cy"]).drop("cx", "cy")
-    return cand.join(shapes, list(ids) + ["part"])
+    cells = stored(polygon_cells(parts, tuple(region_cols), cs), "polygon-cells")
+    return pts.join(cells, ["cx", "cy"]).drop("cx", "cy")
 
 
 def spatial_join(points: DataFrame, parts: DataFrame, region_cols: tuple[str, ...], x: str = "longitude",
-                 y: str = "latitude", cell_size: float = 1.0, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                 y: str = "latitude", cell_size: float = 1.0) -> DataFrame:
     """Pairs of points and polygon parts that contain them (planar, boundary outside).
 
     ``parts`` comes from :func:`parse_geojson` and carries ``region_cols``.  Points with a
     null coordinate never match.  Output: the point's columns, ``region_cols`` and
     ``part``."""
-    cand = grid_candidates(points, parts, region_cols, x, y, cell_size, max_broadcast_rows)
+    cand = grid_candidates(points, parts, region_cols, x, y, cell_size)
+    shapes = stored(parts.select(*region_cols, "part", "rings"), "polygon-shapes")
     px, py = F.col(x), F.col(y)
     in_box = ((px > F.col("bbox.min_x")) & (px < F.col("bbox.max_x"))
               & (py > F.col("bbox.min_y")) & (py < F.col("bbox.max_y")))
-    return cand.where(in_box & polygon_contains(F.col("rings"), px, py)).drop("rings", "bbox")
+    return (cand.where(in_box).drop("bbox").join(shapes, [*region_cols, "part"])
+            .where(polygon_contains(F.col("rings"), px, py)).drop("rings"))
 
 
 def points_per_polygon(pairs: DataFrame, name: str) -> DataFrame:

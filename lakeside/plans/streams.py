@@ -17,6 +17,7 @@ from lakeside.streaming.sinks import read_batches, run_until_done, write_batch
 
 ORIGIN = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 DAY = 86400
+SHARED_STREAMS = 4
 RESUME_UPTO_BATCH = 44
 RESUME_AS_OF = dt.datetime(2025, 2, 20, tzinfo=dt.timezone.utc)
 RECORD_COLUMNS = ["shard_id", "seq_no", "sub_seq", "arrival_ts", "partition_key", "payload"]
@@ -26,17 +27,17 @@ UNION_SHARDS_SQL = "SELECT * FROM shard_records"
 
 
 def shard_streams(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
-    """One stream per shard.  A table stored as ``shard_id=<id>`` folders gives each
-    stream its own folder, so every stream reads only its shard's files; otherwise
-    each stream filters the shared table on its shard id (pushed to the scan)."""
+    """The shards as several streams.  A table stored as ``shard_id=<id>`` folders gives each
+    shard a stream of its own folder.  In a shared table every stream has to scan all files, so the
+    shards are dealt over ``SHARED_STREAMS`` streams, however many there are."""
     path = table_path(tables_dir, "shard_records")
     folders = partition_folders(spark, path, "shard_id")
     if folders:
         schema = spark.read.parquet(path).drop("shard_id").schema
         return [spark.readStream.schema(schema).parquet(folder).withColumn("shard_id", F.lit(sid))
                 for sid, folder in sorted(folders.items())]
-    shard_ids = sorted(r[0] for r in load_table(spark, tables_dir, "shard_records").select("shard_id").distinct().collect())
-    return [stream_table(spark, tables_dir, "shard_records").where(F.col("shard_id") == s) for s in shard_ids]
+    group = F.crc32(F.coalesce("shard_id", F.lit(""))) % SHARED_STREAMS
+    return [stream_table(spark, tables_dir, "shard_records").where(group == g) for g in range(SHARED_STREAMS)]
 
 
 def union_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

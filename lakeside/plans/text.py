@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeside.operators import sentiment, words
+from lakeside.sources.files import stored
 from lakeside.sources.tables import load_table
 
 EXCLUDED_LETTERS = "arose"
@@ -55,7 +56,7 @@ SCORE_ALL_WORDS_SQL = f"WITH {WORDS_CTE} SELECT word, score FROM scores"
 
 def score_all_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every kept word scored by the summed probabilities of its letters."""
-    kept = kept_words(spark, tables_dir)
+    kept = stored(kept_words(spark, tables_dir), "kept-words")  # the texts are read once
     return words.score_words(kept, words.letter_counts(kept))
 
 

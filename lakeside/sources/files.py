@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeside.session import run_dir
+
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet dataset; filters and projections reach the scan."""
@@ -20,6 +22,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read again.
+
+    For an intermediate result that is used more than once: it is computed once, survives a lost
+    executor, and Spark knows its size when it plans a join."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def compact_to_orc(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
     """Rewrite ``df`` as ORC with ``files`` output files (``rebalance`` by size when not
     given).  A fixed small count suits small inputs only: one file is one writing task."""
