@@ -56,15 +56,16 @@ def refresh_summary(spark: SparkSession, table: str, path: str, summary: DataFra
 
 
 def export_csv(df: DataFrame, path: str, files: int | None = None, header: bool = False,
-               mode: str = "errorifexists") -> None:
+               mode: str = "errorifexists", folders: tuple[str, ...] = ()) -> None:
     """Write ``df`` as delimited text at ``path`` (a new folder unless ``mode`` says
     otherwise).
 
     ``files`` fixes the number of output files; use it only for small results, since one
-    file means one writing task.  Quotes are doubled (RFC 4180) and timestamps are ISO
-    text in UTC, so the files read the same in any session time zone."""
+    file means one writing task.  The values of the columns ``folders`` become folder names and
+    aren't written.  Quotes are doubled (RFC 4180) and timestamps are ISO text in UTC, so the
+    files read the same in any session time zone."""
     out = df.repartition(files) if files else df
-    (out.write.mode(mode)
+    (out.write.mode(mode).partitionBy(*folders)
      .option("header", header).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS)
@@ -79,7 +80,7 @@ def read_csv_positional(spark: SparkSession, path: str, names: list[str]) -> Dat
     return (spark.read.schema(schema)
             .option("header", False).option("multiLine", True).option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", NULL_TEXT)
+            .option("nullValue", NULL_TEXT).option("lineSep", "\n")
             .csv(path))
 
 
@@ -91,7 +92,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
             .option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS)
-            .csv(path))
+            .option("lineSep", "\n").csv(path))
 
 
 def load_delimited(spark: SparkSession, table: str, path: str, sep: str = ",", replace: bool = False) -> None:
@@ -101,7 +102,8 @@ def load_delimited(spark: SparkSession, table: str, path: str, sep: str = ",", r
     schema = spark.table(table).schema
     df = (spark.read.schema(schema).option("mode", "FAILFAST").option("sep", sep)
           .option("quote", '"').option("escape", '"').option("multiLine", True)
-          .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS).csv(path))
+          .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS)
+          .option("lineSep", "\n").csv(path))
     df.write.insertInto(table, overwrite=replace)
 
 

@@ -13,7 +13,7 @@ from lakeside.functions.clean import norm_label
 from lakeside.operators import relational as rel
 from lakeside.operators import warehouse as wh
 from lakeside.session import run_dir, unique_name
-from lakeside.sources.tables import ORDER_LINE_COLUMNS, load_table
+from lakeside.sources.tables import ORDER_LINE_COLUMNS, load_table, partition_folders
 
 # Free-text columns that take part in row identity only through a digest.
 WIDE = ("note",)
@@ -174,6 +174,26 @@ def orders_csv_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read_csv_positional(spark, path, ORDER_LINE_COLUMNS)
 
 
+DELIMITED_ORDERS_APPEND_SQL = "SELECT order_id, site_id, order_date, ship_mode FROM order_lines"
+
+
+def delimited_orders_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand order lines over as delimited files, a folder for each month (UTC) in which they were loaded,
+    and append folder after folder to a typed table; the table's rows.
+
+    A folder with a value that doesn't fit its column is refused as a whole.  Every run fills a
+    table of its own."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    lines = load_table(spark, tables_dir, "order_lines").select("order_id", "site_id", "order_date", "ship_mode")
+    exports, table = run_dir(spark, "order_exports"), unique_name("orders_appended")
+    wh.export_csv(load_table(spark, tables_dir, "order_lines").select(*lines.columns, F.date_format(day, "yyyy-MM").alias("month")),
+                  exports, folders=("month",))
+    wh.create_table_at(spark, table, run_dir(spark, table), lines.schema)
+    for _, folder in sorted(partition_folders(spark, exports, "month").items()):
+        wh.load_delimited(spark, table, folder)
+    return spark.table(table)
+
+
 SAVE_ORDERS_EXTERNAL_TABLE_SQL = "SELECT * FROM order_lines"
 
 

@@ -45,10 +45,12 @@ def scan_json(spark: SparkSession, path: str, schema: str, multi_line: bool = Fa
     return spark.read.schema(schema).option("multiLine", multi_line).json(path)
 
 
-def scan_xml(spark: SparkSession, path: str, row_tag: str, schema: str) -> DataFrame:
+def scan_xml(spark: SparkSession, path: str, row_tag: str, schema: str, keep_spaces: bool = False) -> DataFrame:
     """One row per ``row_tag`` element of XML files, nested elements as structs and
-    repeated ones as arrays, attributes as ``_name``.  Namespace prefixes are ignored."""
+    repeated ones as arrays, attributes as ``_name``.  Namespace prefixes are ignored, and so is
+    white space around values unless ``keep_spaces`` is set."""
     return (spark.read.schema(schema).option("rowTag", row_tag).option("ignoreNamespace", True)
+            .option("ignoreSurroundingSpaces", not keep_spaces)
             .option("columnNameOfCorruptRecord", "_corrupt_record").xml(path))
 
 

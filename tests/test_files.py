@@ -80,7 +80,8 @@ def test_load_delimited_appends_by_position(spark, scratch):
     spark.sql(f"DROP TABLE IF EXISTS {t}")
     spark.sql(f"CREATE TABLE {t} (id bigint, name string, price double) USING parquet "
               f"LOCATION '{scratch}/table'")
-    src = spark.createDataFrame([(1, "a,b", 1.5), (2, None, None), (3, "", 2.0)], "id long, name string, price double")
+    src = spark.createDataFrame([(1, "a,b", 1.5), (2, None, None), (3, "", 2.0), (4, " \r\n\"x\" ", 0.5), (5, "\r", 1.0)],
+                                "id long, name string, price double")
     wh.export_csv(src, f"{scratch}/csv")
     wh.load_delimited(spark, t, f"{scratch}/csv")
     wh.load_delimited(spark, t, f"{scratch}/csv")
@@ -89,6 +90,7 @@ def test_load_delimited_appends_by_position(spark, scratch):
     wh.export_csv(bad, f"{scratch}/bad")
     with pytest.raises(Exception):
         wh.load_delimited(spark, t, f"{scratch}/bad")
+    assert spark.table(t).count() == 10
 
 
 def test_repartition_by_rows_operator(spark):

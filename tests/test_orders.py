@@ -24,6 +24,7 @@ CASES = [
     (w.buyers_csv_inferred, w.BUYERS_CSV_INFERRED_SQL),
     (w.orders_csv_positional, w.ORDERS_CSV_POSITIONAL_SQL),
     (w.save_orders_external_table, w.SAVE_ORDERS_EXTERNAL_TABLE_SQL),
+    (w.delimited_orders_append, w.DELIMITED_ORDERS_APPEND_SQL),
 ]
 
 
