@@ -1,13 +1,13 @@
 """Keyed, partitioned Parquet tables with upserts and deletes (copy-on-write).
 
-A keyed table is a catalog table partitioned by its partition columns.  Every change
-rewrites only the partitions it touches, into a new folder, and then repoints those
-partitions in the catalog (``SET LOCATION``, ``ADD PARTITION``, ``DROP PARTITION``).
-Readers never see a half-written partition: until the catalog switch they read the old
-folder.  Untouched partitions are neither read nor rewritten.  Once a partition is
-repointed or dropped, its previous folder is deleted if this process wrote it, so the
-table's storage holds exactly its current partitions; this assumes one writer and no
-reader planning against the old folder at that moment.
+A keyed table is a view over its newest version, which is a catalog table partitioned by the
+partition columns.  Every change rewrites only the partitions it touches, into a new folder,
+registers a version that names the new folders and the untouched old ones, and then replaces the
+view.  Readers so see all of a change or nothing of it, and a job that stops halfway leaves the
+old version in place.  Untouched partitions are neither read nor rewritten.  After the switch, the
+folders that no version names are deleted if this process wrote them, so the table's storage
+holds exactly its current partitions; this assumes one writer and no reader planning against
+the old version at that moment.  Folders that an earlier process wrote stay on storage.
 
 Row rule for a change: per key, the row with the highest ordering value wins; on equal
 ordering an incoming change beats the stored row, and among one commit's own changes the
@@ -26,12 +26,9 @@ from pyspark.sql.types import StructType
 
 _INCOMING = "_incoming"
 
-# Folders this process wrote for keyed tables, and the folder each partition of a table
-# currently points to.  Only folders this process wrote are ever removed from storage:
-# a partition's superseded version once it is repointed, an emptied partition once it
-# is dropped.  Tables written by other processes keep their old folders.
+# Folders this process wrote for keyed tables.  Only these are ever removed from storage, once no
+# version of a table names them.
 _MADE_HERE: set[str] = set()
-_LOCATIONS: dict[str, dict[tuple, str]] = {}
 
 
 def _made_here(location: str) -> bool:
@@ -85,18 +82,44 @@ def sync_catalog(spark: SparkSession, table: str, path: str, schema: StructType,
     spark.catalog.recoverPartitions(table)
 
 
+def _register(spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str],
+              folders: dict[tuple, str]) -> None:
+    """Register a version of ``table`` that holds the partitions ``folders``, and switch the view to it.
+
+    The number of catalog statements doesn't depend on the number of partitions.  Readers see the
+    old version until the view is replaced, which is one step."""
+    version = f"{table}_v{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {version} ({cols}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'")
+    parts = []
+    for values, folder in sorted(folders.items()):
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        parts.append(f"PARTITION ({_spec_sql(dict(zip(partition_by, values)), partition_by, schema)}) LOCATION '{location}'")
+    if parts:
+        spark.sql(f"ALTER TABLE {version} ADD {' '.join(parts)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {version}")
+    for row in spark.sql(f"SHOW TABLES LIKE '{table}_v*'").collect():
+        if row.tableName not in (version, table):
+            spark.sql(f"DROP TABLE {row.tableName}")
+
+
+def partition_folders_of(spark: SparkSession, table: str, partition_by: Sequence[str]) -> dict[tuple, str]:
+    """The folder of each partition that ``table`` holds now, from the names of its files."""
+    jvm = spark.sparkContext._jvm
+    uris = {file.rsplit("/", 1)[0] for file in spark.table(table).inputFiles()}
+    return _by_values({jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(u)).toString() for u in uris}, partition_by)
+
+
 def bulk_insert(spark: SparkSession, rows: DataFrame, table: str, root: str,
                 partition_by: Sequence[str]) -> DataFrame:
     """First load: write ``rows`` into a new folder under ``root``, one sub-folder per
-    partition, and (re)register ``table`` over it, replacing any earlier table."""
+    partition, and let the view ``table`` read them in place of any earlier rows."""
     path = f"{root}/load-{uuid.uuid4().hex[:12]}"
     data_cols = [c for c in rows.columns if c not in partition_by]
     ordered = rows.select(*data_cols, *partition_by)
     ordered.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
-    root = _qualified(spark, path)
-    _MADE_HERE.add(root)
-    _LOCATIONS[table] = _written_partitions(spark, path, partition_by)
-    sync_catalog(spark, table, path, ordered.schema, partition_by)
+    _MADE_HERE.add(_qualified(spark, path))
+    _register(spark, table, path, ordered.schema, partition_by, _written_partitions(spark, path, partition_by))
     return spark.table(table)
 
 
@@ -119,42 +142,23 @@ def pick_winners(stored: DataFrame, incoming: DataFrame, key: Sequence[str], ord
 
 def _rewrite_partitions(spark: SparkSession, table: str, root: str, partition_by: Sequence[str],
                         touched: list, new_rows: DataFrame) -> DataFrame:
-    """Write ``new_rows`` (the full new content of the ``touched`` partitions) to a new
-    folder and repoint the catalog: set or add each written partition, drop touched
-    partitions that came out empty.  Only partition values reach the driver."""
+    """Write ``new_rows`` (the full new content of the ``touched`` partitions) to a new folder and
+    register a version of the table that names it for these partitions; those left without
+    rows are gone from it.  Only partition values and file names reach the driver."""
     schema = spark.table(table).schema
-    data_cols = [c for c in schema.names if c not in partition_by]
     path = f"{root}/commit-{uuid.uuid4().hex[:12]}"
     # rebalance on the partition columns: few files per partition, a hot partition still split
-    (new_rows.select(*data_cols, *partition_by).hint("rebalance", *partition_by)
+    (new_rows.select(*schema.names).hint("rebalance", *partition_by)
      .write.partitionBy(*partition_by).parquet(path))
-    root = _qualified(spark, path)
-    _MADE_HERE.add(root)
-    known = _LOCATIONS.setdefault(table, {})
-    written = _written_partitions(spark, path, partition_by)
-    existing = {tuple(r[c] for c in partition_by) for r in _partitions(spark, table, partition_by)}
-    touched_text = {tuple(str(r[c]) for c in partition_by) for r in touched}
-    replaced = []
-    for part in sorted(touched_text | set(written)):
-        row = dict(zip(partition_by, part))
-        spec = _spec_sql(row, partition_by, schema)
-        loc = written.get(part, "").replace("'", "\\'")
-        old = known.get(part)
-        if part in written and part in existing:
-            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{loc}'")
-            known[part] = written[part]
-            replaced.append(old)
-        elif part in written:
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{loc}'")
-            known[part] = written[part]
-        elif part in existing:
-            spark.sql(f"ALTER TABLE {table} DROP PARTITION ({spec})")
-            known.pop(part, None)
-            replaced.append(old)
-    # only now, so that a stop halfway leaves every folder that the catalog may still name
-    for old in replaced:
-        _remove_folder(spark, old)
-    spark.catalog.refreshTable(table)
+    _MADE_HERE.add(_qualified(spark, path))
+    before = partition_folders_of(spark, table, partition_by)
+    changed = {tuple(str(r[c]) for c in partition_by) for r in touched}
+    after = {part: folder for part, folder in before.items() if part not in changed}
+    after |= _written_partitions(spark, path, partition_by)
+    _register(spark, table, path, schema, partition_by, after)
+    # only now, so that a stop halfway leaves every folder that a version may still name
+    for folder in set(before.values()) - set(after.values()):
+        _remove_folder(spark, folder)
     return spark.table(table)
 
 
@@ -170,29 +174,19 @@ def _written_partitions(spark: SparkSession, path: str, partition_by: Sequence[s
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(path + "/" + "/".join(f"{c}=*" for c in partition_by))
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = {}
-    for status in fs.globStatus(pattern) or []:
-        folder = status.getPath().toString().rstrip("/")
-        found[tuple(unquote(seg.split("=", 1)[1]) for seg in folder.split("/")[-len(partition_by):])] = folder
-    return found
+    return _by_values({status.getPath().toString() for status in fs.globStatus(pattern) or []}, partition_by)
 
 
-def _partitions(spark: SparkSession, table: str, partition_by: Sequence[str]) -> list[dict]:
-    out = []
-    for r in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        kv = {k: unquote(v) for k, v in (p.split("=", 1) for p in r[0].split("/"))}
-        out.append({c: kv[c] for c in partition_by})
-    return out
+def _by_values(folders: set[str], partition_by: Sequence[str]) -> dict[tuple, str]:
+    """Partition folders by the values in their names."""
+    names = {f: f.rstrip("/").split("/")[-len(partition_by):] for f in folders}
+    return {tuple(unquote(n.split("=", 1)[1]) for n in parts): f.rstrip("/") for f, parts in names.items()}
 
 
 def _touched_filter(touched: list, partition_by: Sequence[str], schema: StructType):
-    cond = F.lit(False)
-    for r in touched:
-        c = F.lit(True)
-        for p in partition_by:
-            c = c & (F.col(p) == F.lit(r[p]).cast(schema[p].dataType))
-        cond = cond | c
-    return cond
+    """True for rows of the ``touched`` partitions; one look-up, which also prunes the others."""
+    values = [F.struct(*[F.lit(r[p]).cast(schema[p].dataType).alias(p) for p in partition_by]) for r in touched]
+    return F.struct(*partition_by).isin(values)
 
 
 def upsert(spark: SparkSession, table: str, changes: DataFrame, root: str, key: Sequence[str],

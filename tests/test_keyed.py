@@ -20,6 +20,12 @@ CASES = [
 ]
 
 
+def _parts(run):
+    """Partitions of the registered version behind the table."""
+    version, = [r.tableName for r in run.spark.sql(f"SHOW TABLES LIKE '{run.table}_v*'").collect()]
+    return {r[0] for r in run.spark.sql(f"SHOW PARTITIONS {version}").collect()}
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sql, sf)
@@ -28,13 +34,13 @@ def test_matches_sql(spark, sf, job, sql):
 def test_hard_delete_drops_emptied_partition(spark, sf):
     run = k.apply_change_log(spark, sf, name="keyed_hard_check")
     kt.hard_delete(spark, run.table, run.root, k.PARTITION_BY)
-    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {run.table}").collect()}
+    parts = _parts(run)
     assert "year=2019/month=1" not in parts
     assert parts
     import glob
     root = run.root.replace("file:", "")
     assert not glob.glob(f"{root}/*/year=2019/month=1")
-    # storage holds exactly the partitions the catalog lists, one folder each
+    # storage holds exactly the partitions that the table lists, one folder each
     folders = {"/".join(p.split("/")[-2:]) for p in glob.glob(f"{root}/*/year=*/month=*")}
     assert len(glob.glob(f"{root}/*/year=*/month=*")) == len(parts) and folders == parts
 
@@ -71,7 +77,7 @@ def test_rules_on_small_rows(spark):
     got = {r.id: (r.txt, r.commit_time, r.year, r.month) for r in run.rows().collect()}
     assert got == {1: ("a-newer", "t1", "2019", 1), 2: ("b-tied-2", "t1", "2019", 1),
                    3: ("c", "t0", "2019", 2), 4: ("d-moved", "t1", "2021", 3), 5: ("e-new", "t1", "2019", 1)}
-    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {run.table}").collect()}
+    parts = _parts(run)
     assert "year=2020/month=1" not in parts and "year=2021/month=3" in parts
 
 
@@ -83,3 +89,9 @@ def test_partition_values_with_special_signs_survive_an_upsert(spark):
     changes = [(i, 2, "new", False, 1, "t1", v, 1, i) for i, v in enumerate(values)]
     run.upsert(spark.createDataFrame(changes, cols + ", change_id long"))
     assert sorted((r.id, r.txt, r.year) for r in run.rows().collect()) == [(i, "new", v) for i, v in enumerate(values)]
+    # a commit that touches one partition leaves the folders of all others in place
+    before = kt.partition_folders_of(spark, run.table, k.PARTITION_BY)
+    run.upsert(spark.createDataFrame([(0, 3, "newer", False, 2, "t2", "R&D", 1, 9)], cols + ", change_id long"))
+    after = kt.partition_folders_of(spark, run.table, k.PARTITION_BY)
+    assert {p for p in before if before[p] != after[p]} == {("R&D", "1")} and len(after) == len(values)
+    assert sorted((r.id, r.txt) for r in run.rows().collect()) == [(0, "newer"), *[(i, "new") for i in range(1, 6)]]
