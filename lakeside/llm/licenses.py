@@ -19,6 +19,7 @@ SPELLINGS = {
     "fulfilment": "fulfillment", "initialise": "initialize", "judgement": "judgment", "labelling": "labeling",
     "licence": "license", "modelling": "modeling", "organisation": "organization", "organise": "organize",
     "programme": "program", "recognise": "recognize", "sublicence": "sublicense", "utilisation": "utilization",
+    "ß": "ss",  # as in upper case
 }
 
 
