@@ -1,7 +1,7 @@
 """Finding files that are nothing but a known licence.
 
 Texts are brought to a canonical form that ignores what may differ between copies of a licence:
-case, punctuation, white space, copyright lines and equivalent spellings.  A file is a licence
+case, punctuation, white space, copyright notices and equivalent spellings.  A file is a licence
 if the digest of its canonical form is the digest of a known one.
 """
 
@@ -23,9 +23,28 @@ SPELLINGS = {
 }
 
 
+_SIGN = r"(?:\bcopyright\b|©|\(c\))"
+_GAP = r"[^\p{L}\p{N}]"
+_YEAR = rf"{_SIGN}(?:[\s,:]*(?:{_SIGN}|by\b))*[\s,:]*(?:\d{{4}}\b|[\[<{{(]\s*(?:yyyy|year))"
+#: A holder without a year, which only counts at the start of a paragraph or after a title.
+_HOLDER = (rf"(?<=\A{_GAP}{{0,99}}|\n[^\p{{L}}\p{{N}}\n]{{0,99}}\n{_GAP}{{0,99}}|licen[cs]e(?: \(\w{{1,20}}\))?{_GAP}{{0,9}})"
+           rf"(?:copyright|©)(?:\s*{_SIGN})*(?:\s+by)?\s+"
+           r"(?!(?:holders?|owners?|notices?|licen[cs]es?|laws?|and|or|in|is|to|of|as)\b)\p{L}")
+_TERMS = r"\b(?:permission (?:is|to)|redistributions?\b|everyone is permitted|(?:licen[cs]ed|released) under|this (?:work|software|program|file|licen[cs]e)\b)"
+#: What follows in a notice: the holder, up to the end of the line or the first words of the terms.
+_REST = rf"[^\n]{{0,200}}?(?=\n|\z|{_TERMS})(?:\s*all rights reserved\b)?"
+#: Notices among the first words of a text, and those that are a paragraph of their own further on.
+HEAD_NOTICES = rf"\A((?:{_GAP}*+[\p{{L}}\p{{N}}]++){{0,30}}?)(?:{_GAP}*?(?:{_YEAR}|{_HOLDER}){_REST})+"
+OWN_NOTICES = rf"(?s)\n[^\p{{L}}\p{{N}}\n]*\n[^\p{{L}}\p{{N}}\n]*?{_YEAR}.{{0,200}}?(?=\n[^\p{{L}}\p{{N}}\n]*(?:\n|\z)|\z|{_TERMS})"
+
+
 def canonical(text: Column) -> Column:
-    """The words of a text in their kept spelling, with single spaces, without copyright lines."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|©|\(c\))[^\n]*$", " ")
+    """The words of a text in their kept spelling, with single spaces, without copyright notices.
+
+    A notice is the sign or the word with a year or a holder, before the terms begin or in a
+    paragraph of its own.  Terms that speak of copyright stay, wherever their lines break."""
+    plain = F.regexp_replace(F.lower(text), HEAD_NOTICES, "$1 ")
+    plain = F.regexp_replace(plain, OWN_NOTICES, "\n")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")
     for other, kept in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(kept))

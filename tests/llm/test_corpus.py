@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -108,6 +109,36 @@ def test_licences_match_as_whole_texts(spark):
     assert got == {0: "L1", 1: None, 2: None, 3: None, 4: "L3"}
 
 
+APACHE_4C = """Apache License
+Version 2.0, January 2004
+
+4. Redistribution. You may reproduce and distribute copies of the Work, provided that You meet the following conditions:
+
+(c) You must retain, in the Source form of any Derivative Works that You distribute, all copyright, patent, trademark, and attribution notices from the Source form of the Work; and
+
+Copyright [yyyy] [name of copyright owner]
+
+Licensed under the Apache License, Version 2.0"""
+BSD = """Redistribution and use in source and binary forms are permitted provided that the above copyright notice is retained.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+
+
+def test_line_breaks_do_not_change_what_is_a_licence(spark):
+    wrapped = lambda text, width: "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in text.split("\n\n"))
+    known = spark.createDataFrame([("Apache", APACHE_4C), ("BSD", BSD)], "license_id string, license_text string")
+    cases = [(wrapped(t, w), i) for i, t in (("Apache", APACHE_4C), ("BSD", BSD)) for w in range(12, 100, 3)]
+    # holders made up for the test
+    cases += [(f"{notice}{gap}{BSD}", "BSD") for gap in ("\n", "\n\n", " ") for notice in (
+        "Copyright (c) 2020, Some One", "Copyright 2019-2021 Some One\nCopyright (C) 2022 Others\nAll rights reserved.", "© Some One. All rights reserved.", "Copyright Some One")]
+    cases += [(APACHE_4C.replace("[yyyy] [name of copyright owner]", "2021 Some One"), "Apache"),
+              (APACHE_4C.replace("all copyright, patent, trademark", "all"), None), (BSD.replace("COPYRIGHT HOLDERS AND", ""), None),
+              (APACHE_4C.replace("(c) You must retain", "(c) You may drop"), None)]
+    files = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in licenses.match_licenses(spark, files, known).collect()}
+    assert [(cases[i][0], got[i]) for i in sorted(got) if got[i] != cases[i][1]] == []
+
+
 def test_token_ids_equal_those_of_the_tokenizer():
     rnd = random.Random(1)
     texts = ["", "it's he'll WE'VE 'sx", "<|endoftext|>'s a", " \n\n a\t b ", "日本 語12３ ½x", "a　b", "'"]
