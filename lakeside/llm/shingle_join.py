@@ -64,7 +64,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     links.  Null ids are passed over unless a component has no other.  Columns of ``docs``
     named like the two new ones are replaced.
     """
-    docs = docs.drop("n_shingles", "component_id")
+    found = _classified(spark, docs.drop("n_shingles", "component_id"), id_col, text, percent, width)
+    return found.select("row.*", F.col("n").alias("n_shingles"), F.coalesce("component_id", F.col("row").getField(id_col)).alias("component_id"))
+
+
+def _classified(spark: SparkSession, docs: DataFrame, id_col: str, text: str, percent: int = 80, width: int = 5) -> DataFrame:
+    """``row`` (the columns of ``docs`` but the text), ``n`` shingles, the smallest id of the component
+    and ``component``, which tells components apart even if ids repeat."""
     sampled = saved(spark, with_shingles(docs, text, width, SAMPLE), "shingle-samples")
     own_id = F.col("row").getField(id_col)
     classes = saved(spark, sampled.where("n > 0").groupBy("key").agg(
@@ -107,19 +113,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
     joined = saved(spark, connected_components(spark, links).withColumnRenamed("node", "key"), "components")
     smallest = joined.join(classes, "key").groupBy("component").agg(F.min("id").alias("linked_id"))
-    linked_ids = saved(spark, joined.join(smallest, "component").select("key", "linked_id"), "linked-sets")
+    linked_ids = saved(spark, joined.join(smallest, "component").select("key", "linked_id", "component"), "linked-sets")
     ids = classes.select("key", "id").join(side(linked_ids), "key", "left").select(
-        "key", F.coalesce("linked_id", "id").alias("component_id"))
-    found = sampled.select("row", "n", "key").join(ids, "key", "left")
-    return found.select("row.*", F.col("n").alias("n_shingles"), F.coalesce("component_id", own_id).alias("component_id"))
+        "key", F.coalesce("linked_id", "id").alias("component_id"), F.coalesce("component", "key").alias("component"))
+    return sampled.select("row", "n", "key").join(ids, "key", "left").drop("key")
 
 
 def keep_one(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest id.
 
-    Where rows share that id but not their text, the one with the smallest text hash stays."""
+    Where rows share that id but not their text, or have no id, the one with the smallest text hash
+    stays.  Rows that share both id and text stay together."""
     hashed = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"))
-    found = near_duplicates(spark, hashed, "_id", "_text").where("n_shingles > 0")
-    others = saved(spark, found.where(~F.col("_id").eqNullSafe(F.col("component_id"))).select("_id", "_hash").distinct(), "near-copies")
+    found = saved(spark, _classified(spark, hashed, "_id", "_text").where("n > 0").select("row.*", "component").distinct(), "classified")
+    place = F.struct(F.col("_id").isNull().alias("none"), "_id", "_hash")
+    first = saved(spark, found.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("rows")).where("rows > 1"), "kept-copies")
+    others = saved(spark, found.join(side(first), "component").where(~place.eqNullSafe(F.col("first"))).select("_id", "_hash"), "near-copies")
     ours = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
     return docs.join(side(others), ours, "left_anti")

@@ -98,6 +98,13 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(r.doc_id for r in shingle_join.keep_one(spark, docs).collect()) == [3, 4, 6, 9]
 
 
+def test_one_document_stays_where_ids_repeat_or_are_missing(spark):
+    text = lambda letter: " ".join(f"{letter}{i}" for i in range(50))
+    rows = [(i, text(letter) + end) for i, letter in ((3, "a"), (3, "b"), (None, "c"), (None, "d")) for end in ("", " x", " y")] + [(9, text("a") + " z")]
+    left = shingle_join.keep_one(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text[0], r.doc_id) for r in left) == [("a", 3), ("b", 3), ("c", None), ("d", None)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert shingle_join.near_duplicates(spark, docs).count() == 0
