@@ -16,9 +16,10 @@ from lakeside.sources.tables import load_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them if no labels are there to train it."""
     labels = load_table(spark, tables_dir, "labels").where(~jobs.held_out())
-    return docs.where(quality.quality_score(quality.train(docs, labels), F.col("text")) >= jobs.GOOD)
+    network = quality.train(docs, labels)
+    return docs if network is None else docs.where(quality.quality_score(network, F.col("text")) >= jobs.GOOD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -197,6 +197,12 @@ def test_quality_without_labels_or_texts(spark):
     assert [r.s for r in docs.select(quality.quality_score(None, F.col("text")).alias("s")).collect()] == [0.5] * 3
 
 
+def test_without_usable_labels_the_pipeline_keeps_all_documents(spark, tiny, monkeypatch):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "load_table", lambda *_: spark.createDataFrame([], "doc_id long, quality int"))
+    assert corpus_pipeline.keep_good(spark, docs, tiny).count() == docs.count() > 0
+
+
 def test_hilbert_curve_visits_neighbours():
     for dims, bits in ((2, 4), (3, 3)):
         cells = np.stack(np.meshgrid(*[np.arange(2**bits)] * dims), -1).reshape(-1, dims)
