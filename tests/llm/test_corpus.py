@@ -109,6 +109,18 @@ def test_licences_match_as_whole_texts(spark):
     assert got == {0: "L1", 1: None, 2: None, 3: None, 4: "L3"}
 
 
+def test_a_domain_on_two_lists_stays_blocked_until_both_end(spark):
+    day = lambda n: dt.datetime(2025, 1, n)
+    entries = spark.createDataFrame([
+        ("a.example", day(1), "spam", True), ("a.example", day(3), "adult", True), ("a.example", day(5), "adult", False), ("a.example", day(8), "spam", False),
+        ("b.example", day(1), "spam", True), ("b.example", day(1), "adult", True), ("b.example", day(4), None, False), ("b.example", day(4), "malware", True)],
+        "domain string, entry_time timestamp, category string, listed boolean")
+    cases = [("a", 2, "spam"), ("a", 4, "adult"), ("a", 6, "spam"), ("a", 8, None), ("b", 2, "spam"), ("b", 4, "malware"), ("b", 9, "malware")]
+    pages = spark.createDataFrame([(i, f"http://{d}.example/", day(n)) for i, (d, n, _) in enumerate(cases)], "page_id long, url string, fetched_at timestamp")
+    got = {r.page_id: r.category for r in url_lists.judge_captures(spark, pages, entries).collect()}
+    assert got == {i: c for i, (_, _, c) in enumerate(cases)}
+
+
 APACHE_4C = """Apache License
 Version 2.0, January 2004
 
