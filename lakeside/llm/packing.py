@@ -73,7 +73,8 @@ def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> l
 
     Each sequence that isn't full, the fullest first, is filled up from the emptiest ones.  Free
     room so gathers in the emptiest until they have nothing left.  Rounds go on until nothing can be
-    exchanged or no fewer sequences are possible; each raises the sum of squared fills."""
+    exchanged with the ``PARTNERS`` emptiest ones or no fewer sequences are possible; each raises the
+    sum of squared fills.  Exchanges among the other sequences are not tried."""
     size = lengths.tolist()
     count, fewest = len(bins), -(-sum(size) // capacity)
     free = {i: capacity - sum(size[p] for p in b) for i, b in enumerate(bins)}
