@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeside.llm import exact_dedup, mixing, neighbours, packing, paragraphs, quality, sharding, shingle_join
+from lakeside.llm import divergence, exact_dedup, mixing, neighbours, packing, paragraphs, quality, sharding, shingle_join
 from lakeside.sources.tables import load_table
 
 #: A document whose score is lower is rejected.
@@ -77,3 +77,8 @@ def hilbert_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.hilbert_shards(spark, docs, ["size", "source", "lang"], 8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "curve_index", "source", "lang")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the word use of each source differs from the other sources of its language."""
+    return divergence.source_divergence(spark, load_table(spark, tables_dir, "documents"))
