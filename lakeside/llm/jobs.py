@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeside.llm import divergence, exact_dedup, mixing, neighbours, packing, paragraphs, quality, sharding, shingle_join
+from lakeside.llm import divergence, exact_dedup, fingerprints, mixing, neighbours, packing, paragraphs, quality, sharding, shingle_join
 from lakeside.sources.tables import load_table
 
 #: A document whose score is lower is rejected.
@@ -82,3 +82,8 @@ def hilbert_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the word use of each source differs from the other sources of its language."""
     return divergence.source_divergence(spark, load_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fingerprint of each document, and how near it is to an edited version and to the next document."""
+    return fingerprints.compare_versions(spark, load_table(spark, tables_dir, "documents"))
