@@ -5,7 +5,7 @@ paragraphs it touches.  The fingerprint is a table of cells.  Every paragraph's
 them.  Taking one fingerprint from another cancels what both texts have.  A cell left with one
 digest gives it away; it is taken out of its other cells, which frees the next ones, until all are
 empty.  If that comes to a stop, the tables are too small for the difference and are built
-again at twice the size.
+again at four times the size.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from lakeside.llm.common import saved
 from lakeside.llm.shingles import mix, slices
 
 TABLES = 3
 #: Cells of each of the three tables for a short text, and paragraphs to a cell in longer ones.
-LEAST_CELLS, FILL = 4, 8
+LEAST_CELLS, FILL = 4, 16
 #: Cells that are worked on at a time, and bytes.
 CELLS_AT_ONCE, BYTES_AT_ONCE = 3_000_000, 1 << 20
 
@@ -136,7 +136,7 @@ def _of_rows(digests: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> tuple[
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """For each pair of texts, given as :func:`paragraph_digests`, the share of their paragraphs that both have.
 
-    Starts with the fingerprints' own size and doubles it for the pairs whose difference doesn't come out."""
+    Starts with the fingerprints' own size and takes four times as many cells for the pairs whose difference doesn't come out."""
     cells = np.maximum(cells_for(a[1]), cells_for(b[1]))
     only = np.zeros((2, len(cells)), np.int64)
     open_pairs, size = np.ones(len(cells), bool), LEAST_CELLS
@@ -153,7 +153,7 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
             for side, own in enumerate((row[sign > 0], row[sign < 0])):
                 only[side, rows[whole]] = np.bincount(own, minlength=len(rows))[whole]
             open_pairs[rows[whole]] = False
-        size *= 2
+        size *= 4
     every = a[1] + only[1]
     return np.where(every > 0, (a[1] - only[0]) / np.maximum(every, 1), 1.0)
 
@@ -189,7 +189,22 @@ def _compared(texts: list[str], following: list[str]) -> list[pa.Array]:
             pa.array(likeness(own, new)), pa.array(likeness(own, after))]
 
 
-def compare_versions(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def _ranges(docs: DataFrame) -> tuple[Column, Column]:
+    """The range of an id, and the range that needs it too because it begins the next one.
+
+    The ranges hold about equally many ids; only their first ids come to the driver."""
+    parts = docs.select("id").repartitionByRange("id").groupBy(F.spark_partition_id()).agg(F.min(F.struct("id")).alias("first"))
+    firsts = [r.first.id for r in parts.orderBy("first").collect()] or [None]
+    kind = docs.schema["id"].dataType
+    bounds = F.array(*[F.lit(f).cast(kind) for f in firsts[1:]]).cast(ArrayType(kind))
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(firsts).bit_length()))])
+    # a search by halves for the number of bounds that the id has reached
+    own = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.try_element_at(bounds, at + step) <= F.col("id"), at + step).otherwise(at))
+    begins = F.when(own == 0, F.col("id").eqNullSafe(F.lit(firsts[0]).cast(kind))).otherwise(F.try_element_at(bounds, own) == F.col("id"))
+    return own, F.when(begins, F.pmod(own - 1, F.lit(len(firsts))))
+
+
+def compare_versions(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint every document and a version of it whose last quarter comes from the document after it.
 
     Columns: ``id_col``; ``n_chars`` in code points; ``edited_sha256``; the ``fingerprint`` of both texts; and how near
@@ -197,48 +212,25 @@ def compare_versions(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
     that of the ids, null first, and of a hash of the text where ids repeat; after the last document comes the first.  A null text
     counts as empty, and two empty texts are as near as can be.  Other columns are left out.
 
-    Documents are sorted into ranges.  Each range is one stream; its first and last document are kept as they are
-    and meet those of the neighbouring ranges afterwards.
+    Documents are sorted in ranges of ids, each of which is one stream that ends with a copy of the document
+    after it.  The texts are shuffled once.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text")).withColumn("range", F.spark_partition_id())
+    own, before = _ranges(rows)
+    placed = rows.withColumn("own", own).withColumn("before", before).select("id", "text", F.explode(F.filter(F.array(
+        F.struct(F.col("own").alias("range"), F.lit(False).alias("copy")), F.struct(F.col("before").alias("range"), F.lit(True).alias("copy"))),
+        lambda place: place["range"].isNotNull())).alias("place"))
+    ordered = placed.repartitionByRange("place.range").sortWithinPartitions("place", "id", F.xxhash64("text"))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-
-        def edge(row: pa.RecordBatch, place: str) -> pa.RecordBatch:
-            blank = [pa.nulls(1, t) for t in (pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64())]
-            return pa.RecordBatch.from_arrays([*row.columns, pa.array([place]), *blank], names)
-
-        names = ["id", "text", "range", "edge", *_NAMES]
         for part in slices(batches):
-            if not part.num_rows:
-                continue
-            if last is None:
-                yield edge(part.slice(0, 1), "first")
-            else:
+            if last is not None:
                 part = pa.Table.from_batches([last, part]).combine_chunks().to_batches()[0]
-            texts, done = part.column("text").to_pylist(), part.num_rows - 1
-            if done:
-                head = part.slice(0, done)
-                yield pa.RecordBatch.from_arrays([head.column("id"), pa.nulls(done, part.column("text").type), head.column("range"), pa.nulls(done, pa.string()),
-                                                  *_compared(texts[:-1], texts[1:])], names)
-            last = part.slice(done, 1)
-        if last is not None:
-            yield edge(last, "last")
-
-    found = saved(spark, ordered.mapInArrow(stream, f"id {kind}, text string, range int, edge string, {_RESULT}"), "fingerprints")
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column("id"), *_compared(part.column("text").to_pylist(), part.column("after").to_pylist())], ["id", *_NAMES])
-
-    # two rows for each range, however many documents there are
-    edges = found.where("edge is not null")
-    first = edges.where("edge = 'first'")
-    after = first.select((F.row_number().over(Window.orderBy("range")) - 1).alias("nth"), F.col("text").alias("after"))
-    count = first.count()
-    lasts = edges.where("edge = 'last'").select("id", "text", (F.row_number().over(Window.orderBy("range")) % max(count, 1)).alias("nth"))
-    ends = lasts.join(after, "nth").select("id", "text", "after").mapInArrow(finish, f"id {kind}, {_RESULT}")
-    return found.where("edge is null").select("id", *_NAMES).unionByName(ends).withColumnRenamed("id", id_col)
+            texts, last = part.column("text").to_pylist(), part.slice(part.num_rows - 1)
+            done = [i for i, copy in enumerate(part.column("copy").to_pylist()[:-1]) if not copy]
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(done, pa.int64())),
+                                              *_compared([texts[i] for i in done], [texts[i + 1] for i in done])], ["id", *_NAMES])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return ordered.select("id", "text", "place.copy").mapInArrow(stream, f"id {kind}, {_RESULT}").withColumnRenamed("id", id_col)

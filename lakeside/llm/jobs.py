@@ -86,4 +86,4 @@ def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fingerprint of each document, and how near it is to an edited version and to the next document."""
-    return fingerprints.compare_versions(spark, load_table(spark, tables_dir, "documents"))
+    return fingerprints.compare_versions(load_table(spark, tables_dir, "documents"))

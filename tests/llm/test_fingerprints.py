@@ -61,7 +61,7 @@ def test_every_document_meets_the_next(spark, count):
     rng = np.random.default_rng(count)
     rows = [(int(i) * 7 - 50, random_text(rng, rng.integers(0, 40)) if i % 9 else None, "clash") for i in rng.permutation(count)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
-    got = {r.doc_id: r for r in fp.compare_versions(spark, frame.repartition(5)).collect()}
+    got = {r.doc_id: r for r in fp.compare_versions(frame.repartition(5)).collect()}
     ordered = sorted((i, t or "") for i, t, _ in rows)
     assert len(got) == count
     for (i, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
@@ -73,12 +73,12 @@ def test_every_document_meets_the_next(spark, count):
 
 def test_repeated_and_missing_ids(spark):
     rows = [(None, "null id"), (None, None), (5, "one two three four"), (5, "one two three four"), (5, "x" * 3_000_000)]
-    got = fp.compare_versions(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = fp.compare_versions(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(r.doc_id for r in got) == {None: 2, 5: 3}
     assert len({r.fingerprint for r in got if r.n_chars == 18}) == 1
 
 
 def test_edited_versions_are_nearer_than_the_next_document(spark, sf):
-    rows = fp.compare_versions(spark, spark.read.parquet(f"{sf}/documents.parquet")).where("n_chars > 200").collect()
+    rows = fp.compare_versions(spark.read.parquet(f"{sf}/documents.parquet")).where("n_chars > 200").collect()
     assert np.mean([r.near_edited for r in rows]) > 0.5
     assert np.mean([r.near_edited > r.near_next for r in rows]) > 0.98
