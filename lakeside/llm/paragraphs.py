@@ -1,8 +1,11 @@
-"""Passages that documents share, found by MinHash banding of their paragraphs.
-
-A paragraph is a line of a text with at least ``MIN_WORDS`` words.  Its word shingles give
-``BAND_ROWS`` smallest hashes for each band; paragraphs that agree on a whole band are compared
-exactly.  The number of bands follows from the similarity and the recall asked for.
+"""Passages that documents share, found by MinHash banding of paragraphs.
+
+A passage can lie anywhere: inside a long line or across several short ones.  So a text has two kinds of
+paragraphs.  Its long lines are one kind.  The others have ``WINDOW`` words and begin where the
+words themselves say: at the five words with the smallest hash among ``REACH`` such places in a
+row.  A passage of ``MIN_WORDS`` words so holds at least one paragraph that begins and ends at the same words in
+every document.  Paragraphs that agree on one of their smallest hashes are compared
+exactly, and those that overlap in a document are joined to one passage.
 """
 
 from __future__ import annotations
@@ -12,91 +15,168 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeside.llm.common import saved, side
 from lakeside.llm.components import connected_components
 from lakeside.llm.linking import SHORT_LIST, long_list_links, short_list_pairs, verified
-from lakeside.llm.shingles import mix, nested, set_key, shingle_sets, slices
+from lakeside.llm.shingles import Words, mix, nested, rolled, set_key, slices
 
 MIN_WORDS = 50
-BAND_ROWS = 4
+SHINGLE = 5
+WINDOW, REACH = 32, 19
+
 
+def bands_for(percent: int, recall: float) -> int:
+    """Smallest hashes needed so that a pair just similar enough agrees on one with the chance ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - percent / 100))
 
-def bands_for(percent: int, recall: float, rows: int = BAND_ROWS) -> int:
-    """Bands needed so that a pair just similar enough agrees on one with the chance ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** rows))
 
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` values in a row."""
+    size = 1
+    while size * 2 <= width and len(values) > size:
+        values, size = np.minimum(values[:-size], values[size:]), size * 2
+    rest = width - size
+    return np.minimum(values[:-rest], values[rest:]) if 0 < rest < len(values) else values[: len(values) - rest]
 
-def band_hashes(sets: list[np.ndarray], bands: int, rows: int = BAND_ROWS) -> list[np.ndarray]:
-    """For every set, one hash a band of the smallest values under ``rows`` permutations."""
-    if not sets:
-        return []
-    every = np.concatenate(sets)
-    starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
-    seeds = np.random.default_rng(7).integers(1, 2**63, (bands, rows), dtype=np.uint64)
-    out = np.zeros((len(sets), bands), np.uint64)
-    for band in range(bands):
-        for seed in seeds[band]:
-            least = np.minimum.reduceat((every ^ seed) * (seed | np.uint64(1)), starts)
-            out[:, band] = mix(out[:, band] ^ mix(least))
-        out[:, band] += np.uint64(band)
-    return list(out)
 
+def openings(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where the paragraphs of ``WINDOW`` words begin, and the hash of the words that they begin with."""
+    shingles = rolled(words.hashes, SHINGLE)
+    sizes = np.diff(words.bounds)
+    text = np.repeat(np.arange(len(sizes)), sizes)[: len(shingles)]
+    inside = np.arange(len(shingles)) + SHINGLE <= words.bounds[text + 1]
+    # texts are set so far apart that no row of places spans two of them
+    place = np.arange(len(shingles)) + (text + 1) * REACH
+    spread = np.full(len(shingles) + (len(sizes) + 2) * REACH, 2**64 - 1, np.uint64)
+    spread[place[inside]] = shingles[inside]
+    smallest = least_of(spread, REACH)
+    most = ~least_of(~smallest, REACH)
+    chosen = inside & (most[np.maximum(place - REACH + 1, 0)] == shingles) & (np.arange(len(shingles)) + WINDOW <= words.bounds[text + 1])
+    at = np.flatnonzero(chosen)
+    return at, shingles[at]
 
-def long_lines(text: str | None, min_words: int) -> list[tuple[int, int, str]]:
-    """Number, first character and text of every line with ``min_words`` words or more."""
-    found, at = [], 0
-    for number, line in enumerate((text or "").split("\n")):
-        if len(line) >= 2 * min_words - 1 and len(line.encode().split()) >= min_words:
-            found.append((number, at, line))
-        at += len(line) + 1
-    return found
+
+def long_lines(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and word after the last one of every line with ``min_words`` words or more."""
+    breaks = np.union1d(np.flatnonzero(words.data == 10), words.begins)
+    first = np.searchsorted(words.starts, breaks)
+    first, end = first[:-1], first[1:]
+    return first[end - first >= min_words], end[end - first >= min_words]
 
 
 def _paragraphs(docs: DataFrame, text: str, min_words: int, bands: int | None) -> DataFrame:
-    """A row for each paragraph, with its band hashes, or with its shingles if ``bands`` is None."""
+    """A row for each paragraph, with its smallest hashes, or with all its shingles if ``bands`` is None.
+
+    ``first`` and ``end`` count words, ``start`` and ``stop`` characters; ``opening`` is null for lines."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"), F.col(text).alias("text"))
+    seeds = np.random.default_rng(7).integers(1, 2**63, bands or 0, dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            lines = [(i, *line) for i, t in enumerate(batch.column("text")) for line in long_lines(t.as_py(), min_words)]
-            sets = shingle_sets(pa.array([x[3] for x in lines], pa.string()))
+            words = Words(batch.column("text"))
+            shingles = rolled(words.hashes, SHINGLE)
+            at, opening = openings(words)
+            lines, line_ends = long_lines(words, min_words)
+            first, end = np.concatenate((at, lines)), np.concatenate((at + WINDOW, line_ends))
+            own = np.searchsorted(words.bounds, first, "right") - 1
+            keys = np.concatenate((rolled(words.hashes, WINDOW)[at].view(np.int64), np.array(
+                [set_key(words.hashes[a:b]) for a, b in zip(lines.tolist(), line_ends.tolist())], np.int64)))
+            if bands is None:
+                hashes = nested([np.unique(shingles[a : b - SHINGLE + 1]) for a, b in zip(first.tolist(), end.tolist())])
+            else:
+                least = np.zeros((len(first), bands), np.uint64)
+                for band, seed in enumerate(seeds):
+                    mixed = mix(shingles ^ seed)
+                    least[: len(at), band] = least_of(mixed, WINDOW - SHINGLE + 1)[at]
+                    spans = np.stack((lines, line_ends - SHINGLE + 1), 1).ravel()
+                    if len(spans):
+                        least[len(at) :, band] = np.minimum.reduceat(np.append(mixed, np.uint64(0)), spans)[::2]
+                hashes = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * bands), pa.array((least + np.arange(bands, dtype=np.uint64)).ravel().view(np.int64)))
+            characters = np.cumsum((words.data & 0xC0) != 0x80)
+            begins = words.begins[own]
+            before = characters[begins] - 1
+            line = np.cumsum(words.data == 10)
             yield pa.RecordBatch.from_arrays([
-                batch.column("row").take(pa.array([x[0] for x in lines], pa.int64())),
-                pa.array([x[1] for x in lines], pa.int32()), pa.array([x[2] for x in lines], pa.int32()),
-                pa.array([len(x[3]) for x in lines], pa.int32()), pa.array([set_key(s) for s in sets], pa.int64()),
-                nested(sets if bands is None else band_hashes(sets, bands))], ["row", "paragraph", "start", "length", "key", "hashes"])
+                batch.column("row").take(pa.array(own)), pa.array((line[words.starts[first]] - line[begins] + (words.data[begins] == 10)).astype(np.int32)),
+                pa.array((first - words.bounds[own]).astype(np.int32)), pa.array((end - words.bounds[own]).astype(np.int32)),
+                pa.array((characters[words.starts[first]] - 1 - before).astype(np.int32)), pa.array((characters[words.ends[end - 1] - 1] - before).astype(np.int32)),
+                pa.array(np.append(opening.view(np.int64), np.zeros(len(lines), np.int64)), mask=np.arange(len(first)) >= len(at)),
+                pa.array(keys), hashes], ["row", "line", "first", "end", "start", "stop", "opening", "key", "hashes"])
 
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, paragraph int, start int, length int, key long, hashes array<long>")
+    return rows.mapInArrow(run, f"row {kind}, line int, first int, end int, start int, stop int, opening long, key long, hashes array<long>")
+
+
+def _shared_openings(docs: DataFrame, text: str) -> DataFrame:
+    """Hashes of openings that occur more than once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(openings(Words(batch.column("text")))[1].view(np.int64))], ["opening"])
+
+    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "opening long")
+    return found.groupBy("opening").agg(F.count("*").alias("n")).where("n > 1").select("opening")
+
+
+def _wide_enough(spark: SparkSession, docs: DataFrame, text: str, short: DataFrame, min_words: int) -> DataFrame:
+    """Those of the passages ``short`` (``id``, ``first``, ``end``) that some ``min_words`` words around them share."""
+    spans = short.groupBy("id").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    spans = saved(spark, spans, "short-passages")
+    texts = docs.select(F.col("id").alias("_id"), F.col(text).alias("text"))
+    texts = texts.join(side(spans), F.col("_id").eqNullSafe(F.col("id"))).select("id", "text", "spans")
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Words(batch.column("text"))
+            wide = rolled(words.hashes, min_words)
+            found = [(i, s["first"], s["end"], at) for i, spans in enumerate(batch.column("spans").to_pylist()) for s in spans
+                     for at in range(max(0, s["end"] - min_words), min(s["first"], int(words.bounds[i + 1] - words.bounds[i]) - min_words) + 1)]
+            own, first, end, at = (np.array(x, np.int64) for x in (zip(*found) if found else [[]] * 4))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(own)), pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32)),
+                                              pa.array(at.astype(np.int32)), pa.array(wide[words.bounds[own] + at].view(np.int64))],
+                                             ["id", "first", "end", "at", "wide"])
+
+    windows = saved(spark, texts.mapInArrow(run, f"id {kind}, first int, end int, at int, wide long"), "passage-windows")
+    shared = windows.groupBy("wide").agg(F.min(F.struct("id", "at")).alias("a"), F.max(F.struct("id", "at")).alias("b")).where("a != b")
+    return windows.join(shared, "wide", "left_semi").select("id", "first", "end").distinct()
 
 
 def repeated_paragraphs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                         percent: int = 80, recall: float = 0.999, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row for each paragraph that has an equal or similar one elsewhere.
-
-    Columns: those of ``docs`` but the text; ``paragraph`` (line number from 0), ``start`` and
-    ``length`` in characters; ``passage_id``, the same for all paragraphs linked by a Jaccard
-    similarity of ``percent`` hundredths or more; ``occurrences`` of the component; and ``removed``,
-    false for the one occurrence that stays, which is the first by id and line.  Documents
-    without such a paragraph, null and empty texts give no row.  If an id repeats, all its
-    rows at the first place stay.
+    """One row for each passage of ``min_words`` words or more that has an equal or similar one elsewhere.
+
+    Columns: those of ``docs`` but the text; ``paragraph`` (the line it begins on, from 0), ``start`` and
+    ``length`` in characters; ``passage_id``, the same for all passages that begin with paragraphs linked by a Jaccard
+    similarity of ``percent`` hundredths or more; ``occurrences`` of that paragraph; and ``removed``,
+    false if some part of the passage has its first occurrence here, by id and place.  Words are compared without
+    case, and any white space counts alike.  A passage may recur in one document.  Documents
+    without such a passage, null and empty texts give no row.  If an id repeats, passages at the same place of its
+    texts are joined.
+
+    ``min_words`` is at least ``WINDOW + REACH - 1``.  Exact repeats are always found.  A passage in which words
+    were changed is found if it is a line of its own, or if ``WINDOW`` words in a row are similar and begin alike.
     """
     new = ["paragraph", "start", "length", "passage_id", "occurrences", "removed"]
     docs = docs.drop(*new)
-    found = saved(spark, _paragraphs(docs, text, min_words, bands_for(percent, recall)), "paragraphs")
+    bands = bands_for(percent, recall)
+    shared = saved(spark, _shared_openings(docs, text), "shared-openings")
+    units = _paragraphs(docs, text, min_words, bands)
+    found = units.where("opening is not null").join(side(shared), "opening", "left_semi").unionByName(units.where("opening is null"))
+    found = saved(spark, found, "paragraphs")
     own_id = F.col("row").getField(id_col)
     classes = saved(spark, found.groupBy("key").agg(
         F.min(own_id).alias("id"), F.count("*").alias("copies"), F.first("hashes").alias("hashes")), "paragraph-sets")
-    bands = classes.select("key", F.explode("hashes").alias("list"))
-    lengths = saved(spark, bands.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"), "band-lengths")
-    shared = saved(spark, bands.join(side(lengths), "list"), "band-lists")
-    pairs = saved(spark, short_list_pairs(shared.where(F.col("length") <= SHORT_LIST)).select("a", "b"), "paragraph-pairs")
-    crowded = shared.where(F.col("length") > SHORT_LIST).select("list", "key")
+    postings = classes.select("key", F.explode("hashes").alias("list"))
+    lengths = saved(spark, postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"), "band-lengths")
+    lists = saved(spark, postings.join(side(lengths), "list"), "band-lists")
+    pairs = saved(spark, short_list_pairs(lists.where(F.col("length") <= SHORT_LIST)).select("a", "b"), "paragraph-pairs")
+    crowded = lists.where(F.col("length") > SHORT_LIST).select("list", "key")
 
-    wanted = saved(spark, classes.join(shared.select("key").distinct(), "key", "left_semi").select("key", "id"), "paragraphs-to-compare")
+    wanted = saved(spark, classes.join(lists.select("key").distinct(), "key", "left_semi").select("key", "id"), "paragraphs-to-compare")
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
     texts = texts.join(side(wanted.select("id").distinct()), F.col("_id").eqNullSafe(F.col("id")), "left_semi")
     sets = saved(spark, _paragraphs(texts, "_text", min_words, None).join(side(wanted.select("key")), "key", "left_semi")
@@ -109,7 +189,22 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     totals = member.groupBy("passage_id").agg(F.sum("copies").alias("occurrences")).where("occurrences > 1")
     member = saved(spark, member.join(totals, "passage_id").select("key", "passage_id", "occurrences"), "repeated-paragraphs")
     hits = found.join(side(member), "key")
-    place = F.struct(own_id.alias("id"), "paragraph")
-    first = saved(spark, hits.groupBy("passage_id").agg(F.min(place).alias("first")), "first-paragraphs")
-    return hits.join(side(first), "passage_id").select(
-        "row.*", "paragraph", "start", "length", "passage_id", "occurrences", (~place.eqNullSafe(F.col("first"))).alias("removed"))
+    place = F.struct(own_id.alias("id"), "first")
+    first = saved(spark, hits.groupBy("passage_id").agg(F.min(place).alias("place")), "first-paragraphs")
+    hits = hits.join(side(first), "passage_id").select("row", own_id.alias("id"), "line", "first", "end", "start", "stop", "passage_id", "occurrences",
+                                                       (~place.eqNullSafe(F.col("place"))).alias("removed"))
+
+    # paragraphs of a document that touch are one passage
+    order = Window.partitionBy("id").orderBy("first", F.desc("end"), "passage_id")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (F.coalesce(reached, F.lit(-1)) < F.col("first")).cast("int")
+    passages = hits.withColumn("begins", begins).withColumn("nth", F.sum("begins").over(order)).groupBy("id", "nth").agg(
+        F.min_by(F.struct("row", "line", "start", "passage_id", "occurrences"), F.struct("first", -F.col("end"), "passage_id")).alias("head"),
+        F.min("first").alias("first"), F.max("end").alias("end"), F.max("stop").alias("stop"), F.min("removed").alias("removed"))
+    passages = saved(spark, passages, "passages")
+    long = F.col("end") - F.col("first") >= min_words
+    wide = saved(spark, _wide_enough(spark, docs.withColumnRenamed(id_col, "id"), text, passages.where(~long), min_words), "wide-passages").withColumnRenamed("id", "_id")
+    same = F.col("id").eqNullSafe(F.col("_id")) & (passages["first"] == wide["first"]) & (passages["end"] == wide["end"])
+    kept = passages.where(long).unionByName(passages.where(~long).join(side(wide), same, "left_semi"))
+    return kept.select("head.row.*", F.col("head.line").alias("paragraph"), "head.start", (F.col("stop") - F.col("head.start")).alias("length"),
+                       "head.passage_id", "head.occurrences", "removed")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeside.llm.shingles import slices, word_hashes
+from lakeside.llm.shingles import Words, slices
 
 #: Documents of each kind that the classifier is fitted on at most.
 SAMPLE = 10_000
@@ -43,7 +43,8 @@ _TABLE = _table()
 
 def measures(texts: pa.Array) -> np.ndarray:
     """One row of style measures for each text; an empty or null text has zeros."""
-    words, bounds = word_hashes(texts)
+    found = Words(texts)
+    words, bounds = found.hashes, found.bounds
     out = np.zeros((len(texts), len(MEASURES)), np.float32)
     signs = _TABLE == list(_CLASSES).index("sign")
     for i, text in enumerate(texts):

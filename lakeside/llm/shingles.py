@@ -48,66 +48,72 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start position and hash of every word of ``data``, which holds whole words only."""
+def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word of ``data``, which holds whole words only."""
     space = _SPACE[data]
     edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True]))))
     starts, ends = edge[::2], edge[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
     if len(data) <= BLOCK:
         np.cumsum(_CODES[data] * _UP[: len(data)], out=sums[1:])
-        return starts, mix((sums[ends] - sums[starts]) * _DOWN[starts])
+        return starts, ends, mix((sums[ends] - sums[starts]) * _DOWN[starts])
     # one word longer than a block
     up, down = _powers(_BASE, len(data)), _powers(_INVERSE, len(data))
     np.cumsum(_CODES[data] * up, out=sums[1:])
-    return starts, mix((sums[ends] - sums[starts]) * down[starts])
-
-
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a batch of texts, and where each text's words begin.
-
-    The second array has one entry more than there are texts."""
-    binary = texts.cast(pa.large_binary())
-    offsets = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset : binary.offset + len(binary) + 1]
-    lengths = np.diff(offsets)
-    if binary.null_count:
-        lengths = np.where(np.asarray(binary.is_valid()), lengths, 0)
-    bounds = np.zeros(len(binary) + 1, np.int64)
-    if not len(binary) or not lengths.sum():
-        return np.zeros(0, np.uint64), bounds
-    raw = np.frombuffer(binary.buffers()[2], np.uint8)
-    # texts side by side, with a space between them so that no word spans two
-    data = np.full(int(lengths.sum()) + len(binary), 32, np.uint8)
-    begins = np.concatenate(([0], np.cumsum(lengths + 1)))
-    for source, target, n in zip(offsets[:-1].tolist(), begins[:-1].tolist(), lengths.tolist()):
-        data[target : target + n] = raw[source : source + n]
-    starts, hashes, at = [], [], 0
-    while at < len(data):
-        end = min(at + BLOCK, len(data))
-        if end < len(data):  # cut at a space
-            spaces = np.flatnonzero(_SPACE[data[at:end]])
-            end = at + int(spaces[-1]) + 1 if len(spaces) else end + int(np.argmax(_SPACE[data[end:]])) + 1
-        s, h = _word_hashes(data[at:end])
-        starts.append(s + at)
-        hashes.append(h)
-        at = end
-    bounds[:] = np.searchsorted(np.concatenate(starts), begins)
-    return np.concatenate(hashes), bounds
+    return starts, ends, mix((sums[ends] - sums[starts]) * down[starts])
+
+
+class Words:
+    """All words of a batch of texts: ``hashes``, ``starts`` and ``ends`` in ``data``, where the texts
+    lie side by side, and ``bounds``, the first word of each text and the end of the last."""
+
+    def __init__(self, texts: pa.Array):
+        binary = texts.cast(pa.large_binary())
+        offsets = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset : binary.offset + len(binary) + 1]
+        lengths = np.diff(offsets)
+        if binary.null_count:
+            lengths = np.where(np.asarray(binary.is_valid()), lengths, 0)
+        self.begins = np.concatenate(([0], np.cumsum(lengths + 1)))
+        # texts side by side, with a space between them so that no word spans two
+        self.data = data = np.full(int(lengths.sum()) + len(binary), 32, np.uint8)
+        raw = np.frombuffer(binary.buffers()[2], np.uint8) if lengths.sum() else data
+        for source, target, n in zip(offsets[:-1].tolist(), self.begins[:-1].tolist(), lengths.tolist()):
+            data[target : target + n] = raw[source : source + n]
+        found, at = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))], 0
+        while at < len(data):
+            end = min(at + BLOCK, len(data))
+            if end < len(data):  # cut at a space
+                spaces = np.flatnonzero(_SPACE[data[at:end]])
+                end = at + int(spaces[-1]) + 1 if len(spaces) else end + int(np.argmax(_SPACE[data[end:]])) + 1
+            starts, ends, hashes = _word_hashes(data[at:end])
+            found.append((starts + at, ends + at, hashes))
+            at = end
+        self.starts, self.ends, self.hashes = (np.concatenate(x) for x in zip(*found))
+        self.bounds = np.searchsorted(self.starts, self.begins)
+
+
+def rolled(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each ``width`` consecutive words."""
+    out, block, length, size = None, words, 0, 1
+    while len(block) and length < width:
+        power = np.uint64(pow(_BASE, size, 2**64))
+        if width & size:
+            n = len(words) - length - size + 1
+            out = block if out is None else out[: max(n, 0)] * power + block[length : length + max(n, 0)]
+            length += size
+        block = block[:-size] * power + block[size:]
+        size *= 2
+    return mix(out) if length == width else np.zeros(0, np.uint64)
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
     """The distinct shingles of every text as a sorted array of 64-bit hashes."""
-    words, bounds = word_hashes(texts)
-    rolled = words.copy()
-    if len(words) >= width:
-        rolled = words[: len(words) - width + 1].copy()
-        for i in range(1, width):
-            rolled = rolled * np.uint64(_BASE) + words[i : len(words) - width + 1 + i]
-        rolled = mix(rolled)
+    found = Words(texts)
+    words, bounds, shingles = found.hashes, found.bounds, rolled(found.hashes, width)
     out = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if b - a >= width:
-            own = np.sort(rolled[a : b - width + 1])
+            own = np.sort(shingles[a : b - width + 1])
             fresh = np.ones(len(own), bool)
             np.not_equal(own[1:], own[:-1], out=fresh[1:])
             out.append(own[fresh])

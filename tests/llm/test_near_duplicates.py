@@ -152,3 +152,47 @@ def test_passages_are_found_where_they_recur(spark, seed):
     found = paragraphs.repeated_paragraphs(spark, docs).orderBy("doc_id").collect()
     assert [(r.doc_id, r.paragraph, r.occurrences, r.removed) for r in found] == [(0, 1, 2, False), (1, 0, 2, True)]
     assert texts[0][found[0].start :][: found[0].length] == " ".join(passage)
+
+
+def plain_passages(texts, n=50):
+    """The words of each text that lie in some ``n`` words that recur anywhere."""
+    places = {}
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        for at in range(len(words) - n + 1):
+            places.setdefault(tuple(words[at : at + n]), []).append((i, at))
+    return {(i, at + k) for found in places.values() if len(found) > 1 for i, at in found for k in range(n)}
+
+
+def test_passages_inside_lines_and_across_lines(spark):
+    rnd = random.Random(8)
+    own = lambda n: [f"v{rnd.randrange(9000)}" for _ in range(n)]
+    passages = [own(n) for n in (50, 51, 60, 75, 200, 49, 40)]
+    texts = []
+    for k in range(60):  # made-up texts that hold passages at odd places, with other line breaks each time
+        words = own(rnd.randrange(60))
+        for _ in range(rnd.choice([0, 1, 1, 2])):
+            words += passages[rnd.randrange(len(passages))] + own(rnd.randrange(1, 90))
+        texts.append("".join(w.upper() + rnd.choice([" ", " ", "\t ", "\n"]) for w in words))
+    texts += ["again and again " * 400, "\n" + " ".join(own(3000)), None, "", " "]
+    docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, first int, row string")
+    found = paragraphs.repeated_paragraphs(spark, docs).collect()
+    covered = set()
+    for r in found:
+        assert texts[r.doc_id][: r.start].count("\n") == r.paragraph and (r.first, r.row) == (1, "x")
+        before = len(words_of(texts[r.doc_id][: r.start]))
+        covered |= {(r.doc_id, before + k) for k in range(len(words_of(texts[r.doc_id][r.start : r.start + r.length])))}
+    # the last paragraph of a passage may reach a few words beyond it
+    exact, nearly = plain_passages(texts), plain_passages(texts, 46)
+    assert {i for i, _ in exact} <= {i for i, _ in covered} <= {i for i, _ in nearly}
+    assert len(covered & exact) > 0.8 * len(exact) and len(covered - nearly) < 0.1 * len(covered)
+    assert any(not r.removed for r in found) and any(r.removed for r in found)
+
+
+def test_passages_of_repeated_ids_and_very_long_texts(spark):
+    rnd = random.Random(9)
+    own = lambda n: " ".join(f"v{rnd.randrange(9000)}" for _ in range(n))
+    passage = own(70)
+    rows = [(1, own(5) + " " + passage), (1, own(100_000) + " " + passage + " " + own(9)), (None, passage + " end"), (2, own(90))]
+    found = paragraphs.repeated_paragraphs(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0) for r in found) == [0, 1, 1]
