@@ -189,11 +189,11 @@ def _compared(texts: list[str], following: list[str]) -> list[pa.Array]:
             pa.array(likeness(own, new)), pa.array(likeness(own, after))]
 
 
-def _ranges(docs: DataFrame) -> tuple[Column, Column]:
+def _ranges(docs: DataFrame, count: int) -> tuple[Column, Column]:
     """The range of an id, and the range that needs it too because it begins the next one.
 
-    The ranges hold about equally many ids; only their first ids come to the driver."""
-    parts = docs.select("id").repartitionByRange("id").groupBy(F.spark_partition_id()).agg(F.min(F.struct("id")).alias("first"))
+    There are at most ``count`` ranges with about equally many ids; only their first ids come to the driver."""
+    parts = docs.select("id").repartitionByRange(count, "id").groupBy(F.spark_partition_id()).agg(F.min(F.struct("id")).alias("first"))
     firsts = [r.first.id for r in parts.orderBy("first").collect()] or [None]
     kind = docs.schema["id"].dataType
     bounds = F.array(*[F.lit(f).cast(kind) for f in firsts[1:]]).cast(ArrayType(kind))
@@ -216,11 +216,12 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     after it.  The texts are shuffled once.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    own, before = _ranges(rows)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own, before = _ranges(rows, tasks)
     placed = rows.withColumn("own", own).withColumn("before", before).select("id", "text", F.explode(F.filter(F.array(
         F.struct(F.col("own").alias("range"), F.lit(False).alias("copy")), F.struct(F.col("before").alias("range"), F.lit(True).alias("copy"))),
         lambda place: place["range"].isNotNull())).alias("place"))
-    ordered = placed.repartitionByRange("place.range").sortWithinPartitions("place", "id", F.xxhash64("text"))
+    ordered = placed.repartitionByRange(tasks, "place.range").sortWithinPartitions("place", "id", F.xxhash64("text"))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None

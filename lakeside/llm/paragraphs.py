@@ -1,11 +1,11 @@
-"""Passages that documents share, found by MinHash banding of paragraphs.
+"""Passages that documents share, wherever they lie in a text.
 
-A passage can lie anywhere: inside a long line or across several short ones.  So a text has two kinds of
-paragraphs.  Its long lines are one kind.  The others have ``WINDOW`` words and begin where the
+A text has two kinds of paragraphs.  Its long lines are one kind.  They are found by MinHash banding: each
+gives ``BAND_ROWS`` smallest hashes for each band, and lines that agree on a whole band are compared exactly.  The
+other kind finds passages inside longer lines and across short ones.  They have ``WINDOW`` words and begin where the
 words themselves say: at the five words with the smallest hash among ``REACH`` such places in a
-row.  A passage of ``MIN_WORDS`` words so holds at least one paragraph that begins and ends at the same words in
-every document.  Paragraphs that agree on one of their smallest hashes are compared
-exactly, and those that overlap in a document are joined to one passage.
+row.  So a passage of ``MIN_WORDS`` words holds at least one that is cut alike in every document, and equal
+ones are found by their hash.  Paragraphs that touch in a document are joined to one passage.
 """
 
 from __future__ import annotations
@@ -24,13 +24,30 @@ from lakeside.llm.linking import SHORT_LIST, long_list_links, short_list_pairs,
 from lakeside.llm.shingles import Words, mix, nested, rolled, set_key, slices
 
 MIN_WORDS = 50
+BAND_ROWS = 4
 SHINGLE = 5
 WINDOW, REACH = 32, 19
 
 
-def bands_for(percent: int, recall: float) -> int:
-    """Smallest hashes needed so that a pair just similar enough agrees on one with the chance ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - percent / 100))
+def bands_for(percent: int, recall: float, rows: int = BAND_ROWS) -> int:
+    """Bands needed so that a pair just similar enough agrees on one with the chance ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** rows))
+
+
+def band_hashes(sets: list[np.ndarray], bands: int, rows: int = BAND_ROWS) -> list[np.ndarray]:
+    """For every set, one hash a band of the smallest values under ``rows`` permutations."""
+    if not sets:
+        return []
+    every = np.concatenate(sets)
+    starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
+    seeds = np.random.default_rng(7).integers(1, 2**63, (bands, rows), dtype=np.uint64)
+    out = np.zeros((len(sets), bands), np.uint64)
+    for band in range(bands):
+        for seed in seeds[band]:
+            least = np.minimum.reduceat((every ^ seed) * (seed | np.uint64(1)), starts)
+            out[:, band] = mix(out[:, band] ^ mix(least))
+        out[:, band] += np.uint64(band)
+    return list(out)
 
 
 def least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -42,21 +59,19 @@ def least_of(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if 0 < rest < len(values) else values[: len(values) - rest]
 
 
-def openings(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Where the paragraphs of ``WINDOW`` words begin, and the hash of the words that they begin with."""
+def windows(words: Words) -> np.ndarray:
+    """The first words of the paragraphs of ``WINDOW`` words."""
     shingles = rolled(words.hashes, SHINGLE)
     sizes = np.diff(words.bounds)
     text = np.repeat(np.arange(len(sizes)), sizes)[: len(shingles)]
-    inside = np.arange(len(shingles)) + SHINGLE <= words.bounds[text + 1]
+    at, end = np.arange(len(shingles)), words.bounds[text + 1]
+    inside = at + SHINGLE <= end
     # texts are set so far apart that no row of places spans two of them
-    place = np.arange(len(shingles)) + (text + 1) * REACH
+    place = at + (text + 1) * REACH
     spread = np.full(len(shingles) + (len(sizes) + 2) * REACH, 2**64 - 1, np.uint64)
     spread[place[inside]] = shingles[inside]
-    smallest = least_of(spread, REACH)
-    most = ~least_of(~smallest, REACH)
-    chosen = inside & (most[np.maximum(place - REACH + 1, 0)] == shingles) & (np.arange(len(shingles)) + WINDOW <= words.bounds[text + 1])
-    at = np.flatnonzero(chosen)
-    return at, shingles[at]
+    most = ~least_of(~least_of(spread, REACH), REACH)
+    return np.flatnonzero(inside & (most[np.maximum(place - REACH + 1, 0)] == shingles) & (at + WINDOW <= end))
 
 
 def long_lines(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,62 +82,92 @@ def long_lines(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return first[end - first >= min_words], end[end - first >= min_words]
 
 
-def _paragraphs(docs: DataFrame, text: str, min_words: int, bands: int | None) -> DataFrame:
-    """A row for each paragraph, with its smallest hashes, or with all its shingles if ``bands`` is None.
+_PLACE = "line int, first int, end int, start int, stop int, key long"
+
+
+def _places(batch: pa.RecordBatch, words: Words, first: np.ndarray, end: np.ndarray, keys: np.ndarray) -> list[pa.Array]:
+    """The columns ``row`` and those of ``_PLACE``: the line, the words and the characters of paragraphs in their texts."""
+    own = np.searchsorted(words.bounds, first, "right") - 1
+    begins = words.begins[own]
+    characters, line = (np.concatenate(([0], np.cumsum(x))) for x in ((words.data & 0xC0) != 0x80, words.data == 10))
+    starts, stops = words.starts[first], words.ends[end - 1]
+    places = (line[starts] - line[begins], first - words.bounds[own], end - words.bounds[own],
+              characters[starts] - characters[begins], characters[stops] - characters[begins])
+    return [batch.column("row").take(pa.array(own)), *(pa.array(x.astype(np.int32)) for x in places), pa.array(keys)]
 
-    ``first`` and ``end`` count words, ``start`` and ``stop`` characters; ``opening`` is null for lines."""
+
+def _rows(docs: DataFrame, text: str) -> tuple[DataFrame, str]:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"), F.col(text).alias("text"))
-    seeds = np.random.default_rng(7).integers(1, 2**63, bands or 0, dtype=np.uint64)
+    return rows, f"row {rows.schema['row'].dataType.simpleString()}, {_PLACE}"
+
+
+def _lines(docs: DataFrame, text: str, min_words: int, bands: int | None) -> DataFrame:
+    """A row for each long line, with its band hashes, or with its shingles if ``bands`` is None."""
+    rows, kind = _rows(docs, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words(batch.column("text"))
             shingles = rolled(words.hashes, SHINGLE)
-            at, opening = openings(words)
-            lines, line_ends = long_lines(words, min_words)
-            first, end = np.concatenate((at, lines)), np.concatenate((at + WINDOW, line_ends))
-            own = np.searchsorted(words.bounds, first, "right") - 1
-            keys = np.concatenate((rolled(words.hashes, WINDOW)[at].view(np.int64), np.array(
-                [set_key(words.hashes[a:b]) for a, b in zip(lines.tolist(), line_ends.tolist())], np.int64)))
-            if bands is None:
-                hashes = nested([np.unique(shingles[a : b - SHINGLE + 1]) for a, b in zip(first.tolist(), end.tolist())])
-            else:
-                least = np.zeros((len(first), bands), np.uint64)
-                for band, seed in enumerate(seeds):
-                    mixed = mix(shingles ^ seed)
-                    least[: len(at), band] = least_of(mixed, WINDOW - SHINGLE + 1)[at]
-                    spans = np.stack((lines, line_ends - SHINGLE + 1), 1).ravel()
-                    if len(spans):
-                        least[len(at) :, band] = np.minimum.reduceat(np.append(mixed, np.uint64(0)), spans)[::2]
-                hashes = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * bands), pa.array((least + np.arange(bands, dtype=np.uint64)).ravel().view(np.int64)))
-            characters = np.cumsum((words.data & 0xC0) != 0x80)
-            begins = words.begins[own]
-            before = characters[begins] - 1
-            line = np.cumsum(words.data == 10)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("row").take(pa.array(own)), pa.array((line[words.starts[first]] - line[begins] + (words.data[begins] == 10)).astype(np.int32)),
-                pa.array((first - words.bounds[own]).astype(np.int32)), pa.array((end - words.bounds[own]).astype(np.int32)),
-                pa.array((characters[words.starts[first]] - 1 - before).astype(np.int32)), pa.array((characters[words.ends[end - 1] - 1] - before).astype(np.int32)),
-                pa.array(np.append(opening.view(np.int64), np.zeros(len(lines), np.int64)), mask=np.arange(len(first)) >= len(at)),
-                pa.array(keys), hashes], ["row", "line", "first", "end", "start", "stop", "opening", "key", "hashes"])
-
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, line int, first int, end int, start int, stop int, opening long, key long, hashes array<long>")
-
-
-def _shared_openings(docs: DataFrame, text: str) -> DataFrame:
-    """Hashes of openings that occur more than once."""
+            first, end = long_lines(words, min_words)
+            sets = [np.unique(shingles[a : b - SHINGLE + 1]) for a, b in zip(first.tolist(), end.tolist())]
+            keys = np.array([set_key(s) for s in sets], np.int64)
+            yield pa.RecordBatch.from_arrays([*_places(batch, words, first, end, keys), nested(sets if bands is None else band_hashes(sets, bands))],
+                                             ["row", *(c.split()[0] for c in _PLACE.split(", ")), "hashes"])
+
+    return rows.mapInArrow(run, f"{kind}, hashes array<long>")
+
+
+def _similar_lines(spark: SparkSession, docs: DataFrame, id_col: str, text: str, percent: int, recall: float, min_words: int) -> DataFrame:
+    """The long lines that have an equal or similar one, with the component they belong to as ``passage_id``."""
+    found = saved(spark, _lines(docs, text, min_words, bands_for(percent, recall)), "lines")
+    classes = saved(spark, found.groupBy("key").agg(
+        F.min(F.col("row").getField(id_col)).alias("id"), F.count("*").alias("copies"), F.first("hashes").alias("hashes")), "line-sets")
+    bands = classes.select("key", F.explode("hashes").alias("list"))
+    lengths = saved(spark, bands.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"), "band-lengths")
+    shared = saved(spark, bands.join(side(lengths), "list"), "band-lists")
+    pairs = saved(spark, short_list_pairs(shared.where(F.col("length") <= SHORT_LIST)).select("a", "b"), "line-pairs")
+    crowded = shared.where(F.col("length") > SHORT_LIST).select("list", "key")
+
+    wanted = saved(spark, classes.join(shared.select("key").distinct(), "key", "left_semi").select("key", "id"), "lines-to-compare")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
+    texts = texts.join(side(wanted.select("id").distinct()), F.col("_id").eqNullSafe(F.col("id")), "left_semi")
+    sets = saved(spark, _lines(texts, "_text", min_words, None).join(side(wanted.select("key")), "key", "left_semi")
+                 .select("key", F.col("hashes").alias("shingles")).dropDuplicates(["key"]), "line-shingles")
+    links = verified(pairs, sets, percent).union(long_list_links(spark, crowded, sets, percent))
+    linked = saved(spark, connected_components(spark, links), "line-components")
+
+    member = classes.join(side(linked), classes.key == linked.node, "left").select(
+        "key", "copies", F.coalesce("component", "key").alias("passage_id"))
+    totals = member.groupBy("passage_id").agg(F.sum("copies").alias("occurrences")).where("occurrences > 1")
+    member = saved(spark, member.join(totals, "passage_id").select("key", "passage_id", "occurrences"), "repeated-lines")
+    return found.drop("hashes").join(side(member), "key")
+
+
+def _equal_windows(spark: SparkSession, docs: DataFrame, text: str) -> DataFrame:
+    """The paragraphs of ``WINDOW`` words that occur more than once, with their hash as ``passage_id``."""
+    rows, kind = _rows(docs, text)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Words(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array(rolled(words.hashes, WINDOW)[windows(words)].view(np.int64))], ["key"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(openings(Words(batch.column("text")))[1].view(np.int64))], ["opening"])
+            words = Words(batch.column("text"))
+            at = windows(words)
+            yield pa.RecordBatch.from_arrays(_places(batch, words, at, at + WINDOW, rolled(words.hashes, WINDOW)[at].view(np.int64)),
+                                             ["row", *(c.split()[0] for c in _PLACE.split(", "))])
 
-    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "opening long")
-    return found.groupBy("opening").agg(F.count("*").alias("n")).where("n > 1").select("opening")
+    # the places are only worked out for what recurs: most paragraphs never leave their task but as a hash
+    counts = rows.select("text").mapInArrow(keys, "key long").groupBy("key").agg(F.count("*").alias("occurrences"))
+    shared = saved(spark, counts.where("occurrences > 1"), "repeated-windows")
+    return rows.mapInArrow(run, kind).join(side(shared), "key").withColumn("passage_id", F.col("key"))
 
 
 def _wide_enough(spark: SparkSession, docs: DataFrame, text: str, short: DataFrame, min_words: int) -> DataFrame:
-    """Those of the passages ``short`` (``id``, ``first``, ``end``) that some ``min_words`` words around them share."""
+    """Those of the paragraphs ``short`` (``id``, ``first``, ``end``) around which some ``min_words`` words recur."""
     spans = short.groupBy("id").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
     spans = saved(spark, spans, "short-passages")
     texts = docs.select(F.col("id").alias("_id"), F.col(text).alias("text"))
@@ -158,53 +203,32 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     texts are joined.
 
     ``min_words`` is at least ``WINDOW + REACH - 1``.  Exact repeats are always found.  A passage in which words
-    were changed is found if it is a line of its own, or if ``WINDOW`` words in a row are similar and begin alike.
+    were changed is found if it is a line of its own, or else where enough words in a row are equal.
     """
-    new = ["paragraph", "start", "length", "passage_id", "occurrences", "removed"]
-    docs = docs.drop(*new)
-    bands = bands_for(percent, recall)
-    shared = saved(spark, _shared_openings(docs, text), "shared-openings")
-    units = _paragraphs(docs, text, min_words, bands)
-    found = units.where("opening is not null").join(side(shared), "opening", "left_semi").unionByName(units.where("opening is null"))
-    found = saved(spark, found, "paragraphs")
-    own_id = F.col("row").getField(id_col)
-    classes = saved(spark, found.groupBy("key").agg(
-        F.min(own_id).alias("id"), F.count("*").alias("copies"), F.first("hashes").alias("hashes")), "paragraph-sets")
-    postings = classes.select("key", F.explode("hashes").alias("list"))
-    lengths = saved(spark, postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"), "band-lengths")
-    lists = saved(spark, postings.join(side(lengths), "list"), "band-lists")
-    pairs = saved(spark, short_list_pairs(lists.where(F.col("length") <= SHORT_LIST)).select("a", "b"), "paragraph-pairs")
-    crowded = lists.where(F.col("length") > SHORT_LIST).select("list", "key")
-
-    wanted = saved(spark, classes.join(lists.select("key").distinct(), "key", "left_semi").select("key", "id"), "paragraphs-to-compare")
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
-    texts = texts.join(side(wanted.select("id").distinct()), F.col("_id").eqNullSafe(F.col("id")), "left_semi")
-    sets = saved(spark, _paragraphs(texts, "_text", min_words, None).join(side(wanted.select("key")), "key", "left_semi")
-                 .select("key", F.col("hashes").alias("shingles")).dropDuplicates(["key"]), "paragraph-shingles")
-    links = verified(pairs, sets, percent).union(long_list_links(spark, crowded, sets, percent))
-    linked = saved(spark, connected_components(spark, links), "paragraph-components")
-
-    member = classes.join(side(linked), classes.key == linked.node, "left").select(
-        "key", "copies", F.coalesce("component", "key").alias("passage_id"))
-    totals = member.groupBy("passage_id").agg(F.sum("copies").alias("occurrences")).where("occurrences > 1")
-    member = saved(spark, member.join(totals, "passage_id").select("key", "passage_id", "occurrences"), "repeated-paragraphs")
-    hits = found.join(side(member), "key")
-    place = F.struct(own_id.alias("id"), "first")
+    docs = docs.drop("paragraph", "start", "length", "passage_id", "occurrences", "removed")
+    columns = ["row", "line", "first", "end", "start", "stop", "passage_id", "occurrences"]
+    hits = _similar_lines(spark, docs, id_col, text, percent, recall, min_words).select(columns).union(_equal_windows(spark, docs, text).select(columns))
+    hits = saved(spark, hits.withColumn("id", F.col("row").getField(id_col)), "repeated-paragraphs")
+    place = F.struct("id", "first")
     first = saved(spark, hits.groupBy("passage_id").agg(F.min(place).alias("place")), "first-paragraphs")
-    hits = hits.join(side(first), "passage_id").select("row", own_id.alias("id"), "line", "first", "end", "start", "stop", "passage_id", "occurrences",
-                                                       (~place.eqNullSafe(F.col("place"))).alias("removed"))
+    hits = hits.join(side(first), "passage_id").withColumn("removed", ~place.eqNullSafe(F.col("place"))).drop("place")
 
     # paragraphs of a document that touch are one passage
     order = Window.partitionBy("id").orderBy("first", F.desc("end"), "passage_id")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = (F.coalesce(reached, F.lit(-1)) < F.col("first")).cast("int")
-    passages = hits.withColumn("begins", begins).withColumn("nth", F.sum("begins").over(order)).groupBy("id", "nth").agg(
+    hits = saved(spark, hits.withColumn("begins", begins).withColumn("nth", F.sum("begins").over(order)), "joined-paragraphs")
+    passages = saved(spark, hits.groupBy("id", "nth").agg(
         F.min_by(F.struct("row", "line", "start", "passage_id", "occurrences"), F.struct("first", -F.col("end"), "passage_id")).alias("head"),
-        F.min("first").alias("first"), F.max("end").alias("end"), F.max("stop").alias("stop"), F.min("removed").alias("removed"))
-    passages = saved(spark, passages, "passages")
-    long = F.col("end") - F.col("first") >= min_words
-    wide = saved(spark, _wide_enough(spark, docs.withColumnRenamed(id_col, "id"), text, passages.where(~long), min_words), "wide-passages").withColumnRenamed("id", "_id")
-    same = F.col("id").eqNullSafe(F.col("_id")) & (passages["first"] == wide["first"]) & (passages["end"] == wide["end"])
-    kept = passages.where(long).unionByName(passages.where(~long).join(side(wide), same, "left_semi"))
+        (F.max("end") - F.min("first")).alias("words"), F.max("stop").alias("stop"), F.min("removed").alias("removed")), "passages")
+    long = F.col("words") >= min_words
+    short = passages.where(~long).select(F.col("id").alias("_id"), F.col("nth").alias("_nth"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("nth") == F.col("_nth"))
+    unsure = saved(spark, hits.join(short, same, "left_semi").select("passage_id").distinct(), "unsure-paragraphs")
+    wide = _wide_enough(spark, docs.withColumnRenamed(id_col, "id"), text, hits.join(side(unsure), "passage_id", "left_semi"), min_words)
+    place = F.struct("id", "first", "end")
+    sure = saved(spark, hits.join(wide.select(place.alias("place")), place.eqNullSafe(F.col("place")), "left_semi").select(
+        F.col("id").alias("_id"), F.col("nth").alias("_nth")).distinct(), "wide-passages")
+    kept = passages.where(long).unionByName(passages.where(~long).join(sure, same, "left_semi"))
     return kept.select("head.row.*", F.col("head.line").alias("paragraph"), "head.start", (F.col("stop") - F.col("head.start")).alias("length"),
                        "head.passage_id", "head.occurrences", "removed")
