@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeside.operators import sentiment, words
+from lakeside.operators import sentiment, wordgame, words
 from lakeside.sources.files import stored
 from lakeside.sources.tables import load_table
 
@@ -83,6 +83,25 @@ def top_words_excluding(spark: SparkSession, tables_dir: str, excluded: str = EX
     return words.top_words(score_all_words(spark, tables_dir), k, exclude=list(excluded))
 
 
+OPENING_WORD_INFORMATION_SQL = f"""WITH {WORDS_CTE},
+answer AS (SELECT g.word, concat({', '.join(
+    f"CASE WHEN g.word[{i}] = h.word[{i}] THEN '2' WHEN contains(h.word, g.word[{i}]) THEN '1' ELSE '0' END" for i in range(1, 6))}) AS f
+  FROM kept g, kept h),
+n AS (SELECT word, f, count(*) AS n, (SELECT count(*) FROM kept) AS total FROM answer GROUP BY word, f)
+SELECT word, count(*) AS feedback_count, max(n) AS largest_group, sum(n / total * log2(total / n)) AS information_bits FROM n GROUP BY word"""
+
+
+def opening_word_information(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the answer to each word tells on average if it is the first guess of a word game."""
+    return wordgame.guess_information(stored(kept_words(spark, tables_dir), "kept-words"))
+
+
+def word_game_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The guesses that the most frequent letters lead to, for every hidden word."""
+    kept = stored(kept_words(spark, tables_dir), "kept-words")
+    return wordgame.play_by_frequency(kept, words.letter_counts(kept))
+
+
 def review_sentiment_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment label of every document, 25 texts per scorer call (offline lexicon
     scorer; pass another factory to :func:`sentiment.label_in_batches` for a service)."""

@@ -12,6 +12,7 @@ CASES = [
     (T.score_all_words, T.SCORE_ALL_WORDS_SQL),
     (T.word_letter_scores, T.WORD_LETTER_SCORES_SQL),
     (T.top_words_excluding, T.TOP_WORDS_EXCLUDING_SQL),
+    (T.opening_word_information, T.OPENING_WORD_INFORMATION_SQL),
 ]
 
 
@@ -63,3 +64,26 @@ def test_letters_without_probability_score_zero(spark):
     w = spark.createDataFrame([("ab",), ("aé",), ("zz",)], "word string")
     got = {r.word: r.score for r in words.score_words(w, counts).collect()}
     assert got == {"ab": 1.0, "aé": 0.75, "zz": 0.0}
+
+
+def plain_feedback(guess, hidden):
+    return "".join("2" if g == h else "1" if g in hidden else "0" for g, h in zip(guess, hidden))
+
+
+def test_word_games_follow_the_rules(spark, tiny):
+    score = {r.letter: r.letter_count for r in T.letter_counts(spark, tiny).collect()}
+    games = {r.word: r for r in T.word_game_backtest(spark, tiny).collect()}
+    assert set(games) == {r.word for r in T.distinct_letter_words(spark, tiny).collect()}
+    for word in sorted(games)[::7]:
+        possible, guesses = sorted(games), []
+        while not guesses or guesses[-1] != word:
+            guesses.append(min(possible, key=lambda w: (-sum(score[c] for c in w), w)))
+            possible = [w for w in possible if plain_feedback(guesses[-1], w) == plain_feedback(guesses[-1], word)]
+        assert (games[word].guesses, games[word].guess_count) == (guesses, len(guesses))
+
+
+def test_word_games_without_words_and_with_one(spark):
+    for made in ([], [("crane",)]):
+        kept = spark.createDataFrame(made, "word string")
+        assert [tuple(r) for r in T.wordgame.guess_information(kept).collect()] == [(w, 1, 1, 0.0) for w, in made]
+        assert [tuple(r) for r in T.wordgame.play_by_frequency(kept, words.letter_counts(kept)).collect()] == [(w, 1, [w]) for w, in made]
