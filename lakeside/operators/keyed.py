@@ -1,13 +1,10 @@
-"""Keyed, partitioned Parquet tables with upserts and deletes (copy-on-write).
+"""Keyed, partitioned Parquet tables with upserts and deletes.
 
-A keyed table is a view over its newest version, which is a catalog table partitioned by the
-partition columns.  Every change rewrites only the partitions it touches, into a new folder,
-registers a version that names the new folders and the untouched old ones, and then replaces the
-view.  Readers so see all of a change or nothing of it, and a job that stops halfway leaves the
-old version in place.  Untouched partitions are neither read nor rewritten.  After the switch, the
-folders that no version names are deleted if this process wrote them, so the table's storage
-holds exactly its current partitions; this assumes one writer and no reader planning against
-the old version at that moment.  Folders that an earlier process wrote stay on storage.
+A keyed table is a catalog table partitioned by the partition columns.  Every change overwrites only the
+partitions that it touches, by Spark's dynamic partition overwrite: the new files are written
+aside and take the place of the old ones when the job commits.  Partitions left without rows are
+dropped.  Untouched partitions are neither read nor rewritten, and nothing but partition values
+reaches the driver.  A table has one writer at a time; a reader at work during a commit may have to start again.
 
 Row rule for a change: per key, the row with the highest ordering value wins; on equal
 ordering an incoming change beats the stored row, and among one commit's own changes the
@@ -16,34 +13,14 @@ one with the largest change id wins.  A delete is an upsert of a row flagged del
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import unquote
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _INCOMING = "_incoming"
 
-# Folders this process wrote for keyed tables.  Only these are ever removed from storage, once no
-# version of a table names them.
-_MADE_HERE: set[str] = set()
-
-
-def _made_here(location: str) -> bool:
-    loc = location.rstrip("/")
-    return any(loc == root or loc.startswith(root + "/") for root in _MADE_HERE)
-
-
-def _remove_folder(spark: SparkSession, location: str | None) -> None:
-    """Delete a superseded or emptied partition folder if this process wrote it."""
-    if not location or not _made_here(location):
-        return
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(location)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
 
 def partition_path(*columns: str) -> F.Column:
     """Partition folder text such as ``year=2019/month=7`` for the given columns."""
@@ -82,44 +59,11 @@ def sync_catalog(spark: SparkSession, table: str, path: str, schema: StructType,
     spark.catalog.recoverPartitions(table)
 
 
-def _register(spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str],
-              folders: dict[tuple, str]) -> None:
-    """Register a version of ``table`` that holds the partitions ``folders``, and switch the view to it.
-
-    The number of catalog statements doesn't depend on the number of partitions.  Readers see the
-    old version until the view is replaced, which is one step."""
-    version = f"{table}_v{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {version} ({cols}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'")
-    parts = []
-    for values, folder in sorted(folders.items()):
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        parts.append(f"PARTITION ({_spec_sql(dict(zip(partition_by, values)), partition_by, schema)}) LOCATION '{location}'")
-    if parts:
-        spark.sql(f"ALTER TABLE {version} ADD {' '.join(parts)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {version}")
-    for row in spark.sql(f"SHOW TABLES LIKE '{table}_v*'").collect():
-        if row.tableName not in (version, table):
-            spark.sql(f"DROP TABLE {row.tableName}")
-
-
-def partition_folders_of(spark: SparkSession, table: str, partition_by: Sequence[str]) -> dict[tuple, str]:
-    """The folder of each partition that ``table`` holds now, from the names of its files."""
-    jvm = spark.sparkContext._jvm
-    uris = {file.rsplit("/", 1)[0] for file in spark.table(table).inputFiles()}
-    return _by_values({jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(u)).toString() for u in uris}, partition_by)
-
-
-def bulk_insert(spark: SparkSession, rows: DataFrame, table: str, root: str,
-                partition_by: Sequence[str]) -> DataFrame:
-    """First load: write ``rows`` into a new folder under ``root``, one sub-folder per
-    partition, and let the view ``table`` read them in place of any earlier rows."""
-    path = f"{root}/load-{uuid.uuid4().hex[:12]}"
-    data_cols = [c for c in rows.columns if c not in partition_by]
-    ordered = rows.select(*data_cols, *partition_by)
-    ordered.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
-    _MADE_HERE.add(_qualified(spark, path))
-    _register(spark, table, path, ordered.schema, partition_by, _written_partitions(spark, path, partition_by))
+def bulk_insert(spark: SparkSession, rows: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:
+    """First load: the new table ``table`` holds ``rows``, in a folder for each partition."""
+    data = [c for c in rows.columns if c not in partition_by]
+    (rows.select(*data, *partition_by).hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+     .option("partitionOverwriteMode", "dynamic").format("parquet").saveAsTable(table))
     return spark.table(table)
 
 
@@ -140,56 +84,25 @@ def pick_winners(stored: DataFrame, incoming: DataFrame, key: Sequence[str], ord
     return best.select(*key, *[F.col("_w")[c].alias(c) for c in payload])
 
 
-def _rewrite_partitions(spark: SparkSession, table: str, root: str, partition_by: Sequence[str],
-                        touched: list, new_rows: DataFrame) -> DataFrame:
-    """Write ``new_rows`` (the full new content of the ``touched`` partitions) to a new folder and
-    register a version of the table that names it for these partitions; those left without
-    rows are gone from it.  Only partition values and file names reach the driver."""
+def _overwrite(spark: SparkSession, table: str, partition_by: Sequence[str], touched: list, rows: DataFrame, left: DataFrame) -> DataFrame:
+    """Let ``rows`` be all that the ``touched`` partitions hold; ``left`` has the partition values of ``rows``."""
     schema = spark.table(table).schema
-    path = f"{root}/commit-{uuid.uuid4().hex[:12]}"
+    filled = {tuple(r) for r in left.select(*partition_by).distinct().collect()}
     # rebalance on the partition columns: few files per partition, a hot partition still split
-    (new_rows.select(*schema.names).hint("rebalance", *partition_by)
-     .write.partitionBy(*partition_by).parquet(path))
-    _MADE_HERE.add(_qualified(spark, path))
-    before = partition_folders_of(spark, table, partition_by)
-    changed = {tuple(str(r[c]) for c in partition_by) for r in touched}
-    after = {part: folder for part, folder in before.items() if part not in changed}
-    after |= _written_partitions(spark, path, partition_by)
-    _register(spark, table, path, schema, partition_by, after)
-    # only now, so that a stop halfway leaves every folder that a version may still name
-    for folder in set(before.values()) - set(after.values()):
-        _remove_folder(spark, folder)
+    rows.select(*schema.names).hint("rebalance", *partition_by).write.mode("overwrite").insertInto(table)
+    for row in touched:
+        if tuple(row[c] for c in partition_by) not in filled:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec_sql(row, partition_by, schema)})")
     return spark.table(table)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
-
-
-def _written_partitions(spark: SparkSession, path: str, partition_by: Sequence[str]) -> dict[tuple, str]:
-    """Partition values present under a freshly written folder and the folder of each, from a
-    listing (metadata only, no file is read)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(path + "/" + "/".join(f"{c}=*" for c in partition_by))
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return _by_values({status.getPath().toString() for status in fs.globStatus(pattern) or []}, partition_by)
-
-
-def _by_values(folders: set[str], partition_by: Sequence[str]) -> dict[tuple, str]:
-    """Partition folders by the values in their names."""
-    names = {f: f.rstrip("/").split("/")[-len(partition_by):] for f in folders}
-    return {tuple(unquote(n.split("=", 1)[1]) for n in parts): f.rstrip("/") for f, parts in names.items()}
-
-
 def _touched_filter(touched: list, partition_by: Sequence[str], schema: StructType):
     """True for rows of the ``touched`` partitions; one look-up, which also prunes the others."""
     values = [F.struct(*[F.lit(r[p]).cast(schema[p].dataType).alias(p) for p in partition_by]) for r in touched]
     return F.struct(*partition_by).isin(values)
 
 
-def upsert(spark: SparkSession, table: str, changes: DataFrame, root: str, key: Sequence[str],
+def upsert(spark: SparkSession, table: str, changes: DataFrame, key: Sequence[str],
            order_by: str, tiebreak: str, partition_by: Sequence[str]) -> DataFrame:
     """Apply one commit of ``changes`` to ``table``: insert new keys, replace stored rows
     that lose to a change, and move keys whose partition changed.
@@ -207,10 +120,12 @@ def upsert(spark: SparkSession, table: str, changes: DataFrame, root: str, key:
     base = current.where(_touched_filter(touched, partition_by, schema))
     incoming = changes.select(*schema.names, tiebreak)
     winners = pick_winners(base, incoming, key, order_by, tiebreak)
-    return _rewrite_partitions(spark, table, root, partition_by, touched, winners)
+    narrow = [*key, order_by, *partition_by]
+    left = pick_winners(base.select(*narrow), incoming.select(*narrow, tiebreak), key, order_by, tiebreak)
+    return _overwrite(spark, table, partition_by, touched, winners, left)
 
 
-def soft_delete(spark: SparkSession, table: str, keys: DataFrame, root: str, key: Sequence[str],
+def soft_delete(spark: SparkSession, table: str, keys: DataFrame, key: Sequence[str],
                 order_by: str, partition_by: Sequence[str], stamp: dict) -> DataFrame:
     """Flag the stored rows of ``keys`` as deleted and give them the ``stamp`` columns
     (e.g. a new commit time); the rows stay readable.  Done as an upsert whose changes
@@ -220,15 +135,15 @@ def soft_delete(spark: SparkSession, table: str, keys: DataFrame, root: str, key
     for c, v in stamp.items():
         flagged = flagged.withColumn(c, F.lit(v).cast(current.schema[c].dataType))
     flagged = flagged.withColumn("_change", F.lit(0).cast("long"))
-    return upsert(spark, table, flagged, root, key, order_by, "_change", partition_by)
+    return upsert(spark, table, flagged, key, order_by, "_change", partition_by)
 
 
-def hard_delete(spark: SparkSession, table: str, root: str, partition_by: Sequence[str],
+def hard_delete(spark: SparkSession, table: str, partition_by: Sequence[str],
                 keys: DataFrame | None = None, key: Sequence[str] = ()) -> DataFrame:
     """Remove rows: those of ``keys`` when given, otherwise those flagged deleted.
 
     Partitions holding removed rows are rewritten without them; a partition left empty
-    is dropped from the catalog and from storage (see the module's folder rule)."""
+    is dropped from the catalog and from storage."""
     current = spark.table(table)
     schema = current.schema
     if keys is None:
@@ -243,7 +158,20 @@ def hard_delete(spark: SparkSession, table: str, root: str, partition_by: Sequen
         kept = base.where(~F.col("deleted"))
     else:
         kept = base.join(keys.select(*key).distinct(), list(key), "left_anti")
-    return _rewrite_partitions(spark, table, root, partition_by, touched, kept)
+    return _overwrite(spark, table, partition_by, touched, kept, kept)
+
+
+def versions(log: DataFrame, key: str, order_by: str, commit: str, tiebreak: str) -> DataFrame:
+    """Every version that each key has had: the changes of ``log`` that won, with ``to_commit``, the commit that
+    gave the key its next version.
+
+    One change can win in each commit.  It does if no earlier commit had a higher ordering value."""
+    values = [c for c in log.columns if c not in (key, commit)]
+    best = log.groupBy(key, commit).agg(F.max_by(F.struct(*values), F.struct(order_by, tiebreak)).alias("_w"))
+    by_commit = Window.partitionBy(key).orderBy(commit)
+    before = F.max(f"_w.{order_by}").over(by_commit.rowsBetween(Window.unboundedPreceding, -1))
+    won = best.withColumn("_before", before).where(F.col("_before").isNull() | (F.col(f"_w.{order_by}") >= F.col("_before")))
+    return won.select(key, commit, "_w.*", F.lead(commit).over(by_commit).alias("to_commit"))
 
 
 def current_rows(log: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@ deletes, catalog sync and the commit audit.
 
 The change log holds commit 0 (the bulk load) and later commits of updates, inserts and
 deletes.  The table is keyed on ``id``, ordered by ``sk`` and partitioned by
-``year``/``month``; see :mod:`lakeside.operators.keyed` for the copy-on-write mechanics.
+``year``/``month``; see :mod:`lakeside.operators.keyed` for how changes are applied.
 """
 
 from __future__ import annotations
@@ -33,18 +33,17 @@ def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class KeyedTableRun:
-    """One keyed table in its own folder and catalog entry, for a job run."""
+    """One keyed table of the catalog, for a job run."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.table = unique_name(name)
-        self.root = run_dir(spark, name)
 
     def bulk_insert(self, rows: DataFrame) -> DataFrame:
-        return kt.bulk_insert(self.spark, rows.select(*TABLE_COLUMNS), self.table, self.root, PARTITION_BY)
+        return kt.bulk_insert(self.spark, rows.select(*TABLE_COLUMNS), self.table, PARTITION_BY)
 
     def upsert(self, commit: DataFrame) -> DataFrame:
-        return kt.upsert(self.spark, self.table, commit.select(*TABLE_COLUMNS, TIEBREAK), self.root, KEY,
+        return kt.upsert(self.spark, self.table, commit.select(*TABLE_COLUMNS, TIEBREAK), KEY,
                          ORDER_BY, TIEBREAK, PARTITION_BY)
 
     def rows(self) -> DataFrame:
@@ -126,7 +125,7 @@ def soft_delete_keys(spark: SparkSession, tables_dir: str, modulus: int = 10, re
     table, with a new commit time; the flagged rows stay readable."""
     run = apply_change_log(spark, tables_dir, name="keyed_soft")
     keys = run.rows().select("id").where(F.pmod("id", F.lit(modulus)) == remainder)
-    kt.soft_delete(spark, run.table, keys, run.root, KEY, ORDER_BY, PARTITION_BY,
+    kt.soft_delete(spark, run.table, keys, KEY, ORDER_BY, PARTITION_BY,
                    {"commit_time": SOFT_DELETE_STAMP})
     return run.rows().select("id", "sk", "txt", "year", "month", "deleted", "commit_time")
 
@@ -140,7 +139,7 @@ def hard_delete_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove the final table's rows whose current state is deleted; partitions left
     empty are dropped from the table."""
     run = apply_change_log(spark, tables_dir, name="keyed_hard")
-    kt.hard_delete(spark, run.table, run.root, PARTITION_BY)
+    kt.hard_delete(spark, run.table, PARTITION_BY)
     return run.rows().select("id", "sk", "txt", "year", "month", "commit_time")
 
 
@@ -160,7 +159,7 @@ def sync_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     over the table folder and discover its partitions.  Returns the rows per partition
     as seen through the new entry (year, month, row_count)."""
     run = apply_change_log(spark, tables_dir, name="keyed_sync")
-    folder = f"{run.root}/snapshot"
+    folder = run_dir(spark, "keyed_snapshot")
     rows = run.rows()
     rows.write.partitionBy(*PARTITION_BY).parquet(folder)
     table = unique_name("keyed_synced")
@@ -212,3 +211,18 @@ def keyed_table_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = changes(spark, tables_dir)
     old, new = (kt.current_rows(log.where(F.col("commit_no") <= n), KEY, [ORDER_BY, "commit_no", TIEBREAK]) for n in (1, 3))
     return kt.version_diff(old, new, "id", ["sk", "txt", "year", "month"])
+
+
+KEYED_TABLE_HISTORY_SQL = f"""
+WITH best AS (SELECT *, {_DUCK_DELETED} AS deleted FROM record_changes
+              QUALIFY row_number() OVER (PARTITION BY id, commit_no ORDER BY sk DESC, change_id DESC) = 1),
+won AS (SELECT * FROM best QUALIFY sk >= coalesce(max(sk) OVER (PARTITION BY id ORDER BY commit_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), sk))
+SELECT id, sk, txt, year, month, deleted, commit_time, commit_no AS from_commit,
+       lead(commit_no) OVER (PARTITION BY id ORDER BY commit_no) AS to_commit FROM won
+"""
+
+
+def keyed_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each key, with the commits between which it was the current one."""
+    found = kt.versions(changes(spark, tables_dir), "id", ORDER_BY, "commit_no", TIEBREAK)
+    return found.select("id", "sk", "txt", "year", "month", "deleted", "commit_time", F.col("commit_no").alias("from_commit"), "to_commit")

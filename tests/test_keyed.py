@@ -1,5 +1,9 @@
 """Keyed-table jobs: upserts, deletes and audits checked against SQL over the change log."""
 
+import glob
+import os
+from urllib.parse import unquote
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,13 +21,20 @@ CASES = [
     (k.sync_catalog_table, k.SYNC_CATALOG_TABLE_SQL),
     (k.keyed_table_version_diff, k.KEYED_TABLE_VERSION_DIFF_SQL),
     (k.partition_path_text, k.PARTITION_PATH_TEXT_SQL),
+    (k.keyed_table_history, k.KEYED_TABLE_HISTORY_SQL),
 ]
 
 
 def _parts(run):
-    """Partitions of the registered version behind the table."""
-    version, = [r.tableName for r in run.spark.sql(f"SHOW TABLES LIKE '{run.table}_v*'").collect()]
-    return {r[0] for r in run.spark.sql(f"SHOW PARTITIONS {version}").collect()}
+    """Partitions that the catalog lists for the table."""
+    return {r[0] for r in run.spark.sql(f"SHOW PARTITIONS {run.table}").collect()}
+
+
+def _files(run):
+    """The data files of each partition folder in storage."""
+    place = run.spark.sql(f"DESCRIBE EXTENDED {run.table}").where("col_name = 'Location'").first().data_type
+    folders = glob.glob(f"{place.removeprefix('file:')}/year=*/month=*")
+    return {"/".join(unquote(f).split("/")[-2:]): sorted(os.listdir(f)) for f in folders}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -33,16 +44,19 @@ def test_matches_sql(spark, sf, job, sql):
 
 def test_hard_delete_drops_emptied_partition(spark, sf):
     run = k.apply_change_log(spark, sf, name="keyed_hard_check")
-    kt.hard_delete(spark, run.table, run.root, k.PARTITION_BY)
+    kt.hard_delete(spark, run.table, k.PARTITION_BY)
     parts = _parts(run)
-    assert "year=2019/month=1" not in parts
-    assert parts
-    import glob
-    root = run.root.replace("file:", "")
-    assert not glob.glob(f"{root}/*/year=2019/month=1")
-    # storage holds exactly the partitions that the table lists, one folder each
-    folders = {"/".join(p.split("/")[-2:]) for p in glob.glob(f"{root}/*/year=*/month=*")}
-    assert len(glob.glob(f"{root}/*/year=*/month=*")) == len(parts) and folders == parts
+    assert parts and "year=2019/month=1" not in parts
+    # storage holds exactly the partitions that the table lists
+    assert set(_files(run)) == parts
+
+
+def test_history_gives_the_table_after_each_commit(spark, sf):
+    history = k.keyed_table_history(spark, sf).drop("from_commit", "to_commit")
+    for c in (0, 1, 2, 3):
+        then = k.keyed_table_history(spark, sf).where(f"from_commit <= {c} and (to_commit is null or to_commit > {c})").select(history.columns)
+        run = k.apply_change_log(spark, sf, upto=c, name="keyed_then")
+        assert sorted(rows_of(then), key=str) == sorted(rows_of(run.rows().select(history.columns)), key=str)
 
 
 def test_upsert_twice_is_idempotent(spark, sf):
@@ -89,9 +103,9 @@ def test_partition_values_with_special_signs_survive_an_upsert(spark):
     changes = [(i, 2, "new", False, 1, "t1", v, 1, i) for i, v in enumerate(values)]
     run.upsert(spark.createDataFrame(changes, cols + ", change_id long"))
     assert sorted((r.id, r.txt, r.year) for r in run.rows().collect()) == [(i, "new", v) for i, v in enumerate(values)]
-    # a commit that touches one partition leaves the folders of all others in place
-    before = kt.partition_folders_of(spark, run.table, k.PARTITION_BY)
+    # a commit that touches one partition leaves the files of all others in place
+    before = _files(run)
     run.upsert(spark.createDataFrame([(0, 3, "newer", False, 2, "t2", "R&D", 1, 9)], cols + ", change_id long"))
-    after = kt.partition_folders_of(spark, run.table, k.PARTITION_BY)
-    assert {p for p in before if before[p] != after[p]} == {("R&D", "1")} and len(after) == len(values)
+    after = _files(run)
+    assert {p for p in before if before[p] != after[p]} == {"year=R&D/month=1"} and len(after) == len(values)
     assert sorted((r.id, r.txt) for r in run.rows().collect()) == [(0, "newer"), *[(i, "new") for i in range(1, 6)]]
