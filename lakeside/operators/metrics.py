@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 SERIES = ["cluster_id", "metric"]
 
@@ -73,10 +72,11 @@ def first_idle(entities: DataFrame, metrics: DataFrame, as_of: dt.datetime, metr
     age = F.unix_micros("ts") - F.unix_micros("created_at")
     idle = points.where("most = 0").join(running, "cluster_id").where(
         (age > 0) & (age <= max_age_days * 86_400_000_000) & (F.col("ts") <= F.col("end")))
-    before = F.lag("ts", slots - 1).over(Window.partitionBy("cluster_id").orderBy("ts"))
-    apart = F.unix_micros("ts") - F.unix_micros(before)
-    # slots lie on whole steps, so this many in so short a time have no gap
-    whole = idle.withColumn("apart", apart).where(F.col("apart") == (slots - 1) * step_seconds * 1_000_000)
+    # an idle slot vouches for itself and for the slots one step later, two steps later and so on
+    step = step_seconds * 1_000_000
+    vouched = idle.select("cluster_id", "end", F.unix_micros("ts").alias("at"), F.explode(F.sequence(F.lit(0), F.lit((slots - 1) * step), F.lit(step))).alias("later"))
+    whole = (vouched.groupBy("cluster_id", "end", F.timestamp_micros(F.col("at") + F.col("later")).alias("ts"))
+             .agg(F.count("*").alias("n"), F.min("later").alias("own")).where((F.col("n") == slots) & (F.col("own") == 0)))
     first = whole.groupBy("cluster_id", "end").agg(F.min("ts").alias("idle_at"))
     saved = F.floor((F.unix_micros("end") - F.unix_micros("idle_at")) / 1_000_000).cast("long")
     return first.select("cluster_id", "idle_at", saved.alias("saved_seconds"))
@@ -112,3 +112,34 @@ def threshold_breaches(averages: DataFrame, rules: DataFrame) -> DataFrame:
     fired: Column = (((F.col("comparison") == ">") & (F.col("avg_value") > F.col("threshold")))
                      | ((F.col("comparison") == "<") & (F.col("avg_value") < F.col("threshold"))))
     return j.where(fired).select("cluster_id", "window_start", "metric", "avg_value", "rule", "adjustment")
+
+
+# Instance groups: the metric whose rules they follow, and their instances at the start, at least and at most.
+INSTANCE_GROUPS = [("core", "HDFSUtilization", 2, 1, 10), ("task", "YARNMemoryAvailablePercentage", 0, 0, 10)]
+
+
+def replay_scaling(averages: DataFrame, breaches: DataFrame, groups: DataFrame) -> DataFrame:
+    """How the instance groups of each cluster would have grown: one row per cluster and group.
+
+    ``groups`` has ``instance_group``, ``metric``, ``start``, ``least`` and ``most``; it is a handful of rows.  In order of time, each of
+    the ``breaches`` changes its group by its adjustment, unless that would leave the limits; then it counts as
+    ``blocked``.  A group without breaches keeps its size.  The breaches of one cluster and group, two numbers for
+    each window, are gone through as one array."""
+    groups = F.broadcast(groups)
+    fired = breaches.groupBy("cluster_id", "metric").agg(F.array_sort(F.collect_list(F.struct("window_start", "adjustment"))).alias("steps"))
+    every = averages.select("cluster_id", "metric").distinct().join(groups, "metric").join(fired, ["cluster_id", "metric"], "left")
+    names = ("outs", "ins", "blocked", "peak", "size")
+
+    def step(now: Column, change: Column) -> Column:
+        by = change["adjustment"]
+        size = now["size"] + by
+        fits = size.between(now["least"], now["most"])
+        new = [now["outs"] + (fits & (by > 0)).cast("long"), now["ins"] + (fits & (by < 0)).cast("long"), now["blocked"] + (~fits).cast("long"),
+               F.when(fits, F.greatest(now["peak"], size)).otherwise(now["peak"]), F.when(fits, size).otherwise(now["size"])]
+        return F.struct(*[c.alias(n) for n, c in zip(names, new)], now["least"].alias("least"), now["most"].alias("most"))
+
+    zero = F.lit(0).cast("long")
+    begin = F.struct(zero.alias("outs"), zero.alias("ins"), zero.alias("blocked"), F.col("start").alias("peak"), F.col("start").alias("size"), "least", "most")
+    end = F.coalesce(F.aggregate("steps", begin, step), begin)
+    return every.withColumn("end", end).select("cluster_id", "instance_group", F.col("end.outs").alias("scale_outs"), F.col("end.ins").alias("scale_ins"),
+                                               "end.blocked", F.col("end.peak").alias("peak_size"), F.col("end.size").alias("final_size"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeside.functions.clean import norm_label, parse_order_date
@@ -275,3 +275,24 @@ def order_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_checked_order_lines(order_lines(spark, tables_dir), path)
     held = spark.read.parquet(path).where(F.col("outcome") == "quarantine")
     return held.select(*ORDER_LINE_COLUMNS, "failed_rule")
+
+
+SALES_RESTATEMENTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM order_lines),
+m AS (SELECT date_trunc('month', {_DUCK_ORDER_DATE})::DATE AS order_month, date_trunc('month', loaded_at AT TIME ZONE 'UTC')::DATE AS load_month,
+             quantity * unit_price AS sales FROM d WHERE {_DUCK_ORDER_DATE} IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL),
+g AS (SELECT order_month, load_month, count(*) AS added_lines, sum(sales) AS added_sales FROM m GROUP BY ALL)
+SELECT *, sum(added_sales) OVER (PARTITION BY order_month ORDER BY load_month) AS sales_to_date FROM g
+"""
+
+
+def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales of each month as they stood after every month of loading."""
+    columns = ["order_date", "quantity", "unit_price", "loaded_at"]
+    lines = rel.distinct_rows(order_lines(spark, tables_dir), columns, WIDE)
+    loaded = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    months = lines.select(F.trunc(parse_order_date("order_date"), "month").alias("order_month"), F.trunc(loaded, "month").alias("load_month"),
+                          (F.col("quantity") * F.col("unit_price")).alias("sales")).where("order_month is not null and sales is not null")
+    added = months.groupBy("order_month", "load_month").agg(F.count("*").alias("added_lines"), F.sum("sales").alias("added_sales"))
+    so_far = Window.partitionBy("order_month").orderBy("load_month")
+    return added.withColumn("sales_to_date", F.sum("added_sales").over(so_far))

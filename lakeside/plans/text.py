@@ -107,3 +107,12 @@ def review_sentiment_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     scorer; pass another factory to :func:`sentiment.label_in_batches` for a service)."""
     docs = load_table(spark, tables_dir, "documents")
     return sentiment.label_in_batches(docs, "doc_id", "text", sentiment.lexicon_scorer, batch_size=25)
+
+
+def review_sentiment_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every review by what rated reviews with the same words thought; a fifth of the ratings is held out."""
+    reviews = load_table(spark, tables_dir, "reviews").select("review_id", "stars", "review_text")
+    rated = reviews.where(F.col("stars").isin(1, 2, 4, 5) & (F.col("review_id") % 5 != 0)).withColumn("praise", F.col("stars") > 3)
+    scored = sentiment.score_texts(reviews, "review_id", "review_text", sentiment.learn_word_scores(rated, "review_text", "praise"))
+    label = F.when(F.col("score") >= 0.5, "POSITIVE").when(F.col("score") < 0.5, "NEGATIVE")
+    return scored.select("review_id", label.alias("sentiment"), "score")

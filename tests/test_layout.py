@@ -120,3 +120,12 @@ def test_bucket_writers_grow_with_the_rows(spark, scratch):
     lay.write_hash_partitioned(df, "k", 2, f"{scratch}/many", rows_per_task=400)
     few, many = (lay.scan_with_lineage(spark, f"{scratch}/{p}").select("_file").distinct().count() for p in ("few", "many"))
     assert few <= 3 and many >= 10
+
+
+def test_equal_rows_spread_over_the_salts(spark, scratch):
+    spark.createDataFrame([(7, "same")] * 10_000, "site long, note string").coalesce(2).write.parquet(f"{scratch}/rows")
+    sizes = []
+    for _ in range(2):
+        salted, _ = lay.salt_keys(spark.read.parquet(f"{scratch}/rows"), "site", 100, lay.place_in_file())
+        sizes.append(sorted((r.salt, r["count"]) for r in salted.groupBy("salt").count().collect()))
+    assert sizes[0] == sizes[1] and len(sizes[0]) == 100 and max(n for _, n in sizes[0]) < 160

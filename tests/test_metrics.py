@@ -8,6 +8,7 @@ from lakeside.functions.payload import split_lines
 from lakeside.operators import events as ev
 from lakeside.operators import metrics as mx
 from lakeside.plans import metrics as M
+from lakeside.streaming.totals import DailyTotals
 from tests.compare import assert_same, rows_of
 
 CASES = [
@@ -16,6 +17,7 @@ CASES = [
     (M.idle_cluster_report, M.IDLE_CLUSTER_REPORT_SQL),
     (M.idle_shutdown_backtest, M.IDLE_SHUTDOWN_BACKTEST_SQL),
     (M.autoscale_rule_breaches, M.AUTOSCALE_RULE_BREACHES_SQL),
+    (M.autoscale_capacity_backtest, M.AUTOSCALE_CAPACITY_BACKTEST_SQL),
 ]
 
 
@@ -83,6 +85,14 @@ def test_late_events_count_in_every_batch_order(spark, scratch):
     got = sorted((r.window_start.day, r.interruptions) for r in ev.interruption_counts(stored).collect())
     assert got == [(5, 1), (8, 1)]
 
+    read = []  # the days whose events each batch works through
+    totals = DailyTotals(spark, f"{scratch}/totals", "event_time", lambda w: M.with_day(ev.interruption_counts(w)))
+    renew = totals.total
+    totals.total = lambda events: (read.append(sorted(r[0] for r in events.select("event_day").distinct().collect())), renew(events))[1]
+    totals.run(ev.enrich_by_tag(ev.spot_warnings(ev.stream_lines(stream)), owners))
+    assert sorted((r.window_start.day, r.interruptions) for r in totals.totals().collect()) == got
+    assert [len(days) for days in read] == [0, 1, 1, 1]
+
 
 def _events(spark, sf):
     import datetime as dt
@@ -123,3 +133,45 @@ def test_spot_owner_matches_python(spark, sf):
            if kind == "Spot Interruption Warning" and d.get("instance-id") in owners}
     got = {r.event_id: (r.event_time, r.instance_id, r.cluster_id) for r in M.spot_event_owner(spark, sf).collect()}
     assert got == exp and got
+
+
+def _changes(spark):
+    """State changes made up for the test, one of them sent twice."""
+    at = lambda minute: dt.datetime(2025, 3, 31, 23, minute, tzinfo=dt.timezone.utc)
+    rows = [("a", at(0), "c", "RUNNING"), ("a", at(0), "c", "RUNNING"), ("b", at(10), "c", "WAITING"), (None, at(10), "c", "ENDED"), ("d", at(20), "c", "RUNNING"),
+            ("d", at(20), "c", None), ("e", None, "c", "LOST"), (None, at(30), "x", None), (None, None, "y", "ONLY"), ("z", at(30) + dt.timedelta(days=1), "x", "LATER")]
+    return spark.createDataFrame(rows, "event_id string, event_time timestamp, cluster_id string, state string")
+
+
+def test_latest_state_of_events_without_id_time_or_state(spark):
+    got = {r.cluster_id: r.state for r in ev.latest_state(_changes(spark)).collect()}
+    assert got == {"c": "RUNNING", "x": "LATER", "y": "ONLY"}
+
+
+def test_events_without_a_cluster_are_no_state_changes(spark):
+    line = '{"detail-type": "Cluster State Change", "time": "2025-01-01T00:00:00Z", "detail": {%s}}'  # made up for the test
+    lines = spark.createDataFrame([(line % '"state": "RUNNING"',), (line % '"state": "RUNNING", "cluster-id": "j"',)], "line string")
+    assert [(r.event_id, r.cluster_id) for r in ev.state_changes(lines).collect()] == [(None, "j")]
+
+
+def test_time_in_state(spark):
+    got = {(r.cluster_id, r.state): (r.times_entered, r.seconds) for r in ev.time_in_state(_changes(spark), M.AS_OF).collect()}
+    assert got == {("c", "RUNNING"): (2, 3000.0), ("c", "WAITING"): (1, 600.0), ("x", None): (1, 1800.0)}
+
+
+def test_time_in_state_adds_up(spark, sf):
+    changes = ev.state_changes(ev.stream_lines(spark.read.parquet(f"{sf}/shard_records.parquet"))).where("event_time < '2025-04-01'")
+    first = {r[0]: r[1] for r in changes.groupBy("cluster_id").agg({"event_time": "min"}).collect()}
+    total = {}
+    for r in M.cluster_time_in_state(spark, sf).collect():
+        total[r.cluster_id] = total.get(r.cluster_id, 0) + r.seconds
+    assert total == pytest.approx({c: (dt.datetime(2025, 4, 1) - t).total_seconds() for c, t in first.items()})
+
+
+def test_idle_slots_off_the_grid(spark):
+    at = lambda minute: dt.datetime(2025, 1, 5, 0, minute)
+    cluster = "cluster_id string, created_at timestamp, ended_at timestamp, termination_protected boolean"
+    clusters = spark.createDataFrame([(c, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 6), None) for c in "ab"], cluster)
+    slots = [("a", m) for m in (0, 3, 10)] + [("b", m) for m in (0, 5, 7, 10)]
+    points = spark.createDataFrame([(c, "AppsRunning", at(m), 0.0) for c, m in slots], "cluster_id string, metric string, ts timestamp, value double")
+    assert [(r.cluster_id, r.idle_at) for r in mx.first_idle(clusters, points, M.AS_OF).collect()] == [("b", at(10))]

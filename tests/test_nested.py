@@ -85,3 +85,11 @@ def test_explode_with_default(spark):
                                "doc int, pt array<struct<id: string, type: string>>")
     got = sorted(rows_of(nz.explode_with_default(df, "pt", {"id": "", "type": ""})), key=str)
     assert got == [(1, "p", None), (2, "", ""), (3, "", "")]
+
+
+def test_white_space_in_xml_text_is_kept(spark):
+    from lakeside.sources.nested import RECORD_XML_SCHEMA, good, parse_xml
+
+    body = '<record attribute1=" a "><field1>5</field1><field2>  b &amp; c </field2><nls><ns2><nf12> x</nf12></ns2></nls></record>'
+    r = good(parse_xml(spark.createDataFrame([(1, body)], "doc_id long, body string"), "body", RECORD_XML_SCHEMA, ("doc_id",))).first()
+    assert (r._attribute1, r.field1, r.field2, r.nls.ns2[0].nf12) == (" a ", 5, "  b & c ", " x")

@@ -16,6 +16,7 @@ CASES = [
     (o.late_order_files, o.LATE_ORDER_FILES_SQL),
     (o.order_lines_typed_clean, o.ORDER_LINES_TYPED_CLEAN_SQL),
     (o.order_lines_quarantine, o.ORDER_LINES_QUARANTINE_SQL),
+    (o.sales_restatements, o.SALES_RESTATEMENTS_SQL),
     (w.buyer_sites_orders_by_segment, w.BUYER_SITES_ORDERS_BY_SEGMENT_SQL),
     (w.order_segment_etl, w.ORDER_SEGMENT_ETL_SQL),
     (w.ship_mode_summary, w.SHIP_MODE_SUMMARY_SQL),

@@ -87,3 +87,22 @@ def test_word_games_without_words_and_with_one(spark):
         kept = spark.createDataFrame(made, "word string")
         assert [tuple(r) for r in T.wordgame.guess_information(kept).collect()] == [(w, 1, 1, 0.0) for w, in made]
         assert [tuple(r) for r in T.wordgame.play_by_frequency(kept, words.letter_counts(kept)).collect()] == [(w, 1, [w]) for w, in made]
+
+
+def test_learned_sentiment_agrees_with_held_out_ratings(spark, sf):
+    stars = {r.review_id: r.stars for r in spark.read.parquet(f"{sf}/reviews.parquet").collect()}
+    rows = T.review_sentiment_learned(spark, sf).collect()
+    assert {r.review_id for r in rows} == set(stars) and len(rows) == len(stars)
+    for label, wanted in (("POSITIVE", (4, 5)), ("NEGATIVE", (1, 2))):
+        own = [r.sentiment == label for r in rows if r.review_id % 5 == 0 and r.sentiment and stars[r.review_id] in wanted]
+        assert sum(own) > 0.75 * len(own) > 0
+
+
+def test_learned_sentiment_on_small_rows(spark):
+    # reviews made up for the test
+    rated = spark.createDataFrame([("Fine zib", True), ("fine, and zib!", True), ("not fine wug", False), ("WUG not fine", False)], "text string, praise boolean")
+    texts = spark.createDataFrame([(1, "  ZIB "), (2, "zib"), (3, "wug"), (4, None), (5, "12 !"), (6, "unseen"), (7, "Not fine")], "id int, text string")
+    got = {r.id: r.score for r in sentiment.score_texts(texts, "id", "text", sentiment.learn_word_scores(rated, "text", "praise")).collect()}
+    assert got[1] == got[2] > 0.5 > got[3] and got[7] < 0.5 and (got[4], got[5], got[6]) == (None, None, 0.5)
+    one_sided = sentiment.learn_word_scores(rated.where("praise"), "text", "praise")
+    assert {r.score for r in sentiment.score_texts(texts, "id", "text", one_sided).collect()} == {None}
