@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeside.functions.payload import split_lines
@@ -156,14 +156,36 @@ class ShardIngest:
         rows.write.mode("overwrite").partitionBy("day").parquet(f"{self.ledger}/records/chunk={chunk}")
 
     def write_positions(self, recs: DataFrame, chunk: str, batch_id: int) -> DataFrame:
-        offs = recs.groupBy("shard_id").agg(F.max_by(F.col("seq_no"), position()).alias("checkpoint"),
-                                            F.max(position()).alias("_p"))
-        rows = offs.select(F.col("shard_id").alias("lease_key"), F.lit(batch_id).cast("long").alias("batch_id"),
+        """Save how far each shard has got in this batch, for each day of arrival."""
+        offs = recs.groupBy("shard_id", "day").agg(F.max_by(F.col("seq_no"), position()).alias("checkpoint"),
+                                                   F.max(position()).alias("_p"))
+        rows = offs.select(F.col("shard_id").alias("lease_key"), F.lit(batch_id).cast("long").alias("batch_id"), "day",
                            "checkpoint", F.col("_p.u").cast("long").alias("checkpoint_sub_seq"),
                            (F.unix_seconds(F.current_timestamp()) + F.lit(EXPIRY_SECONDS)).alias("expiry"))
         rows.write.mode("overwrite").parquet(f"{self.ledger}/chunk={chunk}")
         return self.spark.read.parquet(f"{self.ledger}/chunk={chunk}")
 
+    def positions_by_day(self, origin: dt.datetime) -> DataFrame:
+        """The positions after each day that brought records, of all shards seen by then, also of those
+        that the day brought nothing for.  ``batch_id`` counts days from ``origin``, a midnight in UTC.
+
+        A record that comes late counts from the day it arrived on, whichever batch took it in."""
+        chunks = self._complete()
+        if not chunks:
+            return self.spark.createDataFrame([], OFFSET_SCHEMA)
+        saved = self.spark.read.option("basePath", self.ledger).parquet(f"{self.ledger}/chunk=*").where(F.col("chunk").isin(chunks))
+        place = F.struct(seq_order("checkpoint").alias("s"), F.col("checkpoint_sub_seq").alias("u"), "checkpoint")
+        reached = saved.groupBy("lease_key", F.col("day").cast("date").alias("day")).agg(F.max(place).alias("_p"))
+        days = reached.select("day").distinct()
+        last = reached.agg(F.max("day")).first()[0]
+        every = (reached.groupBy("lease_key").agg(F.min("day").alias("first"))
+                 .select("lease_key", F.explode(F.sequence("first", F.lit(last))).alias("day")).join(days, "day", "left_semi"))
+        so_far = F.max("_p").over(Window.partitionBy("lease_key").orderBy("day"))
+        number = F.unix_date("day").cast("long") - int(origin.timestamp()) // 86400
+        return every.join(reached, ["lease_key", "day"], "left").select("lease_key", number.alias("batch_id"), so_far.alias("_p")).select(
+            "lease_key", "batch_id", "_p.checkpoint", F.col("_p.u").alias("checkpoint_sub_seq"),
+            ((F.col("batch_id") + 1) * 86400 + int(origin.timestamp()) + EXPIRY_SECONDS).alias("expiry"))
+
     def write_snapshot(self, version: int, snap: DataFrame | None, offs: DataFrame) -> None:
         """Newest position per shard: the previous snapshot merged with this batch."""
         new = offs.select(F.col("lease_key").alias("shard_id"), F.lpad("checkpoint", SEQ_WIDTH, "0").alias("s"),

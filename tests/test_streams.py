@@ -145,3 +145,25 @@ def test_damaged_files_are_an_error_and_missing_ones_are_not(spark, scratch):
         f.write("not a table")
     with pytest.raises(Exception):
         read_batches(spark, f"{scratch}/bad", "a long").count()
+
+
+def test_positions_after_each_day_survive_a_stop(spark, sf, scratch):
+    schema = _land_in_arrival_order(spark, sf, f"{scratch}/src")
+
+    def positions(name, crash):
+        job = _CrashAt(spark, f"{scratch}/{name}/lines", f"{scratch}/{name}/ledger", f"{scratch}/{name}/ckpt")
+        job.crash_batch = crash
+        for _ in range(2 if crash else 1):
+            try:
+                job.run(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src/*"))
+            except Exception:
+                assert crash
+        return sorted(rows_of(job.positions_by_day(ST.ORIGIN)))
+
+    whole = positions("once", None)
+    assert whole == positions("stopped", 2)
+    # the last day has a row for every shard, at its furthest record
+    last = max(r[1] for r in whole)
+    recs = spark.read.parquet(f"{sf}/shard_records.parquet").select("shard_id", "seq_no").distinct().collect()
+    furthest = {s: max(int(r.seq_no) for r in recs if r.shard_id == s) for s in {r.shard_id for r in recs}}
+    assert {r[0]: int(r[2]) for r in whole if r[1] == last} == furthest
