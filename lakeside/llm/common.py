@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ def side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def keeping_columns(docs: DataFrame, added: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` makes of ``docs``, with the columns of ``docs`` and their values, even where ``step`` adds
+    columns of the same names (``added``)."""
+    own = {c: f"_own_{c}" for c in added if c in docs.columns}
+    return step(docs.withColumnsRenamed(own)).select([F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     plain = F.octet_length(text) == F.length(text)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeside.llm.common import ascii_lower, saved, side
+from lakeside.llm.common import ascii_lower, keeping_columns, saved, side
 
 #: Characters of a text that the second refinement compares.
 PREFIX = 256
@@ -61,7 +61,9 @@ def mark_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 def drop_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of equal texts, with the columns of ``docs``: the row with the
     largest id, and any one of them where that id repeats."""
-    marked = mark_duplicates(spark, docs, id_col, text).where("kept")
-    once = marked.where("keep_rows = 1").select(docs.columns)
-    repeated = marked.where("keep_rows > 1").withColumn("_digest", text_digest(text))
-    return once.unionByName(repeated.dropDuplicates([id_col, "_digest"]).select(docs.columns))
+    def once(rows: DataFrame) -> DataFrame:
+        marked = mark_duplicates(spark, rows, id_col, text).where("kept")
+        repeated = marked.where("keep_rows > 1").withColumn("_digest", text_digest(text))
+        return marked.where("keep_rows = 1").unionByName(repeated.dropDuplicates([id_col, "_digest"]).drop("_digest"))
+
+    return keeping_columns(docs, ["keep_id", "group_size", "kept", "keep_rows"], once)

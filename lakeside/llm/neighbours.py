@@ -81,6 +81,9 @@ class Tree:
         apart = np.maximum(np.maximum(self.low - point, point - self.high), 0)
         return np.flatnonzero((apart**2).sum(1) <= reach**2)
 
+#: Cosines that agree in so many decimals are equal: those of parallel vectors differ by rounding only.
+TIE_DIGITS = 12
+
 
 def usable(vector: Column) -> Column:
     """True for a vector with finite components that aren't all zero."""
@@ -97,9 +100,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors**2).sum(1, keepdims=True))
 
 
-def _search(cell: np.ndarray, shadow: np.ndarray, query: np.ndarray, at: np.ndarray, k: int, quantile: float,
+def _search(cell: np.ndarray, ids: np.ndarray, shadow: np.ndarray, query: np.ndarray, at: np.ndarray, k: int, quantile: float,
             worst: float) -> tuple[list[int], list[float]]:
-    """The ``k`` rows of ``cell`` nearest to ``query``, taken in order of projected distance.
+    """The ``k`` rows of ``cell`` nearest to ``query``, taken in order of projected distance; ties go by ``ids``.
 
     ``worst`` is a squared distance that the k nearest don't exceed, as known so far."""
     apart = ((shadow - at) ** 2).sum(1)
@@ -109,7 +112,7 @@ def _search(cell: np.ndarray, shadow: np.ndarray, query: np.ndarray, at: np.ndar
     while begin < len(rows) and apart[rows[begin]] <= quantile * worst:
         part = rows[begin : begin + step]
         found, scores = np.concatenate([found, part]), np.concatenate([scores, (cell[part] * query).sum(1)])
-        best = np.argsort(-scores, kind="stable")[:k]
+        best = np.lexsort((ids[found], -scores.round(TIE_DIGITS)))[:k]
         found, scores = found[best], scores[best]
         if len(found) == k:
             worst = min(worst, max(0.0, 2 - 2 * scores[-1]) + 1e-12)
@@ -176,10 +179,11 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: Column, k: int = 5
                     if cell is None:
                         own = pd.concat(parts)
                         cell, ids = _unit(_matrix(own["v"])), own["ids"].to_numpy()
+                        first = np.array([i[0] for i in ids])
                         shadow = cell @ weights
                     asks = _unit(_matrix(g["v"]))
                     for same, query, at, worst in zip(g["same"], asks, asks @ weights, g["worst"]):
-                        for i, score in zip(*_search(cell, shadow, query, at, k + 1, quantile, worst)):
+                        for i, score in zip(*_search(cell, first, shadow, query, at, k + 1, quantile, worst)):
                             found.append((same, query, ids[i], min(1.0, max(-1.0, score))))
                 if found:
                     yield pd.DataFrame([(s, i, x) for s, _, i, x in found], columns=["same", "ids", "score"])
@@ -189,7 +193,8 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: Column, k: int = 5
 
     asking = placed.where("asked").select("cell", "same", "v")
     near = search(asking.withColumn("worst", F.lit(4.0)))
-    order = Window.partitionBy("same").orderBy(F.desc("score"))
+    tied = lambda score: F.round(score, TIE_DIGITS)
+    order = Window.partitionBy("same").orderBy(tied(F.col("score")).desc(), F.col("ids")[0])
     # the (k + 1)-th best of the own cell, itself included, is no nearer than the one looked for
     bound = near.withColumn("n", F.row_number().over(order)).where(F.col("n") == k + 1).select(
         "same", (2 - 2 * F.col("score") + 1e-9).alias("worst"))
@@ -205,7 +210,7 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: Column, k: int = 5
     found = search(reach.mapInPandas(route, "cell int, same long, v array<double>, worst double"))
     best = found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= 2 * k + 2)
     best = saved(spark, best.groupBy("same").agg(F.collect_list(F.struct("ids", "score")).alias("near")), "nearest")
-    single = F.flatten(F.transform("near", lambda g: F.transform(g["ids"], lambda i: F.struct((-g["score"]).alias("s"), i.alias("i")))))
+    single = F.flatten(F.transform("near", lambda g: F.transform(g["ids"], lambda i: F.struct((-tied(g["score"])).alias("s"), i.alias("i"), g["score"].alias("score")))))
     hits = F.slice(F.array_sort(F.filter(single, lambda x: x["i"] != F.col("id"))), 1, k)
     answers = rows.where("asks").select("id", "same").join(best, "same").select("id", F.posexplode(hits).alias("at", "hit"))
-    return answers.select(F.col("id").alias("query_id"), (F.col("at") + 1).alias("rank"), F.col("hit.i").alias(id_col), (-F.col("hit.s")).alias("score"))
+    return answers.select(F.col("id").alias("query_id"), (F.col("at") + 1).alias("rank"), F.col("hit.i").alias(id_col), F.col("hit.score"))

@@ -147,7 +147,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, capacit
     """
     docs = docs.drop("piece", "start", "length", "ids_crc32", "sequence_id", "offset")
     pieces = saved(spark, tokenized_pieces(docs, tokenizer, capacity, end_id, text), "pieces")
-    groups = max(1, -(-pieces.where(F.col("length") < capacity).count() // GROUP_PIECES))
+    short = pieces.where(F.col("length") < capacity)
+    groups = max(1, -(-short.count() // GROUP_PIECES))
     spread = F.pmod(F.xxhash64("ids_crc32", "start", F.monotonically_increasing_id()), F.lit(groups))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
@@ -155,5 +156,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, capacit
         return group.assign(sequence_id=sequence + (int(group["group"].iloc[0]) << 32), offset=offset).drop(columns="group")
 
     kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    placed = pieces.withColumn("group", spread).groupBy("group").applyInPandas(place, f"{kind}, sequence_id long, offset long")
+    packed = short.withColumn("group", spread).groupBy("group").applyInPandas(place, f"{kind}, sequence_id long, offset long")
+    # a piece that fills a sequence has one to itself, with a number below zero
+    full = pieces.where(F.col("length") == capacity).withColumns({
+        "sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    placed = packed.unionByName(full)
     return placed.select("row.*", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

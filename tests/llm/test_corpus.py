@@ -249,3 +249,32 @@ def test_pipeline_stages_keep_clean_documents(spark, sf):
 def test_pipeline_end_to_end(spark, tiny):
     packed = corpus_pipeline.run(spark, tiny)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").count() == 0 < packed.count()
+
+
+def test_parallel_vectors_tie_and_go_by_id(spark):
+    rows = [(i, [float(x * i) for x in (0.3, -0.7, 1.1)]) for i in range(30, -1, -1) if i] + [(0, [0.3, -0.7, 1.1]), (99, [1.0, 1.0, 1.0])]
+    found = neighbours.nearest(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=5)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
+def test_exact_dedup_keeps_the_values_of_clashing_columns(spark):
+    rows = [(1, "a", 7, 8, "x"), (2, "A", 9, 10, "y"), (3, "b", 11, 12, "z")]
+    left = exact_dedup.drop_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string, kept int, group_size int, keep_id string"))
+    assert sorted(tuple(r) for r in left.collect()) == rows[1:]
+
+
+def test_full_pieces_are_packed_outside_the_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 10)
+    rows = [(i, "word " * n, "s") for i, n in enumerate([400, 3, 5, 7, 200, 1, 2, 9, 11, 30, 31, 8, 6])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = packing.pack_documents(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=32).collect()
+    held = {}
+    for r in placed:
+        held.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for pieces in held.values():
+        ends = [0]
+        for offset, length in sorted(pieces):
+            assert offset == ends[-1]
+            ends.append(offset + length)
+        assert ends[-1] <= 32
+    assert all((r.sequence_id < 0) == (r.length == 32) for r in placed) and len({(r.doc_id, r.piece) for r in placed}) == len(placed)
