@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeside.llm import exact_dedup, jobs, mixing, packing, quality, shingle_join
-from lakeside.llm.common import saved
+from lakeside.llm.common import keeping_columns, saved
 from lakeside.sources.tables import load_table
 
 
@@ -34,7 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents replicated to the sources' target weights, in random order."""
-    return mixing.mix_sources(spark, docs, mixing.source_rates(docs, exponent=0.7), seed=1).select(docs.columns)
+    rates = mixing.source_rates(docs, exponent=0.7)
+    return keeping_columns(docs, ["copy_no", "rate"], lambda rows: mixing.mix_sources(spark, rows, rates, seed=1))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
