@@ -1,15 +1,18 @@
-"""Spatial join of points to polygons on a grid.
-
-Each polygon part is expanded to the grid cells its bounding box covers; each point
-falls in exactly one cell.  The join is an equi-join on the cell, followed by a
-bounding-box filter; only what passes meets the shapes and the exact containment test, so no
-point is paired with every polygon.  Cells and shapes are stored first, so that Spark broadcasts
-them by their true size; larger ones are shuffled, and adaptive execution splits hot cells.
+"""Spatial join of points to polygons on cells of several sizes.
+
+Each polygon part is covered with large cells.  Those that its edges pass are cut into smaller ones,
+down to the smallest size; cells outside are dropped.  A point in a cell that lies inside needs no further
+test, so only points near an edge meet the shapes and the exact containment test.  A large region needs few
+cells.  The join is an equi-join on the cell: no point is paired with every polygon.  Cells and shapes are
+stored first, so that Spark broadcasts them by their true size; larger ones are shuffled, and
+adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeside.functions.geometry import polygon_contains, ring_bounds
@@ -35,25 +38,70 @@ def parse_geojson(regions: DataFrame, geometry: str = "geometry", keep: tuple[st
                       F.aggregate("rings", F.lit(0), lambda acc, r: acc + F.size(r)).cast("int").alias("vertex_count"))
 
 
+#: Cells of each size are so many times as wide as those of the next smaller one.
+CELL_STEPS = (4, 4)
+
+
+def cell_sizes(smallest: float) -> list[float]:
+    """The sizes of cells, the largest first."""
+    sizes = [float(smallest)]
+    for step in CELL_STEPS:
+        sizes.insert(0, sizes[0] * step)
+    return sizes
+
+
+def _near_edge(rings: Column, size: float) -> Column:
+    """True if the box around some edge meets the cell ``cx``, ``cy``."""
+    low_x, low_y = F.col("cx") * F.lit(size), F.col("cy") * F.lit(size)
+
+    def meets(ring: Column) -> Column:
+        after = F.slice(ring, 2, F.greatest(F.size(ring) - 1, F.lit(0)))
+        before = F.slice(ring, 1, F.greatest(F.size(ring) - 1, F.lit(0)))
+        box = lambda a, b: ((F.least(a["x"], b["x"]) <= low_x + size) & (F.greatest(a["x"], b["x"]) >= low_x)
+                            & (F.least(a["y"], b["y"]) <= low_y + size) & (F.greatest(a["y"], b["y"]) >= low_y))
+        return F.exists(F.zip_with(before, after, box), lambda hit: hit)
+
+    return F.exists(rings, meets)
+
+
 def polygon_cells(parts: DataFrame, ids: tuple[str, ...], cell_size: float) -> DataFrame:
-    """Grid cells covered by each part's bounding box: ``ids``, ``part``, ``bbox``, ``cx``, ``cy``."""
-    b = parts.select(*ids, "part", ring_bounds(F.try_element_at("rings", F.lit(1))).alias("bbox"))
-    cs = F.lit(float(cell_size))
-    xs = F.sequence(F.floor(F.col("bbox.min_x") / cs), F.floor(F.col("bbox.max_x") / cs))
-    ys = F.sequence(F.floor(F.col("bbox.min_y") / cs), F.floor(F.col("bbox.max_y") / cs))
-    return (b.select(*ids, "part", "bbox", F.explode(xs).alias("cx"))
-            .select(*ids, "part", "bbox", "cx", F.explode(ys).alias("cy")))
+    """Cells that cover each part: ``ids``, ``part``, ``size``, ``cx``, ``cy`` and ``inside``, true if the whole
+    cell lies inside the part.  Only cells of ``cell_size``, the smallest size, may be partly outside."""
+    sizes = cell_sizes(cell_size)
+    box = ring_bounds(F.try_element_at("rings", F.lit(1)))
+    number = lambda side: F.floor(F.col(f"bbox.{side}") / F.lit(sizes[0]))
+    cells = (parts.select(*ids, "part", "rings", box.alias("bbox"))
+             .select(*ids, "part", "rings", "bbox", F.explode(F.sequence(number("min_x"), number("max_x"))).alias("cx"))
+             .select(*ids, "part", "rings", "cx", F.explode(F.sequence(number("min_y"), number("max_y"))).alias("cy"))
+             .withColumns({"size": F.lit(sizes[0]), "inside": F.lit(False)}))
+    for size, smaller in zip(sizes, [*sizes[1:], None]):
+        middle = [(F.col(c) + 0.5) * F.lit(size) for c in ("cx", "cy")]
+        place = F.when(F.col("inside"), "inside").when(_near_edge(F.col("rings"), size), "edge").when(
+            polygon_contains(F.col("rings"), *middle), "inside")
+        cells = cells.withColumn("place", place).where("place is not null").withColumn("inside", F.col("place") == "inside").drop("place")
+        if smaller:
+            steps = F.sequence(F.lit(0), F.lit(round(size / smaller) - 1))
+            own = F.struct("size", "cx", "cy")
+            cut = F.flatten(F.transform(steps, _children(steps, size, smaller)))
+            cells = cells.withColumn("cell", F.explode(F.when(F.col("inside"), F.array(own)).otherwise(cut))).select(
+                *ids, "part", "rings", "cell.size", "cell.cx", "cell.cy", "inside")
+    return cells.drop("rings")
+
+
+def _children(steps: Column, size: float, smaller: float) -> Callable[[Column], Column]:
+    """The cells of one column, ``i``, that the cell ``cx``, ``cy`` is cut into."""
+    first = [F.col(c) * F.lit(round(size / smaller)) for c in ("cx", "cy")]
+    return lambda i: F.transform(steps, lambda j: F.struct(F.lit(smaller).alias("size"), (first[0] + i).alias("cx"), (first[1] + j).alias("cy")))
 
 
 def grid_candidates(points: DataFrame, parts: DataFrame, region_cols: tuple[str, ...], x: str = "longitude",
                     y: str = "latitude", cell_size: float = 1.0) -> DataFrame:
-    """Candidate (point, part) pairs that share a grid cell, with the part's bounding box
-    ``bbox``; further tests are left to the caller."""
-    cs = float(cell_size)
-    pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-           .withColumn("cx", F.floor(F.col(x) / cs)).withColumn("cy", F.floor(F.col(y) / cs)))
-    cells = stored(polygon_cells(parts, tuple(region_cols), cs), "polygon-cells")
-    return pts.join(cells, ["cx", "cy"]).drop("cx", "cy")
+    """Pairs of points and parts that share a cell; ``inside`` is true where the part surely contains the point.
+    Further tests are left to the caller."""
+    cell = lambda size: F.struct(F.lit(size).alias("size"), F.floor(F.col(x) / F.lit(size)).alias("cx"), F.floor(F.col(y) / F.lit(size)).alias("cy"))
+    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn("_cell", F.explode(F.array(*map(cell, cell_sizes(cell_size)))))
+    cells = stored(polygon_cells(parts, tuple(region_cols), cell_size), "polygon-cells").withColumn("_cell", F.struct("size", "cx", "cy"))
+    return pts.join(cells.drop("size", "cx", "cy"), "_cell").drop("_cell")
 
 
 def spatial_join(points: DataFrame, parts: DataFrame, region_cols: tuple[str, ...], x: str = "longitude",
@@ -63,13 +111,11 @@ def spatial_join(points: DataFrame, parts: DataFrame, region_cols: tuple[str, ..
     ``parts`` comes from :func:`parse_geojson` and carries ``region_cols``.  Points with a
     null coordinate never match.  Output: the point's columns, ``region_cols`` and
     ``part``."""
-    cand = grid_candidates(points, parts, region_cols, x, y, cell_size)
-    shapes = stored(parts.select(*region_cols, "part", "rings"), "polygon-shapes")
-    px, py = F.col(x), F.col(y)
-    in_box = ((px > F.col("bbox.min_x")) & (px < F.col("bbox.max_x"))
-              & (py > F.col("bbox.min_y")) & (py < F.col("bbox.max_y")))
-    return (cand.where(in_box).drop("bbox").join(shapes, [*region_cols, "part"])
-            .where(polygon_contains(F.col("rings"), px, py)).drop("rings"))
+    candidates = grid_candidates(points, parts, region_cols, x, y, cell_size)
+    # only points near an edge find a shape here
+    shapes = stored(parts.select(*region_cols, "part", "rings"), "polygon-shapes").withColumn("inside", F.lit(False))
+    tested = candidates.join(shapes, [*region_cols, "part", "inside"], "left")
+    return tested.where(F.col("inside") | polygon_contains(F.col("rings"), F.col(x), F.col(y))).drop("rings", "inside")
 
 
 def points_per_polygon(pairs: DataFrame, name: str) -> DataFrame:

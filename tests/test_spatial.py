@@ -119,3 +119,15 @@ def test_degenerate_geometries_do_not_fail(spark):
     pts = spark.createDataFrame([(1, 2.0, 1.0), (2, 1.0, 1.0)], "id long, longitude double, latitude double")
     got = {(r.id, r.region_id) for r in sp.spatial_join(pts, parts, ("region_id",)).collect()}
     assert got == {(1, 4)}
+
+
+def test_a_large_region_needs_few_cells(spark):
+    ring = [[-60, -30], [60, -30], [60, 30], [-60, 30], [-60, -30]]
+    regions = spark.createDataFrame([(1, json.dumps({"type": "Polygon", "coordinates": [ring]}))], "region_id long, geometry string")
+    cells = sp.polygon_cells(sp.parse_geojson(regions, "geometry", ("region_id",)), ("region_id",), 1.0).collect()
+    # one cell for each square degree would make 7200; most of those left touch the border
+    assert len(cells) < 7200 / 4
+    assert all(c.size == 1.0 for c in cells if not c.inside) and any(c.size == 16.0 for c in cells if c.inside)
+    for c in cells:
+        if c.inside:
+            assert -60 < c.cx * c.size and (c.cx + 1) * c.size < 60 and -30 < c.cy * c.size and (c.cy + 1) * c.size < 30
