@@ -93,3 +93,39 @@ def test_white_space_in_xml_text_is_kept(spark):
     body = '<record attribute1=" a "><field1>5</field1><field2>  b &amp; c </field2><nls><ns2><nf12> x</nf12></ns2></nls></record>'
     r = good(parse_xml(spark.createDataFrame([(1, body)], "doc_id long, body string"), "body", RECORD_XML_SCHEMA, ("doc_id",))).first()
     assert (r._attribute1, r.field1, r.field2, r.nls.ns2[0].nf12) == (" a ", 5, "  b & c ", " x")
+
+
+def test_explode_array_keeps_rows_without_elements(spark):
+    from lakeside.operators.nested import explode_array
+
+    rows = spark.createDataFrame([(1, [5, 6]), (2, []), (3, None)], "k int, v array<int>")
+    assert sorted(map(str, explode_array(rows, "v").collect())) == sorted(map(str, spark.createDataFrame([(1, 5), (1, 6), (2, None), (3, None)], "k int, v int").collect()))
+
+
+def test_field_inventory_on_odd_documents(spark):
+    from lakeside.operators.json_fields import field_inventory
+
+    # documents made up for the test, some of them damaged on purpose
+    bodies = ['{"a": [1, "x", null, {"b/c": 2}], "~": true}', '{"a": [], "ü.v w": 1e999}', '{"a": 1, "a": 2}', '{"a": ', '{"a": NaN}', "", None,
+              '{} {}', '"\\ud800"', " 7 ", "9" * 5000, "[" * 100_000]
+    docs = spark.createDataFrame([(b, i) for i, b in enumerate(bodies, 1)], "body string, at long").selectExpr("body", "timestamp_seconds(at) at")
+    got = {(r.path, r.json_type): (r.doc_count, r.value_count, int(r.first_received.timestamp())) for r in field_inventory(docs, "body", "at").collect()}
+    assert got == {
+        ("", "object"): (2, 2, 1), ("", "string"): (1, 1, 9), ("", "number"): (2, 2, 10), ("/a", "array"): (2, 2, 1),
+        ("/a/*", "number"): (1, 1, 1), ("/a/*", "string"): (1, 1, 1), ("/a/*", "null"): (1, 1, 1), ("/a/*", "object"): (1, 1, 1),
+        ("/a/*/b~1c", "number"): (1, 1, 1), ("/~0", "boolean"): (1, 1, 1), ("/ü.v w", "number"): (1, 1, 2)}
+
+
+def test_field_inventory_of_landed_documents(spark, sf):
+    import json
+
+    from lakeside.plans.nested import json_field_inventory
+
+    got = {(r.path, r.json_type): r.doc_count for r in json_field_inventory(spark, sf).collect()}
+    whole = 0
+    for r in spark.read.parquet(f"{sf}/landed_docs.parquet").where("kind = 'org_json'").collect():
+        try:
+            whole += isinstance(json.loads(r.body), dict)
+        except ValueError:
+            pass
+    assert got["", "object"] == whole > got["/organization/id", "string"] * 0.5 > 0
