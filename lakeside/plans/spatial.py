@@ -1,11 +1,12 @@
 """Earthquakes against region boundaries: parsed geometries, containment pairs, counts
-per region name and the per-region table for a map."""
+per region name, the per-region table for a map and the nearest region of quakes outside all."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeside.operators import spatial as sp
+from lakeside.operators.nearest import nearest_region
 from lakeside.sources.tables import load_table
 
 REGION_COLS = ("region_id", "region_name")
@@ -37,6 +38,13 @@ def quake_counts_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.region_metrics(load_table(spark, tables_dir, "boundaries"), counts, "region_name", "quake_count")
 
 
+def quake_nearest_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest region, and how far it is, of each quake that lies in none: offshore, in a hole or on a border."""
+    quakes = load_table(spark, tables_dir, "quakes").select("quake_id", "longitude", "latitude").dropDuplicates(["quake_id"])
+    outside = quakes.join(quake_region_pairs(spark, tables_dir).select("quake_id"), "quake_id", "left_anti")
+    return nearest_region(outside, boundaries_geojson_scan(spark, tables_dir), "quake_id", REGION_COLS)
+
+
 def spatial_join_candidates(spark: SparkSession, tables_dir: str, cell_size: float = 1.0) -> DataFrame:
     """How much work the grid saves: the (point, polygon part) pairs a cross join would
     test, the pairs the grid equi-join produces, and the pairs that pass the exact test.
