@@ -8,18 +8,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from lakeside.functions.clean import norm_label
 
 
 # Text that stands for SQL NULL in delimited files, so that an empty string survives a
-# round trip as '' (the same marker many database bulk loaders use).
+# round trip as '' (the same marker many database bulk loaders use).  Text that looks like the
+# marker is written with one more backslash.
 NULL_TEXT = "\\N"
 # Timestamps in delimited files, to the microsecond.
 TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def _replaced_in_text(df: DataFrame, pattern: str, replacement: str, leave: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with ``pattern`` replaced in all text columns but those of ``leave``."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in leave]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, replacement) for c in texts}) if texts else df
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    """Rows read from delimited files, without the backslash that tells text from the sign for NULL."""
+    return _replaced_in_text(df, r"\A\\(\\+N)\z", "$1")
+
+
 def query_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Register each DataFrame as a temporary view under its keyword name and run ``sql``.
 
@@ -64,7 +76,8 @@ def export_csv(df: DataFrame, path: str, files: int | None = None, header: bool
     file means one writing task.  The values of the columns ``folders`` become folder names and
     aren't written.  Quotes are doubled (RFC 4180) and timestamps are ISO text in UTC, so the
     files read the same in any session time zone."""
-    out = df.repartition(files) if files else df
+    out = _replaced_in_text(df, r"\A(\\+N)\z", r"\\$1", leave=folders)
+    out = out.repartition(files) if files else out
     (out.write.mode(mode).partitionBy(*folders)
      .option("header", header).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -77,22 +90,24 @@ def read_csv_positional(spark: SparkSession, path: str, names: list[str]) -> Dat
 
     Quoted fields may hold separators and newlines; white space is kept."""
     schema = StructType.fromDDL(", ".join(f"`{n}` string" for n in names))
-    return (spark.read.schema(schema)
-            .option("header", False).option("multiLine", True).option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", NULL_TEXT).option("lineSep", "\n")
-            .csv(path))
+    return _unmarked(
+        spark.read.schema(schema)
+        .option("header", False).option("multiLine", True).option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_TEXT).option("lineSep", "\n")
+        .csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read delimited files with a header, inferring column types from the data.
 
     Inference costs one extra pass over the files; pass a schema in production jobs."""
-    return (spark.read.option("header", True).option("inferSchema", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS)
-            .option("lineSep", "\n").csv(path))
+    return _unmarked(
+        spark.read.option("header", True).option("inferSchema", True).option("multiLine", True)
+        .option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS)
+        .option("lineSep", "\n").csv(path))
 
 
 def load_delimited(spark: SparkSession, table: str, path: str, sep: str = ",", replace: bool = False) -> None:
@@ -104,7 +119,7 @@ def load_delimited(spark: SparkSession, table: str, path: str, sep: str = ",", r
           .option("quote", '"').option("escape", '"').option("multiLine", True)
           .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS)
           .option("lineSep", "\n").csv(path))
-    df.write.insertInto(table, overwrite=replace)
+    _unmarked(df).write.insertInto(table, overwrite=replace)
 
 
 def create_table_at(spark: SparkSession, table: str, path: str, schema: StructType,

@@ -10,6 +10,7 @@ from lakeside.operators import nested as nz
 from lakeside.operators import relational as rel
 from lakeside.operators import spatial as sp
 from lakeside.operators import warehouse as wh
+from lakeside.session import unique_name
 from lakeside.sources import files
 from lakeside.sources.nested import RECORD_XML_SCHEMA
 from tests.compare import rows_of
@@ -93,6 +94,20 @@ def test_load_delimited_appends_by_position(spark, scratch):
     assert spark.table(t).count() == 10
 
 
+def test_text_like_the_null_sign_survives_delimited_files(spark, scratch):
+    texts = [None, "", "\\N", "\\\\N", "\\\\\\N", "\\", "\\n", "\\\\host", "a\\N", "\\N\n", '"\\N"', " \\N"]
+    src = spark.createDataFrame(list(enumerate(texts)), "id int, `free.text` string")
+    wh.export_csv(src, f"{scratch}/plain")
+    wh.export_csv(src, f"{scratch}/named", header=True)
+    same = {str(i): t for i, t in enumerate(texts)}
+    assert dict(map(tuple, wh.read_csv_positional(spark, f"{scratch}/plain", ["id", "free.text"]).collect())) == same
+    assert {str(i): t for i, t in wh.read_csv_inferred(spark, f"{scratch}/named").collect()} == same
+    table = unique_name("marked")
+    wh.create_table_at(spark, table, f"{scratch}/table", src.withColumnRenamed("free.text", "t").schema)
+    wh.load_delimited(spark, table, f"{scratch}/plain")
+    assert {str(r.id): r.t for r in spark.table(table).collect()} == same
+
+
 def test_repartition_by_rows_operator(spark):
     df = spark.range(0, 1001)
     assert rel.repartition_by_rows(df, 100).rdd.getNumPartitions() == 11
