@@ -2,8 +2,11 @@
 
 import json
 import math
+import os
 import random
 
+import pytest
+
 from lakeside.operators import spatial as sp
 from lakeside.operators.nearest import edges_by_cell, nearest_region, ring_edges
 from lakeside.plans import spatial as S
@@ -42,7 +45,9 @@ def _rows(df, key):
     return {r[key]: (r.region_id, r.region_name, r.distance_km) for r in rows}
 
 
-def test_quakes_outside_all_regions(spark, sf):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_quakes_outside_all_regions(spark, data_dir, tables):
+    sf = os.path.join(data_dir, tables)
     inside, regions = brute_force_pairs(spark, sf)
     held = {p[0] for p in inside}
     regions = [(r.region_id, r.region_name, r.geometry) for r in regions]
