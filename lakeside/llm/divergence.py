@@ -30,7 +30,7 @@ BLOCK_TERMS = 4096
 #: Counted terms that a task holds before it hands them on.
 HELD_TERMS = 300_000
 #: Words of bits that are compared at a time.
-COMPARED = 4_000_000
+COMPARED = 1_000_000
 
 # letters and all bytes of other characters stay, A to Z in lower case; the rest separates terms
 _TERM_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -64,11 +64,12 @@ SELECT lang, source, part, item, CAST(value AS BIGINT) AS value, CAST(rank AS IN
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, ``count`` and ``docs`` (how many documents have it), added up by batch."""
 
-    def rows(held: dict[tuple[str, str], tuple[Counter, Counter]]) -> pa.RecordBatch:
-        flat = [(lang, source, term.decode(), n, own[1][term]) for (lang, source), own in held.items() for term, n in own[0].items()]
-        columns = list(zip(*flat)) or [[]] * 5
-        kinds = [pa.string()] * 3 + [pa.int64()] * 2
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "source", "term", "count", "docs"])
+    def rows(held: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (every, once) in held.items():
+            terms = pa.array(every, pa.binary()).cast(pa.string())
+            columns = [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)), terms, pa.array(every.values(), pa.int64()),
+                       pa.array(map(once.__getitem__, every), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "count", "docs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
@@ -78,10 +79,10 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 every, once = held.setdefault((lang, source), (Counter(), Counter()))
                 every.update(terms)
                 once.update(set(terms))
-            if sum(len(every) for every, _ in held.values()) > HELD_TERMS:
-                yield rows(held)
-                held = {}
-        yield rows(held)
+                if sum(len(every) for every, _ in held.values()) > HELD_TERMS:
+                    yield from rows(held)
+                    held = {}
+        yield from rows(held)
 
     found = docs.select("lang", "source", F.encode("text", "UTF-8").alias("text")).mapInArrow(
         run, "lang string, source string, term string, count long, docs long")
@@ -120,12 +121,14 @@ def _differences(block: pd.DataFrame) -> pd.DataFrame:
     size[first] = width - np.add.reduceat(held, first)
     out = []
     for start, end in zip(first, [*first[1:], len(block)]):
-        cells = joint_cells(words[start:end], words)
-        cells[:, first] = held[start:end, None] - np.add.reduceat(cells, first, axis=1)
-        cells[0] = size - cells[1:].sum(0)
-        apart = share_of[start:end, None] - share_of[None]
-        sums = np.add.reduceat((cells * (apart * apart // share_of[None])).sum(0), first)
-        out += [(source[start], source[at], int(value)) for at, value in zip(first, sums) if at != start]
+        # both directions of a pair come from the same cells, so only this source and those after it are compared
+        cells, others, own, other = joint_cells(words[start:end], words[start:]), first[first >= start] - start, share_of[start:end, None], share_of[None, start:]
+        cells[:, others] = held[start:end, None] - np.add.reduceat(cells, others, axis=1)
+        cells[0] = size[start:] - cells[1:].sum(0)
+        squares = (own - other) ** 2
+        there, back = [np.add.reduceat((cells * (squares // q)).sum(0), others) for q in (other, own)]
+        for at, value, reverse in zip(others[1:] + start, there[1:], back[1:]):
+            out += [(source[start], source[at], int(value)), (source[at], source[start], int(reverse))]
     found = pd.DataFrame(out, columns=["source", "item", "value"])
     found.insert(0, "lang", block["lang"].iloc[0])
     return found
