@@ -13,7 +13,7 @@ from lakeside.functions.clean import norm_label
 from lakeside.operators import relational as rel
 from lakeside.operators import warehouse as wh
 from lakeside.session import run_dir, unique_name
-from lakeside.sources.tables import ORDER_LINE_COLUMNS, load_table, partition_folders
+from lakeside.sources.tables import ORDER_LINE_COLUMNS, in_small_splits, load_order_lines, load_table, partition_folders
 
 # Free-text columns that take part in row identity only through a digest.
 WIDE = ("note",)
@@ -34,7 +34,7 @@ GROUP BY 1, 2
 def buyer_sites_orders_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct order lines joined to sites and buyers, counted per normalised segment
     and ship mode, with the number of distinct orders."""
-    lines = (rel.distinct_rows(load_table(spark, tables_dir, "order_lines"), ["site_id", "order_id", "ship_mode"], WIDE)
+    lines = (rel.distinct_rows(load_order_lines(spark, tables_dir), ["site_id", "order_id", "ship_mode"], WIDE)
              .select("site_id", "order_id", norm_label("ship_mode").alias("ship_mode")))
     grouped = wh.sales_by_segment(load_table(spark, tables_dir, "buyer_sites"),
                                   load_table(spark, tables_dir, "buyers"), lines, ("ship_mode",))
@@ -65,7 +65,7 @@ def ship_mode_counts(lines: DataFrame) -> DataFrame:
 
 def ship_mode_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty and refill a ship-mode summary table; the refreshed table's rows."""
-    lines = load_table(spark, tables_dir, "order_lines")
+    lines = load_order_lines(spark, tables_dir)
     table = unique_name("ship_mode_summary")
     return wh.refresh_summary(spark, table, run_dir(spark, table), ship_mode_counts(lines))
 
@@ -88,11 +88,11 @@ def order_segment_etl(spark: SparkSession, tables_dir: str, workdir: str | None
     lines_table, summary_table, result_table = (f"sales_order_{tag}", f"ship_mode_summary_{tag}",
                                                 f"segment_counts_{tag}")
 
-    raw = load_table(spark, tables_dir, "order_lines")
+    raw = load_order_lines(spark, tables_dir)
     if not spark.catalog.tableExists(lines_table):
         wh.create_table_at(spark, lines_table, f"{workdir}/sales_order", raw.schema)
     raw.write.insertInto(lines_table, overwrite=True)
-    lines = spark.table(lines_table)
+    lines = in_small_splits(spark, lambda reader: reader.table(lines_table))
 
     wh.refresh_summary(spark, summary_table, f"{workdir}/ship_mode_summary", ship_mode_counts(lines))
 
@@ -123,7 +123,7 @@ def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines per city through SQL over the registered ``order_lines`` and
     ``buyer_sites`` views; the result stays distributed."""
     return wh.query_tables(spark, SQL_OVER_VIEWS_SQL,
-                           order_lines=load_table(spark, tables_dir, "order_lines"),
+                           order_lines=load_order_lines(spark, tables_dir),
                            buyer_sites=load_table(spark, tables_dir, "buyer_sites"))
 
 
@@ -170,7 +170,7 @@ def orders_csv_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export order lines as headerless CSV, then read the files back with every column
     as text named by position (the import side of a delimited-file handoff)."""
     path = run_dir(spark, "orders_csv")
-    wh.export_csv(load_table(spark, tables_dir, "order_lines"), path)
+    wh.export_csv(load_order_lines(spark, tables_dir), path)
     return wh.read_csv_positional(spark, path, ORDER_LINE_COLUMNS)
 
 
@@ -184,9 +184,9 @@ def delimited_orders_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     A folder with a value that doesn't fit its column is refused as a whole.  Every run fills a
     table of its own."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
-    lines = load_table(spark, tables_dir, "order_lines").select("order_id", "site_id", "order_date", "ship_mode")
+    lines = load_order_lines(spark, tables_dir).select("order_id", "site_id", "order_date", "ship_mode")
     exports, table = run_dir(spark, "order_exports"), unique_name("orders_appended")
-    wh.export_csv(load_table(spark, tables_dir, "order_lines").select(*lines.columns, F.date_format(day, "yyyy-MM").alias("month")),
+    wh.export_csv(load_order_lines(spark, tables_dir).select(*lines.columns, F.date_format(day, "yyyy-MM").alias("month")),
                   exports, folders=("month",))
     wh.create_table_at(spark, table, run_dir(spark, table), lines.schema)
     for _, folder in sorted(partition_folders(spark, exports, "month").items()):
@@ -201,5 +201,5 @@ def save_orders_external_table(spark: SparkSession, tables_dir: str) -> DataFram
     """Write order lines as Parquet, register an external table with the same types, and
     read the rows back through the table."""
     table = unique_name("orders_external")
-    return wh.save_external_table(spark, load_table(spark, tables_dir, "order_lines"), table,
+    return wh.save_external_table(spark, load_order_lines(spark, tables_dir), table,
                                   run_dir(spark, table))
