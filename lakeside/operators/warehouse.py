@@ -17,6 +17,8 @@ from lakeside.functions.clean import norm_label
 # round trip as '' (the same marker many database bulk loaders use).  Text that looks like the
 # marker is written with one more backslash.
 NULL_TEXT = "\\N"
+# Rows in a delimited file at most: text with line breaks in it can't be split, so a file is read by one task.
+ROWS_PER_FILE = 250_000
 # Timestamps in delimited files, to the microsecond.
 TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -78,7 +80,7 @@ def export_csv(df: DataFrame, path: str, files: int | None = None, header: bool
     files read the same in any session time zone."""
     out = _replaced_in_text(df, r"\A(\\+N)\z", r"\\$1", leave=folders)
     out = out.repartition(files) if files else out
-    (out.write.mode(mode).partitionBy(*folders)
+    (out.write.mode(mode).partitionBy(*folders).option("maxRecordsPerFile", 0 if files else ROWS_PER_FILE)
      .option("header", header).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", NULL_TEXT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMPS)

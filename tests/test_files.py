@@ -126,3 +126,10 @@ def test_scan_manifest_reads_exactly_the_named_files(spark, scratch):
     got = lg.scan_manifest(spark, f"{scratch}/data", entries, ("bucket", "object_key"), rows.schema)
     assert sorted(r.n for r in got.collect()) == [0, 1, 3]
     assert lg.scan_manifest(spark, f"{scratch}/data", entries.limit(0), ("bucket", "object_key"), rows.schema).count() == 0
+
+
+def test_delimited_files_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(wh, "ROWS_PER_FILE", 10)
+    wh.export_csv(spark.range(0, 95, 1, 1), f"{scratch}/rows")
+    assert len([f for f in os.listdir(f"{scratch}/rows") if f.startswith("part-")]) == 10
+    assert wh.read_csv_positional(spark, f"{scratch}/rows", ["id"]).distinct().count() == 95
