@@ -211,13 +211,18 @@ def late_order_files(spark: SparkSession, tables_dir: str, days: int = 7) -> Dat
 
 def check_order_lines(ol: DataFrame) -> DataFrame:
     """Tag each distinct order line with the first rule it breaks (null when valid) and
-    its typed order date and normalised ship mode."""
-    d = ol.distinct().withColumn("order_day", parse_order_date("order_date"))
+    its typed order date.
+
+    Notes are long and only quarantined rows need theirs; a valid row's note tells it from others
+    by its digest and length, and isn't kept."""
+    d = ol.withColumn("order_day", parse_order_date("order_date"))
     rule = (F.when(F.col("order_day").isNull(), F.lit("order_date"))
             .when(F.col("quantity").isNull(), F.lit("quantity"))
             .when(F.col("unit_price").isNull(), F.lit("unit_price"))
             .when(F.col("site_id").isNull(), F.lit("site_id")))
-    return d.withColumn("failed_rule", rule)
+    note = F.col("note")
+    told_apart = d.withColumns({"failed_rule": rule, "_note_sha": F.sha2(note, 256), "_note_len": F.length(note), "note": F.when(rule.isNotNull(), note)})
+    return told_apart.distinct().drop("_note_sha", "_note_len")
 
 
 ORDER_LINES_TYPED_CLEAN_SQL = f"""
@@ -233,8 +238,8 @@ VALID_COLUMNS = ["order_id", "line_no", "site_id", "order_date", "ship_mode", "s
 
 def write_checked_order_lines(ol: DataFrame, path: str) -> None:
     """Write valid and quarantined order lines in one pass, as the ``outcome=valid`` and
-    ``outcome=quarantine`` folders of one dataset.  Valid rows carry the typed columns;
-    quarantined rows keep their original text and the rule they failed."""
+    ``outcome=quarantine`` folders of one dataset.  Valid rows carry the typed columns
+    and no note; quarantined rows keep their original text and the rule they failed."""
     checked = check_order_lines(ol)
     out = checked.select(
         F.when(F.col("failed_rule").isNull(), "valid").otherwise("quarantine").alias("outcome"),
