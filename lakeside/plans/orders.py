@@ -19,7 +19,7 @@ from lakeside.functions.hashing import crc_bucket
 from lakeside.operators import relational as rel
 from lakeside.plans.crc_sql import CRC32_TABLE_CTE, crc32_expr
 from lakeside.session import run_dir
-from lakeside.sources.tables import ORDER_LINE_COLUMNS, load_table
+from lakeside.sources.tables import ORDER_LINE_COLUMNS, load_order_lines
 
 HOT_SITE_ID = 1000500000005
 # Free-text columns that take part in row identity only through a digest.
@@ -27,7 +27,7 @@ WIDE = ("note",)
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "order_lines")
+    return load_order_lines(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- counts per site

@@ -33,3 +33,19 @@ def test_small_blocks_and_odd_rows(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert divergence.source_divergence(spark, spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_counted_terms_are_handed_on_within_a_batch(spark, monkeypatch):
+    from unittest.mock import MagicMock
+
+    import pyarrow as pa
+
+    monkeypatch.setattr(divergence, "HELD_TERMS", 3)
+    docs = MagicMock()
+    divergence.term_counts(docs)
+    count = docs.select.return_value.mapInArrow.call_args[0][0]
+    texts = [b"a b", b"c d", b"e f a", b"g h"]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "source": ["s"] * 4, "text": texts})
+    found = [b.to_pylist() for b in count(iter([batch]))]
+    assert [len(rows) for rows in found if rows] == [4, 5]
+    assert sum(r["count"] for rows in found for r in rows) == 9

@@ -1,5 +1,6 @@
 """Bucketed and salted layouts: results against SQL, pruning in the plan, file caps."""
 
+import os
 import math
 import re
 
@@ -129,3 +130,22 @@ def test_equal_rows_spread_over_the_salts(spark, scratch):
         salted, _ = lay.salt_keys(spark.read.parquet(f"{scratch}/rows"), "site", 100, lay.place_in_file())
         sizes.append(sorted((r.salt, r["count"]) for r in salted.groupBy("salt").count().collect()))
     assert sizes[0] == sizes[1] and len(sizes[0]) == 100 and max(n for _, n in sizes[0]) < 160
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    lay.write_salted(spark.range(tasks + 20).withColumn("site", F.col("id")), "site", 100, f"{scratch}/sites")
+    files = [f for _, _, names in os.walk(f"{scratch}/sites") for f in names]
+    assert not [f for f in files if f.startswith(".part-")]
+    old = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        found = lay.scan_with_lineage(spark, f"{scratch}/sites")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", old)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 1 < max(s.numTasks for s in stages) <= tasks
+    assert found.select("_file").distinct().count() == tasks + 20

@@ -102,3 +102,24 @@ def test_order_segment_etl_rerun(spark, sf, scratch):
     first = sorted(rows_of(w.order_segment_etl(spark, sf, workdir=f"{scratch}/etl")), key=str)
     second = sorted(rows_of(w.order_segment_etl(spark, sf, workdir=f"{scratch}/etl")), key=str)
     assert first == second
+
+
+def test_order_lines_are_read_in_small_splits(spark, scratch, monkeypatch):
+    from lakeside.sources import tables
+
+    spark.range(0, 40, 1, 40).withColumnRenamed("id", "order_id").write.parquet(f"{scratch}/order_lines.parquet")
+    before = spark.conf.getAll
+    monkeypatch.setattr(tables, "SPLIT_BYTES", "4m")
+    lines = o.sort_within_partitions(spark, scratch)
+    assert lines.rdd.getNumPartitions() == 40 and lines.count() == 40
+    assert spark.conf.getAll == before and lines.sparkSession is spark
+
+
+def test_only_quarantined_lines_keep_their_notes(spark, scratch):
+    columns = ("order_id long, line_no int, site_id long, order_date string, ship_mode string, sku string, quantity int, "
+               "unit_price double, src_bucket string, src_key string, loaded_at timestamp, note string")
+    rows = [(i, 1, 1, "2025-01-02", "AIR", "S", quantity, 1.0, "b", "k", None, note)
+            for i, quantity in ((1, 1), (2, None)) for note in ("one", "one", "two", None)]
+    o.write_checked_order_lines(spark.createDataFrame(rows, columns), f"{scratch}/checked")
+    found = sorted((r.outcome, str(r.note)) for r in spark.read.parquet(f"{scratch}/checked").collect())
+    assert found == [("quarantine", "None"), ("quarantine", "one"), ("quarantine", "two")] + [("valid", "None")] * 3
