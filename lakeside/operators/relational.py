@@ -12,6 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows that a task compares, about.
+COMPARED_ROWS = 250_000
+
+
+def unique_rows(df: DataFrame) -> DataFrame:
+    """``df`` without exact repeats, compared in tasks of about ``COMPARED_ROWS`` rows.
+
+    A task holds the rows that it compares.  With the number of tasks following the number of rows, larger
+    tables need more tasks, not larger ones, and nothing spills.  The row count is one number brought to the driver."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // COMPARED_ROWS))
+    return df.repartition(tasks, *df.columns).distinct()
+
 
 def distinct_rows(df: DataFrame, keep: Sequence[str], wide: Sequence[str] = ()) -> DataFrame:
     """One row per distinct row of ``df`` (exact repeats collapse), with the ``keep``

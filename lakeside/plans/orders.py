@@ -222,7 +222,7 @@ def check_order_lines(ol: DataFrame) -> DataFrame:
             .when(F.col("site_id").isNull(), F.lit("site_id")))
     note = F.col("note")
     told_apart = d.withColumns({"failed_rule": rule, "_note_sha": F.sha2(note, 256), "_note_len": F.length(note), "note": F.when(rule.isNotNull(), note)})
-    return told_apart.distinct().drop("_note_sha", "_note_len")
+    return rel.unique_rows(told_apart).drop("_note_sha", "_note_len")
 
 
 ORDER_LINES_TYPED_CLEAN_SQL = f"""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from lakeside.operators import relational as rel
 from lakeside.plans import orders as o
 from lakeside.plans import warehouse as w
 from tests.compare import assert_same, duck, rows_of
@@ -34,6 +35,19 @@ def test_matches_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sql, sf)
 
 
+@pytest.mark.parametrize("job", [o.order_lines_quarantine])
+def test_more_rows_are_compared_in_more_tasks(spark, scratch, monkeypatch, job):
+    lines = spark.range(1000).selectExpr(
+        "id as order_id", "1 as line_no", "id % 7 as site_id", "'2025-01-0' || id % 10 as order_date", "'AIR' as ship_mode", "'S' || id as sku",
+        "2 as quantity", "1.5d as unit_price", "'b' as src_bucket", "'k' || id % 3 as src_key", "timestamp'2025-03-01' as loaded_at", "'n' || id as note")
+    lines.unionByName(lines).write.parquet(f"{scratch}/order_lines.parquet")
+    monkeypatch.setattr(rel, "COMPARED_ROWS", 50)
+    compared, unique_rows = [], rel.unique_rows
+    monkeypatch.setattr(rel, "unique_rows", lambda df: compared.append(unique_rows(df)) or compared[-1])
+    job(spark, scratch)
+    assert compared[0].rdd.getNumPartitions() == 40 and compared[0].count() == 1000
+
+
 def test_orders_sorted_order(spark, sf):
     got = o.orders_sorted(spark, sf).select("order_date", "order_id", "line_no")
     _, exp = duck("SELECT order_date, order_id, line_no FROM order_lines "
