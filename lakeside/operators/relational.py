@@ -38,7 +38,7 @@ def distinct_rows(df: DataFrame, keep: Sequence[str], wide: Sequence[str] = ())
     ident = [F.col(c) for c in df.columns if c not in wide]
     for c in wide:
         ident += [F.sha2(F.col(c), 256).alias(f"_{c}_sha"), F.length(F.col(c)).alias(f"_{c}_len")]
-    return df.select(*ident).distinct().select(*keep)
+    return unique_rows(df.select(*ident)).select(*keep)
 
 
 def group_counts(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
