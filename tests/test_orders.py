@@ -35,7 +35,7 @@ def test_matches_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sql, sf)
 
 
-@pytest.mark.parametrize("job", [o.order_lines_quarantine, o.approx_price_quantiles, o.late_order_files])
+@pytest.mark.parametrize("job", [o.order_lines_quarantine, o.approx_price_quantiles, o.late_order_files, o.sales_restatements])
 def test_more_rows_are_compared_in_more_tasks(spark, scratch, monkeypatch, job):
     lines = spark.range(1000).selectExpr(
         "id as order_id", "1 as line_no", "id % 7 as site_id", "'2025-01-0' || id % 10 as order_date", "'AIR' as ship_mode", "'S' || id as sku",
