@@ -1,10 +1,7 @@
 """How the word use of a language's sources differs, pair by pair and term by term.
 
-The share of a term in a source depends on nothing but how often it occurs there.  So the sum over
-all terms for two sources needs only the number of terms for each pair of counts.  Terms are numbered in blocks;
-every source keeps a set of bits for each count, with a bit for each term that has the count.  The bits
-that two such sets share, counted, are the terms of one pair of counts.  Terms that a source lacks
-are what is left over.
+Terms are dealt out in blocks.  A block has a table with the share of each of its terms in each source of the
+language; two rows of it give what the block adds to a pair of sources.
 
 All numbers are whole: shares are in billionths, plus one.
 """
@@ -29,8 +26,6 @@ BILLION = 1_000_000_000
 BLOCK_TERMS = 4096
 #: Counted terms that a task holds before it hands them on.
 HELD_TERMS = 300_000
-#: Words of bits that are compared at a time.
-COMPARED = 1_000_000
 
 # letters and all bytes of other characters stay, A to Z in lower case; the rest separates terms
 _TERM_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -86,7 +81,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     found = docs.select("lang", "source", F.encode("text", "UTF-8").alias("text")).mapInArrow(
         run, "lang string, source string, term string, count long, docs long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    # the counts of a term in all sources come together at once, for the steps that follow
+    return found.repartition("term", "lang").groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
 def share(count: str, total: str, terms: str) -> Column:
@@ -94,41 +90,30 @@ def share(count: str, total: str, terms: str) -> Column:
     return F.expr(f"1 + coalesce((cast({BILLION} as decimal(18, 0)) * (`{count}` + 1)) div nullif(`{total}` + `{terms}`, 0), 0)")
 
 
-def joint_cells(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """How many bits each row of ``own`` shares with each row of ``other``."""
-    step = max(1, COMPARED // max(1, other.size))
-    parts = [np.bitwise_count(own[i : i + step, None] & other[None]).sum(2, dtype=np.int64) for i in range(0, len(own), step)]
-    return np.concatenate(parts) if parts else np.zeros((0, len(other)), np.int64)
+def shares(count: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The same as ``share``, where ``total`` has the terms in it; three digits at a time, so that no number grows too large."""
+    rest, found = count + 1, np.zeros_like(count)
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, total)
+        found = found * 1000 + digits
+    return found + 1
 
 
 def _differences(block: pd.DataFrame) -> pd.DataFrame:
     """For each ordered pair of sources, the sum over the terms of one block.
 
-    The rows are counts of sources: ``share`` and the ``terms`` with it; ``terms`` is null in the row that
-    has a source's share of terms that it lacks."""
-    block = block.sort_values(["source", "count"], kind="stable")
-    source, share_of = block["source"].to_numpy(object), block["share"].to_numpy(np.int64)
-    first = np.flatnonzero(np.concatenate(([True], source[1:] != source[:-1])))
-    width = int(block["width"].iloc[0])
-    bits = np.zeros((len(block), -(-width // 64) * 8), np.uint8)
-    for row, terms in enumerate(block["terms"]):
-        if terms is not None:
-            np.bitwise_or.at(bits[row], terms >> 3, np.uint8(1) << (terms & 7).astype(np.uint8))
-    words = bits.view(np.uint64)
-    held = np.bitwise_count(words).sum(1, dtype=np.int64)
-    # the first row of every source stands for the terms that it lacks
-    size = held.copy()
-    size[first] = width - np.add.reduceat(held, first)
+    A row has the ``count`` of a term in a source.  Each source has a row without a term, too, for the terms that it lacks."""
+    place, terms = pd.factorize(block["term"])
+    source, sources = pd.factorize(block["source"])
+    share_of = shares(block["count"].to_numpy(np.int64), block["total"].to_numpy(np.int64))
+    used = place >= 0
+    table = np.empty((len(sources), len(terms)), np.int64)
+    table[source[~used]] = share_of[~used, None]
+    table[source[used], place[used]] = share_of[used]
     out = []
-    for start, end in zip(first, [*first[1:], len(block)]):
-        # both directions of a pair come from the same cells, so only this source and those after it are compared
-        cells, others, own, other = joint_cells(words[start:end], words[start:]), first[first >= start] - start, share_of[start:end, None], share_of[None, start:]
-        cells[:, others] = held[start:end, None] - np.add.reduceat(cells, others, axis=1)
-        cells[0] = size[start:] - cells[1:].sum(0)
-        squares = (own - other) ** 2
-        there, back = [np.add.reduceat((cells * (squares // q)).sum(0), others) for q in (other, own)]
-        for at, value, reverse in zip(others[1:] + start, there[1:], back[1:]):
-            out += [(source[start], source[at], int(value)), (source[at], source[start], int(reverse))]
+    for at, own in enumerate(table):
+        values = ((own - table) ** 2 // table).sum(1)
+        out += [(sources[at], sources[other], int(value)) for other, value in enumerate(values) if other != at]
     found = pd.DataFrame(out, columns=["source", "item", "value"])
     found.insert(0, "lang", block["lang"].iloc[0])
     return found
@@ -149,32 +134,30 @@ def source_divergence(spark: SparkSession, docs: DataFrame, lang: str = "lang",
     """
     empty = F.lit("")
     docs = docs.select(F.coalesce(F.col(lang), empty).alias("lang"), F.coalesce(F.col(source), empty).alias("source"), F.coalesce(F.col(text), empty).alias("text"))
-    counts = saved(spark, term_counts(docs), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("count").alias("all_count"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
-    languages = saved(spark, kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("all_count").alias("all_n")), "languages")
-    blocks = F.ceil(F.col("v") / BLOCK_TERMS)
-    in_block = Window.partitionBy("lang", "block").orderBy("term")
-    numbered = (kept.drop("docs").join(languages, "lang").withColumn("block", F.pmod(F.xxhash64("term"), blocks))
-                .withColumn("place", F.row_number().over(in_block) - 1))
-    used = saved(spark, counts.select("lang", "source", "term", "count").join(numbered, ["lang", "term"]), "kept-terms")
-
-    totals = used.groupBy("lang", "source").agg(F.sum("count").alias("n"))
+    term = Window.partitionBy("term", "lang")
+    used = (term_counts(docs)
+            .withColumns({"all_count": F.sum("count").over(term), "docs": F.sum("docs").over(term), "first": F.min("source").over(term) == F.col("source")})
+            .where(F.col("docs") >= min_documents).drop("docs"))
+    used = saved(spark, used, "kept-terms")
+
+    # each kept term is the first one of one source, so these add up to the terms of the language
+    totals = saved(spark, used.groupBy("lang", "source").agg(F.sum("count").alias("n"), F.count_if("first").alias("firsts")), "source-totals")
+    languages = totals.groupBy("lang").agg(F.sum("firsts").alias("v"), F.sum("n").alias("all_n"))
     groups = (docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
-              .select("lang", "source", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("v", F.lit(0)).alias("v")))
-    groups = saved(spark, groups, "source-totals")
-
-    levels = used.groupBy("lang", "block", "source", "count").agg(F.collect_list("place").alias("terms"))
-    every_block = F.explode(F.sequence(F.lit(0), F.greatest(blocks - 1, F.lit(0)))).alias("block")
-    lacking = groups.select("lang", every_block, "source", F.lit(0).cast("long").alias("count"), F.lit(None).cast("array<int>").alias("terms"))
-    widths = used.groupBy("lang", "block").agg((F.max("place") + 1).alias("width"))
-    cells = (lacking.unionByName(levels).join(groups, ["lang", "source"]).join(widths, ["lang", "block"], "left")
-             .select("lang", "block", "source", "count", "terms", share("count", "n", "v").alias("share"), F.coalesce("width", F.lit(0)).alias("width")))
-    pairs = cells.groupBy("lang", "block").applyInPandas(_differences, "lang string, source string, item string, value long")
+              .select("lang", "source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "v", "all_n")]))
+    groups = saved(spark, groups, "groups")
+    used = used.join(groups, ["lang", "source"])
+
+    blocks = F.greatest(F.ceil(F.col("v") / BLOCK_TERMS), F.lit(1))
+    total = F.greatest(F.col("n") + F.col("v"), F.lit(1)).alias("total")
+    counted = used.select(F.pmod(F.xxhash64("term"), blocks).alias("block"), "lang", "source", "term", "count", total)
+    lacking = groups.select(F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "lang", "source",
+                            F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("count"), total)
+    pairs = counted.unionByName(lacking).groupBy("block", "lang").applyInPandas(_differences, "lang string, source string, item string, value long")
     pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
-    shares = used.join(groups.select("lang", "source", "n"), ["lang", "source"]).select(
-        "lang", "source", F.col("term").alias("item"), share("count", "n", "v").alias("p"), share("all_count", "all_n", "v").alias("q"))
-    terms = shares.where("p > q").select("lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value"))
+    compared = used.select("lang", "source", F.col("term").alias("item"), share("count", "n", "v").alias("p"), share("all_count", "all_n", "v").alias("q"))
+    terms = compared.where("p > q").select("lang", "source", "item", F.expr("(p - q) * (p - q) div q").alias("value"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = [rows.withColumn("rank", F.row_number().over(order)).withColumn("part", F.lit(part)) for part, rows in (("pair", pairs), ("term", terms))]
     return ranked[0].unionByName(ranked[1].where(F.col("rank") <= top)).select("lang", "source", "part", "item", "value", "rank")

@@ -49,3 +49,19 @@ def test_counted_terms_are_handed_on_within_a_batch(spark, monkeypatch):
     found = [b.to_pylist() for b in count(iter([batch]))]
     assert [len(rows) for rows in found if rows] == [4, 5]
     assert sum(r["count"] for rows in found for r in rows) == 9
+
+
+def test_shares_of_large_counts_are_exact():
+    count, total = [0, 1, 4_000_000_000_000, 8_999_999_999_999], [1, 3, 7_000_000_000_001, 9_000_000_000_000]
+    expected = [1 + 10**9 * (c + 1) // t for c, t in zip(count, total)]
+    assert divergence.shares(np.array(count), np.array(total)).tolist() == expected
+
+
+def test_each_pair_of_sources_gets_the_sum_over_the_terms_of_a_block():
+    counts = {"s": {"a": 3, "b": 1}, "t": {"b": 5}, "u": {}}
+    total = {"s": 6, "t": 7, "u": 2}
+    rows = [("en", s, t, c, total[s]) for s, terms in counts.items() for t, c in [(None, 0), *terms.items()]]
+    found = divergence._differences(pd.DataFrame(rows, columns=["lang", "source", "term", "count", "total"]))
+    share = {s: [1 + 10**9 * (counts[s].get(t, 0) + 1) // total[s] for t in "ab"] for s in counts}
+    expected = {(s, o): sum((p - q) ** 2 // q for p, q in zip(share[s], share[o])) for s in counts for o in counts if s != o}
+    assert {(r.source, r.item): r.value for r in found.itertuples()} == expected
