@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeside.llm.common import saved
 from lakeside.llm.shingles import slices
-from lakeside.llm.tokens import BatchEncoder
+from lakeside.llm.tokens import shared_encoder
 
 #: The emptiest sequences that each other one is filled up from.
 PARTNERS = 48
@@ -114,7 +114,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in slices(batches):
             owner, out = [], []
             texts = [t or "" for t in batch.column("text").to_pylist()]

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakeside.llm import exact_dedup, jobs, licenses, mixing, neighbours, packing, quality, sharding, url_lists
-from lakeside.llm.tokens import BatchEncoder
+from lakeside.llm.tokens import BatchEncoder, shared_encoder
 
 
 def test_exact_duplicates(spark):
@@ -160,6 +160,15 @@ def test_token_ids_equal_those_of_the_tokenizer():
     assert [e.tolist() for e in encoder.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_later_tasks_reuse_the_pieces_of_earlier_ones(monkeypatch):
+    plain = Tokenizer.from_file(jobs.tokenizer_file())
+    texts = ["words of  one task\n\n's", " \n\t words\x1f \x1c task's", "  "]
+    texts.append(" ".join(str(i).translate({48 + d: 97 + d for d in range(10)}) for i in range(40_000)))  # more pieces than the first table holds
+    for _ in range(2):
+        assert [e.tolist() for e in shared_encoder(jobs.tokenizer_file()).encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        monkeypatch.setattr(BatchEncoder, "_learn", None)  # nothing is left to learn
+
+
 def test_sequences_hold_every_token_once(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(-1, None), (-2, ""), (-2, "")], docs.schema))
