pending_files_second_run: write converted lines where they were compared

Symptom: The conversion of pending files shuffled every order line twice, first to find exact repeats and then again only to size the ORC files.
Evidence: Over 2.6 million order lines the query wrote and read 649 MB of shuffle data; about half of it belonged to the shuffle before the ORC files.
Fix: Each task that compared lines now writes them as one file. Tasks hold at most about 250,000 lines, as before, and small runs get fewer tasks, so that they don't leave many tiny files.
Effect: at 1 GB of input CPU 942 -> 735 s, shuffle 6.83 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3775 -> 2952 s, shuffle 41.65 -> 19.02 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 4.49 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 212 -> 212 MB; with hot keys, at 1 GB of input CPU 1004 -> 742 s, shuffle 6.81 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 COMPARED_ROWS = 250_000
 
 
-def unique_rows(df: DataFrame) -> DataFrame:
+def unique_rows(df: DataFrame, least_rows: int | None = None) -> DataFrame:
     """``df`` without exact repeats, compared in tasks of about ``COMPARED_ROWS`` rows.
 
     A task holds the rows that it compares.  With the number of tasks following the number of rows, larger
-    tables need more tasks, not larger ones, and nothing spills.  The row count is one number brought to the driver."""
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // COMPARED_ROWS))
+    tables need more tasks, not larger ones, and nothing spills.  The row count is one number brought to the driver.
+    Few rows are spread over as many tasks as run at once, or over fewer that get about ``least_rows`` each."""
+    rows, spread = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    if least_rows:
+        spread = min(spread, max(1, rows // least_rows))
+    tasks = max(spread, -(-rows // COMPARED_ROWS))
     return df.repartition(tasks, *df.columns).distinct()
 
 

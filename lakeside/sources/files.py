@@ -32,10 +32,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def compact_to_orc(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
+def compact_to_orc(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists",
+                   sized: bool = False) -> None:
     """Rewrite ``df`` as ORC with ``files`` output files (``rebalance`` by size when not
-    given).  A fixed small count suits small inputs only: one file is one writing task."""
-    out = df.repartition(files) if files else df.hint("rebalance")
+    given).  A fixed small count suits small inputs only: one file is one writing task.
+
+    ``sized`` says that the partitions of ``df`` have a fit size for files already: unless ``files`` is
+    given, each is written as one file and no row is shuffled for it."""
+    out = df.repartition(files) if files else df if sized else df.hint("rebalance")
     out.write.mode(mode).orc(path)
 
 
